@@ -1,0 +1,20 @@
+"""Broadcast a join side only when its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables (rates, dimensions) above this many rows are joined by shuffle instead.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows; a larger side is left to a
+    shuffle join, where adaptive execution can still split skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
