@@ -169,6 +169,14 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out.select("constraint_name", F.col("violations").cast("bigint"))
 
 
+def _finding(name: str, observed, passed):
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        observed.cast("bigint").alias("observed"),
+        passed.alias("passed"),
+    )
+
+
 def verify_warehouse(unified: DataFrame, wh: Warehouse) -> DataFrame:
     """Five post-load checks as (check_name, observed, passed)."""
     fact = wh.read("fact_ad_performance")
@@ -199,15 +207,15 @@ def verify_warehouse(unified: DataFrame, wh: Warehouse) -> DataFrame:
     misses = star_misses.agg(F.count(F.lit(1)).alias("star_misses"))
     one = side_by_side(fact_counts, unified_counts, misses)
     checks = F.array(
-        F.struct(
-            F.lit("row_counts").alias("check_name"),
-            F.col("fact_rows").alias("observed"),
-            ((F.col("fact_rows") > 0) & (F.col("fact_rows") == F.col("unified_rows"))).alias("passed"),
+        _finding(
+            "row_counts",
+            F.col("fact_rows"),
+            (F.col("fact_rows") > 0) & (F.col("fact_rows") == F.col("unified_rows")),
         ),
-        F.struct(F.lit("quarantine_separation"), F.col("leaked"), F.col("leaked") == 0),
-        F.struct(F.lit("star_join"), F.col("star_misses"), F.col("star_misses") == 0),
-        F.struct(F.lit("platform_totals"), F.col("platforms"), F.col("platforms") > 0),
-        F.struct(F.lit("device_domain"), F.col("bad_devices"), F.col("bad_devices") == 0),
+        _finding("quarantine_separation", F.col("leaked"), F.col("leaked") == 0),
+        _finding("star_join", F.col("star_misses"), F.col("star_misses") == 0),
+        _finding("platform_totals", F.col("platforms"), F.col("platforms") > 0),
+        _finding("device_domain", F.col("bad_devices"), F.col("bad_devices") == 0),
     )
     return one.select(F.inline(checks)).select(
         "check_name", F.col("observed").cast("bigint"), "passed"

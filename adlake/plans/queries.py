@@ -443,12 +443,14 @@ def monitor_recent_views_by_platform(spark, folder):
     return monitor.recent_views_by_platform(_latest(spark, folder))
 
 
-def _discard(channel: str, event: str, payload: str) -> None:
-    """A sender that accepts every message (for runs without a push service)."""
+def relay_status_events(spark, folder, sender=None):
+    """Relay the status topic; without a sender, messages are accepted and dropped."""
+    configure_session(spark)
+    if sender is None:
 
+        def sender(channel: str, event: str, payload: str) -> None:
+            return None
 
-def relay_status_events(spark, folder, sender=_discard):
-    configure_session(spark)
     run = new_run_folder(spark, "relay")
     stream = monitor.record_stream(spark, _record_source(folder))
     query = relay.start_relay(stream, sender, f"{run}/relayed", f"{run}/checkpoint")
