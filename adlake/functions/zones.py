@@ -47,8 +47,8 @@ def zone_table(spark: SparkSession) -> DataFrame:
 
     The table is bounded by the size of the time-zone database (about 600 rows).
     """
-    rows = [(name.lower(), name) for name in _iana_names()]
-    names = spark.createDataFrame(rows, "zone_key string, zone_name string")
+    values = ", ".join(f"('{name.lower()}', '{name}')" for name in _iana_names() if "'" not in name)
+    names = spark.sql(f"SELECT * FROM VALUES {values} AS zones(zone_key, zone_name)")
     accepted = names.filter(F.expr("try_make_timestamp(2024, 1, 1, 0, 0, 0, zone_name) IS NOT NULL"))
     return accepted.groupBy("zone_key").agg(F.min("zone_name").alias("zone_name"))
 

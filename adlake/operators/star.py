@@ -225,7 +225,7 @@ def model_star(wh: Warehouse, unified: DataFrame, profile: str) -> DataFrame:
     ensure_star(wh)
     if unified.isEmpty():
         if profile == BASIC:
-            wh.overwrite_rows(FACT, wh.read(FACT).limit(0))
+            wh.truncate(FACT)
             replace_view(wh)
         return fact_denorm(wh) if wh.exists(VIEW) else None
     load_dimensions(wh, unified, profile)

@@ -131,10 +131,30 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+# Stands in for a quoted empty field while reading, so it is not taken for NULL.
+EMPTY_MARK = "\u0000"
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV export back as text and cast each column by name to ``schema``."""
-    text = read_csv_text(spark, path)
-    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read an export written by :func:`write_csv` back with the column types of ``schema``.
+
+    Unquoted empty fields are NULL and quoted empty fields are empty text, as written.
+    """
+    text = spark.read.csv(
+        path,
+        header=True,
+        escape='"',
+        emptyValue=EMPTY_MARK,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return text.select(*cols)
 
 
 def first_rows_in_file_order(df: DataFrame, n: int) -> DataFrame:

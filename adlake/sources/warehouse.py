@@ -51,6 +51,10 @@ class Warehouse:
         target = self.read(table).columns
         df.select(*target).write.insertInto(self.name(table), overwrite=True)
 
+    def truncate(self, table: str) -> None:
+        """Remove every row, keeping the table's definition."""
+        self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
