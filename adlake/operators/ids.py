@@ -1,8 +1,10 @@
 """Dense, ordered surrogate ids for new dimension members, without a global sort task.
 
-New keys are range-partitioned and sorted, each row takes its position inside its
-partition, and per-partition row counts (one row per partition) give the offsets.
-The staged keys are written once, so both passes see the same partitioning.
+Up to a checked count the new keys are numbered by one ordered window. Beyond it
+they are range-partitioned and sorted, each row takes its position inside its
+partition, and per-partition row counts (one row per partition) give the
+offsets; the partitioned keys are written once so both passes see the same
+partitioning.
 """
 
 from __future__ import annotations
@@ -18,29 +20,26 @@ SINGLE_TASK_MAX = 1_000_000
 
 def number_in_key_order(
     wh: Warehouse, keys: DataFrame, key_cols: list[str], id_col: str, start: int, stage: str
-) -> DataFrame:
-    """Give ``keys`` (distinct, non-NULL) ids ``start + 1, start + 2, ...`` in key order."""
-    wh.replace(stage, keys.select(*key_cols))
-    staged = wh.read(stage)
-    count = staged.count()
-    if count == 0:
-        return staged.withColumn(id_col, F.lit(None).cast("int")).limit(0)
+) -> tuple[DataFrame, int]:
+    """Give ``keys`` (distinct, non-NULL, computed from stored tables) ids
+    ``start + 1, start + 2, ...`` in key order; returns (numbered, how many)."""
+    count = keys.count()
     if count <= SINGLE_TASK_MAX:
-        order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in key_cols])
-        return staged.withColumn(id_col, (F.lit(start) + F.row_number().over(order)).cast("int"))
+        order = Window.orderBy(*[F.col(c).asc() for c in key_cols])
+        return keys.withColumn(id_col, (F.lit(start) + F.row_number().over(order)).cast("int")), count
     parts = max(1, min(wh.spark.sparkContext.defaultParallelism * 4, count // 100_000))
     ranged = (
-        staged.repartitionByRange(parts, *key_cols)
+        keys.repartitionByRange(parts, *key_cols)
         .sortWithinPartitions(*key_cols)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    wh.replace(stage + "_ranged", ranged)
-    ranged = wh.read(stage + "_ranged")
+    wh.replace(stage, ranged)
+    ranged = wh.read(stage)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         id_col, (F.lit(start) + F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
-    return numbered.select(id_col, *key_cols)
+    return numbered.select(id_col, *key_cols), count

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from adlake.functions.devices import ALLOWED_DEVICES
 from adlake.functions.status import QUARANTINE_CODES
 from adlake.functions.text import strip_all
-from adlake.operators.broadcast import broadcast_if_small
 from adlake.sources.warehouse import Warehouse
 
 
@@ -82,7 +81,7 @@ def check_referential_integrity(wh: Warehouse) -> DataFrame:
     fact = wh.read("fact_ad_performance")
     parts = []
     for column, dimension in FACT_KEYS:
-        ids = broadcast_if_small(wh.read(dimension).select(F.col(column).alias("_id")).distinct())
+        ids = wh.read(dimension).select(F.col(column).alias("_id")).distinct()
         orphans = fact.select(column).filter(F.col(column).isNotNull()).join(
             ids, F.col(column) == F.col("_id"), "left_anti"
         )
@@ -180,8 +179,8 @@ def _finding(name: str, observed, passed):
 def verify_warehouse(unified: DataFrame, wh: Warehouse) -> DataFrame:
     """Five post-load checks as (check_name, observed, passed)."""
     fact = wh.read("fact_ad_performance")
-    platform_ids = broadcast_if_small(wh.read("dim_platform").select(F.col("platform_id").alias("_p")))
-    time_ids = broadcast_if_small(wh.read("dim_time").select(F.col("time_id").alias("_t")))
+    platform_ids = wh.read("dim_platform").select(F.col("platform_id").alias("_p"))
+    time_ids = wh.read("dim_time").select(F.col("time_id").alias("_t"))
     star_misses = (
         fact.select("platform_id", "time_id")
         .join(platform_ids, F.col("platform_id") == F.col("_p"), "left")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from adlake.functions.money import TOTAL_MONEY
 
-from adlake.operators.broadcast import broadcast_if_small
 from adlake.operators.fx import FX_CONVERTED, FX_NO_RATE, FX_NULL_RATE, FX_ZERO_RATE
 from adlake.functions.status import is_quarantined
 from adlake.sources.warehouse import Warehouse
@@ -30,7 +29,7 @@ def views_by_platform_device(view: DataFrame) -> DataFrame:
 
 def _fact_by_platform(wh: Warehouse, *aggs) -> DataFrame:
     per_id = wh.read("fact_ad_performance").groupBy("platform_id").agg(*aggs)
-    platform = broadcast_if_small(wh.read("dim_platform").select("platform_id", "platform_name"))
+    platform = wh.read("dim_platform").select("platform_id", "platform_name")
     return per_id.join(platform, "platform_id", "inner")
 
 
@@ -66,7 +65,7 @@ def platform_totals(wh: Warehouse) -> DataFrame:
 def clicks_by_month(wh: Warehouse) -> DataFrame:
     """Clicks per calendar year and month of the fact's time member, in time order."""
     per_time = wh.read("fact_ad_performance").groupBy("time_id").agg(F.sum("clicks").alias("_clicks"))
-    time = broadcast_if_small(wh.read("dim_time").select("time_id", "year", "month"))
+    time = wh.read("dim_time").select("time_id", "year", "month")
     return (
         per_time.join(time, "time_id", "inner")
         .groupBy("year", "month")
@@ -84,9 +83,9 @@ def table_preview(view: DataFrame, n: int = 10) -> DataFrame:
 def star_join_sample(wh: Warehouse, n: int = 5) -> DataFrame:
     """Fact rows that have platform, time and device members, first ``n`` in a fixed order."""
     fact = wh.read("fact_ad_performance")
-    platform = broadcast_if_small(wh.read("dim_platform").select("platform_id", "platform_name"))
-    time = broadcast_if_small(wh.read("dim_time").select("time_id", "timestamp_utc"))
-    device = broadcast_if_small(wh.read("dim_device").select("device_id", "device_type"))
+    platform = wh.read("dim_platform").select("platform_id", "platform_name")
+    time = wh.read("dim_time").select("time_id", "timestamp_utc")
+    device = wh.read("dim_device").select("device_id", "device_type")
     cols = ["ad_id", "platform_name", "timestamp_utc", "spend", "device_type"]
     return (
         fact.join(platform, "platform_id")

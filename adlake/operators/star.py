@@ -2,19 +2,18 @@
 
 Dimensions are insert-only: a load adds the natural keys a dimension lacks and
 numbers them after its largest id, in natural-key order, so ids never change
-across loads. The fact is replaced on every load. Dimension joins are broadcast
-after a size check.
+across loads. The fact is replaced on every load. Dimension lookups are joins on
+stored tables, so Spark's size statistics decide whether they are broadcast
+(adaptive execution re-checks at run time), and a dimension too large to
+broadcast is shuffle-joined instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlake.operators.broadcast import broadcast_if_small
 from adlake.operators.ids import number_in_key_order
 from adlake.schemas import FACT_COLUMNS, STAR_DDL, VIEW_COLUMNS
 from adlake.sources.warehouse import Warehouse
@@ -37,7 +36,11 @@ class Dimension:
     table: str
     id_col: str
     key: str
-    members: Callable[[DataFrame], DataFrame]
+    source: str
+
+    @property
+    def source_col(self):
+        return F.col(self.source)
 
     def attributes(self, keys: DataFrame, profile: str) -> DataFrame:
         return keys
@@ -63,30 +66,28 @@ DIMENSIONS = [
         "dim_platform",
         "platform_id",
         "platform_name",
-        lambda u: u.select(F.col("platform").alias("platform_name")).filter("platform_name IS NOT NULL"),
+        "platform",
     ),
     TimeDimension(
         "time",
         "dim_time",
         "time_id",
         "timestamp_utc",
-        lambda u: u.select("timestamp_utc").filter("timestamp_utc IS NOT NULL"),
+        "timestamp_utc",
     ),
     Dimension(
         "ad_status",
         "dim_ad_status",
         "status_id",
         "lifecycle_status",
-        lambda u: u.select(F.col("ad_lifecycle_status").alias("lifecycle_status")).filter(
-            "lifecycle_status IS NOT NULL"
-        ),
+        "ad_lifecycle_status",
     ),
     Dimension(
         "device",
         "dim_device",
         "device_id",
         "device_type",
-        lambda u: u.select("device_type").filter("device_type IS NOT NULL"),
+        "device_type",
     ),
 ]
 
@@ -101,18 +102,41 @@ def _max_id(wh: Warehouse, table: str, id_col: str) -> int:
     return wh.read(table).agg(F.max(id_col)).first()[0] or 0
 
 
-def load_dimension(wh: Warehouse, dim: Dimension, unified: DataFrame, profile: str) -> int:
-    """Insert the members ``unified`` has and the dimension lacks; returns how many."""
-    existing = wh.read(dim.table).select(dim.key)
-    new_keys = dim.members(unified).distinct().join(existing, dim.key, "left_anti")
+CANDIDATES = "_dimension_candidates"
+
+
+def dimension_candidates(unified: DataFrame) -> DataFrame:
+    """Distinct non-NULL natural keys of the four dimensions, in one pass.
+
+    Each unified row yields one (dimension, key) pair per dimension; partial
+    aggregation collapses them before the shuffle, so the pass costs one scan.
+    """
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(dim.name).alias("dimension"),
+                (F.lit(None).cast("string") if dim.key == "timestamp_utc" else dim.source_col).alias("text_key"),
+                (dim.source_col if dim.key == "timestamp_utc" else F.lit(None).cast("timestamp_ntz")).alias("time_key"),
+            )
+            for dim in DIMENSIONS
+        ]
+    )
+    exploded = unified.select(F.inline(pairs))
+    present = F.col("text_key").isNotNull() | F.col("time_key").isNotNull()
+    return exploded.filter(present).distinct()
+
+
+def load_dimension(wh: Warehouse, dim: Dimension, candidates: DataFrame, profile: str) -> int:
+    """Insert the members the candidates have and the dimension lacks; returns how many."""
+    key = F.col("time_key") if dim.key == "timestamp_utc" else F.col("text_key")
+    mine = candidates.filter(F.col("dimension") == F.lit(dim.name)).select(key.alias(dim.key))
+    new_keys = mine.join(wh.read(dim.table).select(dim.key), dim.key, "left_anti")
     start = _max_id(wh, dim.table, dim.id_col)
     stage = f"_new_{dim.table}"
-    numbered = number_in_key_order(wh, new_keys, [dim.key], dim.id_col, start, stage)
-    added = numbered.count()
+    numbered, added = number_in_key_order(wh, new_keys, [dim.key], dim.id_col, start, stage)
     if added:
         wh.append(dim.table, dim.attributes(numbered, profile))
     wh.drop(stage)
-    wh.drop(stage + "_ranged")
     return added
 
 
@@ -129,9 +153,12 @@ def load_account(wh: Warehouse) -> None:
 
 
 def load_dimensions(wh: Warehouse, unified: DataFrame, profile: str) -> None:
+    wh.replace(CANDIDATES, dimension_candidates(unified))
+    candidates = wh.read(CANDIDATES)
     for dim in DIMENSIONS:
-        load_dimension(wh, dim, unified, profile)
+        load_dimension(wh, dim, candidates, profile)
     load_account(wh)
+    wh.drop(CANDIDATES)
 
 
 def build_fact(wh: Warehouse, unified: DataFrame) -> DataFrame:
@@ -140,10 +167,10 @@ def build_fact(wh: Warehouse, unified: DataFrame) -> DataFrame:
     Platform and time are inner lookups, status and device left lookups (NULL
     stays NULL), and every row takes the default account.
     """
-    platform = broadcast_if_small(wh.read("dim_platform").select("platform_id", "platform_name"))
-    time = broadcast_if_small(wh.read("dim_time").select("time_id", F.col("timestamp_utc").alias("_ts")))
-    status = broadcast_if_small(wh.read("dim_ad_status").select("status_id", "lifecycle_status"))
-    device = broadcast_if_small(wh.read("dim_device").select("device_id", F.col("device_type").alias("_dev")))
+    platform = wh.read("dim_platform").select("platform_id", "platform_name")
+    time = wh.read("dim_time").select("time_id", F.col("timestamp_utc").alias("_ts"))
+    status = wh.read("dim_ad_status").select("status_id", "lifecycle_status")
+    device = wh.read("dim_device").select("device_id", F.col("device_type").alias("_dev"))
     account = F.broadcast(
         wh.read("dim_account")
         .filter(F.col("source_account_id") == F.lit(UNKNOWN_ACCOUNT[0]))

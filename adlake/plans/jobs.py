@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.devices import canonical_device
-from adlake.functions.zones import BAD_ZONE, DST_GAP, DST_OVERLAP, zone_table
+from adlake.functions.zones import zone_table
 from adlake.operators import fx as fxops
 from adlake.operators import star
 from adlake.operators.standardize import (
@@ -20,7 +20,6 @@ from adlake.operators.standardize import (
     standardize_basic,
     standardize_full,
     union_feeds,
-    with_utc_time,
 )
 from adlake.schemas import UNIFIED_SCHEMA
 from adlake.sources.csv_files import write_csv
@@ -30,10 +29,6 @@ from adlake.specs import BASIC_PLATFORMS, DEVICE_PLATFORMS, FEEDS, FULL_PLATFORM
 UNIFIED, QUARANTINE = "unified_ads", "ads_quarantine"
 
 
-class ConversionError(RuntimeError):
-    """A strict-zone feed holds a wall clock that cannot be converted."""
-
-
 def full_rows(feeds: dict[str, DataFrame], zones: DataFrame, clean_devices: bool = True) -> DataFrame | None:
     """The union of the seven standardized feeds (before quarantine and FX)."""
     frames = [
@@ -44,27 +39,6 @@ def full_rows(feeds: dict[str, DataFrame], zones: DataFrame, clean_devices: bool
     return union_feeds(frames)
 
 
-def check_strict_zones(feeds: dict[str, DataFrame], zones: DataFrame) -> None:
-    """Fail before anything is written if a strict-zone feed has an unconvertible row."""
-    for p, df in feeds.items():
-        spec = FEEDS[p]
-        if spec.zone_policy != "error":
-            continue
-        timed = with_utc_time(df.select(spec.time, spec.zone), _relaxed(spec), zones)
-        bad = timed.filter(F.col("_tz_outcome").isin(BAD_ZONE, DST_GAP, DST_OVERLAP))
-        found = bad.select(spec.zone, "_tz_outcome").limit(1).collect()
-        if found:
-            raise ConversionError(
-                f"{spec.table}: cannot convert zone {found[0][0]!r} ({found[0][1]})"
-            )
-
-
-def _relaxed(spec):
-    from dataclasses import replace
-
-    return replace(spec, zone_policy="wall_clock")
-
-
 def standardize_feeds_full(
     wh: Warehouse,
     feeds: dict[str, DataFrame],
@@ -78,11 +52,11 @@ def standardize_feeds_full(
     rows = full_rows(feeds, zones, clean_devices)
     if rows is None:
         return False
-    check_strict_zones(feeds, zones)
     valid, quarantined = split_quarantine(rows)
     converted = fxops.convert_full(valid, fxops.prepare_rates(fx))
-    wh.replace(UNIFIED, conform(converted))
-    wh.replace(QUARANTINE, conform(quarantined))
+    # A meta wall clock that cannot be converted fails the staged writes, so
+    # neither table is replaced.
+    wh.replace_together({UNIFIED: conform(converted), QUARANTINE: conform(quarantined)})
     if export_folder:
         write_csv(wh.read(UNIFIED), export_folder)
     return True
@@ -105,10 +79,11 @@ def transform_feeds_basic(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFr
     if rows is None:
         rows = wh.spark.createDataFrame([], UNIFIED_SCHEMA)
     converted = fxops.convert_basic(rows, fxops.prepare_rates_basic(fx))
-    wh.replace(UNIFIED, conform(converted))
+    frames = {UNIFIED: conform(converted)}
     rejects = basic_reject_rows(feeds)
     if rejects is not None:
-        wh.replace(QUARANTINE, rejects)
+        frames[QUARANTINE] = rejects
+    wh.replace_together(frames)
 
 
 def model_star(wh: Warehouse, profile: str) -> DataFrame | None:

@@ -42,6 +42,27 @@ class Warehouse:
         """Replace a table's schema and rows."""
         df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
 
+    def replace_together(self, frames: dict[str, DataFrame]) -> None:
+        """Replace several tables only if every one of them could be written.
+
+        Each frame is written to a staged table first; the targets are swapped in
+        by renaming once all writes have succeeded, so a failing job leaves the
+        earlier tables as they were.
+        """
+        run = uuid.uuid4().hex[:8]
+        staged: dict[str, str] = {}
+        try:
+            for table, df in frames.items():
+                staged[table] = f"_staged_{table}_{run}"
+                df.write.format("parquet").saveAsTable(self.name(staged[table]))
+        except Exception:
+            for name in staged.values():
+                self.drop(name)
+            raise
+        for table, name in staged.items():
+            self.drop(table)
+            self.spark.sql(f"ALTER TABLE {self.name(name)} RENAME TO {self.name(table)}")
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matching columns by name."""
         df.write.mode("append").format("parquet").saveAsTable(self.name(table))
