@@ -343,6 +343,116 @@ DIM_TIME_BASIC_SQL = (
 )
 
 
+# --- audits and checks -----------------------------------------------------------
+
+
+def _feeds_status():
+    from adlake.specs import FEEDS
+
+    return {
+        p: (
+            FEEDS[p].pipeline_status,
+            FEEDS[p].table,
+            FEEDS[p].ad_id,
+            ", ".join(f"'{c}'" for c in FEEDS[p].basic.rejected_statuses),
+        )
+        for p in ("meta", "tiktok", "youtube")
+    }
+
+
+FEEDS_STATUS = _feeds_status()
+
+
+def _status_audit(platform: str) -> str:
+    from adlake.specs import FEEDS
+
+    f = FEEDS[platform]
+    raw = f.pipeline_status
+    full = _status_full("raw_status")
+    if f.basic:
+        rejected = ", ".join(f"'{c}'" for c in f.basic.rejected_statuses)
+        kept = f"coalesce(upper(raw_status) NOT IN ({rejected}), false)"
+        basic = f"CASE WHEN {kept} THEN {_basic_status('raw_status', f.basic.status_codes)} END"
+    else:
+        kept, basic = "CAST(NULL AS BOOLEAN)", "CAST(NULL AS VARCHAR)"
+    return (
+        f"SELECT '{platform}' AS platform, raw_status, rows, {full} AS full_status,"
+        f" {full} IN ('QUARANTINED', 'ERROR') AS full_quarantined, {basic} AS basic_status, {kept} AS basic_kept"
+        f" FROM (SELECT {raw} AS raw_status, count(*) AS rows FROM {f.table} GROUP BY 1)"
+    )
+
+
+STATUS_CODE_MAPPING_SQL = " UNION ALL ".join(
+    _status_audit(p) for p in ("meta", "tiktok", "x", "linkedin", "snapchat", "pinterest", "youtube")
+)
+
+
+def _device_audit(platform: str) -> str:
+    from adlake.specs import FEEDS
+
+    f = FEEDS[platform]
+    uncleaned = "lower(coalesce(raw_device, 'unknown'))" if f.device == "device_type" else "'unknown'"
+    return (
+        f"SELECT '{platform}' AS platform, raw_device, rows, {_device_clean('raw_device')} AS cleaned,"
+        f" {_basic_device('raw_device', f.basic.device_codes)} AS basic, {uncleaned} AS uncleaned"
+        f" FROM (SELECT {f.device} AS raw_device, count(*) AS rows FROM {f.table} GROUP BY 1)"
+    )
+
+
+DEVICE_CODE_MAPPING_SQL = " UNION ALL ".join(_device_audit(p) for p in ("meta", "tiktok", "youtube"))
+
+ZONE_RESOLUTION_AUDIT_SQL = (
+    f"WITH {ZONES}, "
+    + _localized("raw_meta_ads_hourly", "CAST(hour_start_local AS TIMESTAMP)", *META_ZONE_RULE, "meta_z")
+    + ", "
+    + _localized("raw_pinterest_ads_hourly", _date_hour('"date"', '"hour"'), *PINTEREST_ZONE_RULE, "pin_z")
+    + ", "
+    + _localized("raw_youtube_ads_hourly", _date_hour("segments_date", "segments_hour"), *YOUTUBE_ZONE_RULE, "yt_z")
+    + " SELECT 'meta' AS platform, account_timezone AS raw_zone, _outcome AS outcome, count(*) AS rows FROM meta_z GROUP BY 2, 3"
+    " UNION ALL SELECT 'pinterest', timezone, _outcome, count(*) FROM pin_z GROUP BY 2, 3"
+    " UNION ALL SELECT 'youtube', account_tz, _outcome, count(*) FROM yt_z GROUP BY 2, 3"
+)
+
+CHECK_DEVICE_DOMAIN_SQL = (
+    f"WITH t AS (SELECT lower(coalesce(device_type, 'unknown')) AS device_type, {_status_full('pipe_state')} AS status"
+    " FROM raw_tiktok_ads_hourly)"
+    " SELECT device_type, count(*) AS rows FROM t WHERE status NOT IN ('QUARANTINED', 'ERROR')"
+    " AND device_type NOT IN ('mobile', 'desktop', 'tablet', 'tv', 'unknown') GROUP BY 1"
+)
+
+CHECK_REFERENTIAL_INTEGRITY_SQL = (
+    "SELECT * FROM (VALUES ('platform_id', 'dim_platform', 0), ('time_id', 'dim_time', 0),"
+    " ('account_id', 'dim_account', 0), ('status_id', 'dim_ad_status', 0), ('device_id', 'dim_device', 0))"
+    " AS t(fact_column, dimension, orphan_rows)"
+)
+
+VERIFY_WAREHOUSE_SQL = (
+    f"WITH {FULL_CTES}"
+    " SELECT 'row_counts' AS check_name, count(*) AS observed, count(*) > 0 AS passed FROM converted"
+    " UNION ALL SELECT 'quarantine_separation', count(*) FILTER (WHERE pipeline_status IN ('QUARANTINED', 'QUAR', 'QRN', 'ERROR')),"
+    " count(*) FILTER (WHERE pipeline_status IN ('QUARANTINED', 'QUAR', 'QRN', 'ERROR')) = 0 FROM converted"
+    " UNION ALL SELECT 'star_join', 0, true"
+    " UNION ALL SELECT 'platform_totals', count(DISTINCT platform), count(DISTINCT platform) > 0 FROM converted"
+    " UNION ALL SELECT 'device_domain', count(DISTINCT device_type) FILTER (WHERE device_type NOT IN ('mobile', 'desktop', 'tablet', 'tv', 'unknown')),"
+    " count(DISTINCT device_type) FILTER (WHERE device_type NOT IN ('mobile', 'desktop', 'tablet', 'tv', 'unknown')) = 0 FROM converted"
+)
+
+CHECK_QUARANTINE_SEPARATION_SQL = (
+    f"WITH {BASIC_CTES}, flags AS ("
+    f" SELECT 'unified_ads' AS table_name, coalesce(upper({_trim('pipeline_status')}) IN ('QUARANTINED', 'QUAR', 'QRN', 'ERROR'), false) AS f FROM bconverted"
+    + " UNION ALL "
+    + " UNION ALL ".join(
+        f"SELECT 'ads_quarantine', coalesce(upper({_trim(FEEDS_STATUS[p][0])}) IN ('QUARANTINED', 'QUAR', 'QRN', 'ERROR'), false)"
+        f" FROM {FEEDS_STATUS[p][1]} WHERE {FEEDS_STATUS[p][2]} IS NOT NULL AND {FEEDS_STATUS[p][0]} IS NOT NULL"
+        f" AND upper({FEEDS_STATUS[p][0]}) IN ({FEEDS_STATUS[p][3]})"
+        for p in ("meta", "tiktok", "youtube")
+    )
+    + ") SELECT t.table_name, coalesce(sum(f::INT), 0) AS flagged_rows, coalesce(sum((NOT f)::INT), 0) AS other_rows,"
+    " CASE WHEN t.table_name = 'unified_ads' THEN coalesce(sum(f::INT), 0) = 0 ELSE coalesce(sum((NOT f)::INT), 0) = 0 END AS passed"
+    " FROM (VALUES ('unified_ads'), ('ads_quarantine')) t(table_name) LEFT JOIN flags USING (table_name) GROUP BY 1"
+)
+
+
 # Query name → the statement that states its result (rows compared as multisets).
 SQL_BY_QUERY = {
     "standardize_meta": STANDARDIZE_META_SQL,
@@ -384,6 +494,13 @@ SQL_BY_QUERY = {
     "dim_time_full": DIM_TIME_FULL_SQL,
     "dim_time_basic": DIM_TIME_BASIC_SQL,
     "dim_account": DIM_ACCOUNT_SQL,
+    "status_code_mapping": STATUS_CODE_MAPPING_SQL,
+    "device_code_mapping": DEVICE_CODE_MAPPING_SQL,
+    "zone_resolution_audit": ZONE_RESOLUTION_AUDIT_SQL,
+    "check_device_domain": CHECK_DEVICE_DOMAIN_SQL,
+    "check_referential_integrity": CHECK_REFERENTIAL_INTEGRITY_SQL,
+    "verify_warehouse": VERIFY_WAREHOUSE_SQL,
+    "check_quarantine_separation": CHECK_QUARANTINE_SEPARATION_SQL,
 }
 
 # Queries whose row order is part of the result.
