@@ -149,4 +149,48 @@ def convert_basic(unified: DataFrame, rates_basic: DataFrame) -> DataFrame:
     return out.select(*cols, F.col("rate"), F.col("fx_status"))
 
 
+def quote_quality(fx: DataFrame) -> DataFrame:
+    """Per normalized currency and month of the quote time: quotes, hours quoted,
+    quotes off the hour, hours quoted more than once at different rates, zero and
+    NULL rates, and hours of the series' span without any quote."""
+    quotes = quote_hour(fx).select(
+        "fx_hour_utc",
+        hour_floor(F.col("fx_hour_utc")).alias("_hour"),
+        F.upper(strip_all(F.col("quote_currency"))).alias("currency"),
+        F.col("rate").cast(RATE).alias("rate"),
+    )
+    span = quotes.agg(F.min("_hour").alias("_first"), F.max("_hour").alias("_last"))
+    per_hour = quotes.groupBy("currency", "_hour").agg(
+        F.count(F.lit(1)).alias("_quotes"),
+        F.count_distinct("rate").alias("_rates"),
+        F.count_if(F.minute("fx_hour_utc") != 0).alias("_off_hour"),
+        F.count_if(F.col("rate") == 0).alias("_zero"),
+        F.count_if(F.col("rate").isNull()).alias("_null"),
+    )
+    month_start = F.date_trunc("month", F.col("_hour")).cast("timestamp_ntz")
+    monthly = per_hour.groupBy("currency", month_start.alias("_month")).agg(
+        F.sum("_quotes").cast("bigint").alias("quotes"),
+        F.count(F.lit(1)).alias("quoted_hours"),
+        F.sum("_off_hour").cast("bigint").alias("off_hour_quotes"),
+        F.count_if(F.col("_rates") > 1).alias("conflicting_hours"),
+        F.sum("_zero").cast("bigint").alias("zero_rates"),
+        F.sum("_null").cast("bigint").alias("null_rates"),
+    )
+    start = F.greatest(F.col("_month"), F.col("_first"))
+    end = F.least(F.timestamp_add("MONTH", F.lit(1), F.col("_month")), F.timestamp_add("HOUR", F.lit(1), F.col("_last")))
+    hours = F.timestamp_diff("HOUR", start, end)
+    one_row = F.broadcast(span.withColumn("_k", F.lit(1)))
+    return monthly.withColumn("_k", F.lit(1)).join(one_row, "_k").select(
+        "currency",
+        F.date_format("_month", "yyyy-MM").alias("month"),
+        "quotes",
+        "quoted_hours",
+        "off_hour_quotes",
+        "conflicting_hours",
+        "zero_rates",
+        "null_rates",
+        (hours - F.col("quoted_hours")).cast("bigint").alias("missing_hours"),
+    )
+
+
 __all__ = ["prepare_rates", "convert_full", "prepare_rates_basic", "convert_basic", "normalize_currency"]

@@ -181,3 +181,29 @@ def distinct_values(unified: DataFrame, quarantine: DataFrame) -> DataFrame:
     return out
 
 
+
+
+METRICS = ["impressions", "clicks", "spend", "video_views"]
+
+
+def restated_ad_hours(standardized: DataFrame) -> DataFrame:
+    """Per platform and UTC day: rows, ad-hours, rows that exactly repeat another row,
+    and ad-hours stated more than once with different metrics.
+
+    Grouping by ad *and* hour keeps even a very busy ad spread over many small
+    groups; each level is a partial-then-final aggregation. Rows without an ad id
+    are left out, since they cannot be matched to an ad.
+    """
+    rows = standardized.filter(F.col("ad_id") != F.lit("None"))
+    copies = rows.groupBy(*[F.col(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    per_hour = copies.groupBy("platform", "ad_id", "timestamp_utc").agg(
+        F.sum("_copies").alias("_rows"),
+        F.sum(F.col("_copies") - 1).alias("_repeats"),
+        F.count_distinct(F.struct(*METRICS)).alias("_versions"),
+    )
+    return per_hour.groupBy("platform", F.to_date("timestamp_utc").alias("day")).agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("ad_hours"),
+        F.sum("_repeats").cast("bigint").alias("exact_repeat_rows"),
+        F.count_if(F.col("_versions") > 1).alias("restated_ad_hours"),
+    )

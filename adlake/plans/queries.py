@@ -306,6 +306,15 @@ def approx_distinct_ads_by_platform(spark, folder):
     return reports.approx_distinct_ads(standardize_feeds_full(spark, folder))
 
 
+def restated_ad_hours(spark, folder):
+    return reports.restated_ad_hours(_full_rows(spark, folder))
+
+
+def fx_quote_quality(spark, folder):
+    configure_session(spark)
+    return fxops.quote_quality(fx_rates(spark, folder))
+
+
 def status_code_mapping(spark, folder):
     configure_session(spark)
     return audits.status_code_mapping(raw_feeds(spark, folder, FULL_PLATFORMS))

@@ -453,6 +453,33 @@ CHECK_QUARANTINE_SEPARATION_SQL = (
 )
 
 
+RESTATED_AD_HOURS_SQL = (
+    f"WITH {FULL_CTES}, copies AS (SELECT {UNIFIED_COLS}, count(*) AS c FROM std WHERE ad_id <> 'None' GROUP BY ALL),"
+    " per_hour AS (SELECT platform, ad_id, timestamp_utc, sum(c) AS r, sum(c - 1) AS rep,"
+    " count(DISTINCT (impressions, clicks, spend, video_views)) AS versions FROM copies GROUP BY 1, 2, 3)"
+    " SELECT platform, CAST(timestamp_utc AS DATE) AS day, CAST(sum(r) AS BIGINT) AS rows, count(*) AS ad_hours,"
+    " CAST(sum(rep) AS BIGINT) AS exact_repeat_rows, count(*) FILTER (WHERE versions > 1) AS restated_ad_hours"
+    " FROM per_hour GROUP BY 1, 2"
+)
+
+FX_QUOTE_QUALITY_SQL = (
+    f"WITH q AS (SELECT fx_hour_utc, date_trunc('hour', fx_hour_utc) AS h, upper({_trim('quote_currency')}) AS currency,"
+    " CAST(rate AS DECIMAL(18,8)) AS rate FROM raw_fx_rates_hourly),"
+    " span AS (SELECT min(h) AS first_h, max(h) AS last_h FROM q),"
+    " per_hour AS (SELECT currency, h, count(*) AS n, count(DISTINCT rate) AS rates,"
+    " count(*) FILTER (WHERE minute(fx_hour_utc) <> 0) AS off_hour, count(*) FILTER (WHERE rate = 0) AS zero,"
+    " count(*) FILTER (WHERE rate IS NULL) AS nulls FROM q GROUP BY 1, 2),"
+    " monthly AS (SELECT currency, date_trunc('month', h) AS m, sum(n) AS quotes, count(*) AS quoted_hours,"
+    " sum(off_hour) AS off_hour_quotes, count(*) FILTER (WHERE rates > 1) AS conflicting_hours,"
+    " sum(zero) AS zero_rates, sum(nulls) AS null_rates FROM per_hour GROUP BY 1, 2)"
+    " SELECT currency, strftime(m, '%Y-%m') AS month, CAST(quotes AS BIGINT) AS quotes, quoted_hours,"
+    " CAST(off_hour_quotes AS BIGINT) AS off_hour_quotes, conflicting_hours, CAST(zero_rates AS BIGINT) AS zero_rates,"
+    " CAST(null_rates AS BIGINT) AS null_rates,"
+    " CAST(date_diff('hour', greatest(m, first_h), least(m + INTERVAL 1 MONTH, last_h + INTERVAL 1 HOUR)) - quoted_hours AS BIGINT)"
+    " AS missing_hours FROM monthly, span"
+)
+
+
 # Query name → the statement that states its result (rows compared as multisets).
 SQL_BY_QUERY = {
     "standardize_meta": STANDARDIZE_META_SQL,
@@ -501,6 +528,8 @@ SQL_BY_QUERY = {
     "check_referential_integrity": CHECK_REFERENTIAL_INTEGRITY_SQL,
     "verify_warehouse": VERIFY_WAREHOUSE_SQL,
     "check_quarantine_separation": CHECK_QUARANTINE_SEPARATION_SQL,
+    "restated_ad_hours": RESTATED_AD_HOURS_SQL,
+    "fx_quote_quality": FX_QUOTE_QUALITY_SQL,
 }
 
 # Queries whose row order is part of the result.
