@@ -5,6 +5,7 @@ the exports' Python tooling accepts them), limited to names the JVM knows. A wal
 clock that falls in a DST gap or overlap is detected by forming the instants that
 the offsets a day before and a day after would give, and counting how many of
 them convert back to the same wall clock: none is a gap, two is an overlap.
+This work is done per distinct (zone, wall clock) pair, never per row.
 """
 
 from __future__ import annotations
@@ -72,30 +73,18 @@ def _offset_seconds(zone: Column, at: Column) -> Column:
     return F.timestamp_diff("SECOND", at, F.convert_timezone(F.lit(UTC), zone, at))
 
 
-def localize(
-    df: DataFrame,
-    wall: Column,
-    means_utc: Column,
-    zone_text: Column,
-    zones: DataFrame,
-    policy: str,
-) -> DataFrame:
-    """Add ``_tz_outcome`` and ``_utc`` (the UTC wall clock) to each row.
+def judge_pairs(pairs: DataFrame, zones: DataFrame, policy: str) -> DataFrame:
+    """For distinct (``_zone_text``, ``_wall``) pairs: ``_pair_outcome`` and ``_pair_utc``.
 
-    ``policy`` decides rows that cannot be converted: STRICT fails the job,
-    otherwise the wall clock itself is taken as UTC.
+    STRICT fails on a pair that cannot be converted; otherwise such a pair keeps
+    its wall clock as UTC.
     """
-    staged = (
-        df.withColumn("_wall", wall)
-        .withColumn("_means_utc", means_utc)
-        .withColumn("_zone_text", F.when(~means_utc, zone_text))
-    )
-    joined = staged.join(
+    joined = pairs.join(
         F.broadcast(zones.withColumnRenamed("zone_name", "_zone_name")),
         F.lower(F.col("_zone_text")) == F.col("zone_key"),
         "left",
     ).drop("zone_key")
-    # Each step is its own column, so every zone lookup and conversion runs once per row.
+    # Each step is its own column, so every conversion runs once per pair.
     zoned = joined.withColumn(
         "_z",
         F.coalesce(
@@ -116,26 +105,66 @@ def localize(
     v1, v2 = F.col("_v1"), F.col("_v2")
     valid = v1.cast("int") + v2.cast("int") - (v1 & v2 & (c1 == c2)).cast("int")
     outcome = (
-        F.when(F.col("_means_utc"), F.lit(OUTCOME_UTC))
-        .when(z.isNull(), F.lit(BAD_ZONE))
+        F.when(z.isNull(), F.lit(BAD_ZONE))
         .when(valid == 1, F.lit(CONVERTED))
         .when(valid == 0, F.lit(DST_GAP))
         .otherwise(F.lit(DST_OVERLAP))
     )
-    with_outcome = checked.withColumn("_tz_outcome", outcome)
-    utc = F.when(F.col("_tz_outcome") == F.lit(CONVERTED), F.when(v1, c1).otherwise(c2)).otherwise(w)
+    judged = checked.withColumn("_pair_outcome", outcome)
+    utc = F.when(F.col("_pair_outcome") == F.lit(CONVERTED), F.when(v1, c1).otherwise(c2)).otherwise(w)
     if policy == STRICT:
-        utc = F.when(F.col("_tz_outcome").isin(OUTCOME_UTC, CONVERTED), utc).otherwise(
+        utc = F.when(F.col("_pair_outcome") == F.lit(CONVERTED), utc).otherwise(
             F.raise_error(
                 F.concat(
                     F.lit("cannot convert wall clock "),
                     w.cast("string"),
                     F.lit(" in zone "),
-                    F.coalesce(F.col("_zone_text"), F.lit("NULL")),
+                    F.col("_zone_text"),
                     F.lit(": "),
-                    F.col("_tz_outcome"),
+                    F.col("_pair_outcome"),
                 )
             )
         )
-    out = with_outcome.withColumn("_utc", utc)
-    return out.drop("_zone_name", "_z", "_c1", "_c2", "_v1", "_v2", "_means_utc", "_zone_text", "_wall")
+    return judged.select("_zone_text", "_wall", "_pair_outcome", utc.alias("_pair_utc"))
+
+
+# Judged pairs up to this many are broadcast; beyond it they are shuffle-joined.
+MAX_BROADCAST_PAIRS = 2_000_000
+
+
+def localize(
+    df: DataFrame,
+    wall: Column,
+    means_utc: Column,
+    zone_text: Column,
+    zones: DataFrame,
+    policy: str,
+) -> DataFrame:
+    """Add ``_tz_outcome`` and ``_utc`` (the UTC wall clock) to each row.
+
+    Conversions are worked out once per distinct (zone text, wall clock) pair,
+    which is bounded by zones times hours rather than by rows. The judged pairs
+    are written once under the shared folder and joined back: broadcast when
+    their count is within bounds, shuffle-joined otherwise. ``policy`` decides
+    pairs that cannot be converted: STRICT fails the job, otherwise the wall
+    clock itself is taken as UTC.
+    """
+    from adlake.session import new_run_folder
+
+    staged = (
+        df.withColumn("_wall", wall)
+        .withColumn("_means_utc", means_utc)
+        .withColumn("_zone_text", F.when(~means_utc, zone_text))
+    )
+    pairs = staged.filter(F.col("_zone_text").isNotNull()).select("_zone_text", "_wall").distinct()
+    spark = df.sparkSession
+    path = new_run_folder(spark, "zone-pairs")
+    judge_pairs(pairs, zones, policy).write.parquet(path)
+    judged = spark.read.parquet(path)
+    if judged.limit(MAX_BROADCAST_PAIRS + 1).count() <= MAX_BROADCAST_PAIRS:
+        judged = F.broadcast(judged)
+    joined = staged.join(judged, ["_zone_text", "_wall"], "left")
+    outcome = F.when(F.col("_means_utc"), F.lit(OUTCOME_UTC)).otherwise(F.col("_pair_outcome"))
+    utc = F.when(F.col("_means_utc"), F.col("_wall")).otherwise(F.col("_pair_utc"))
+    out = joined.withColumn("_tz_outcome", outcome).withColumn("_utc", utc)
+    return out.drop("_pair_outcome", "_pair_utc", "_means_utc", "_zone_text", "_wall")
