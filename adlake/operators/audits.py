@@ -6,14 +6,12 @@ the distinct values only, so the rules run on a handful of rows per platform.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.devices import basic_device, canonical_device, passthrough_device, UNKNOWN
 from adlake.functions.status import is_quarantined, normalize_status, normalize_status_basic
-from adlake.functions.zones import localize, zone_request
+from adlake.functions.zones import OUTCOME_UTC, judge_pairs, zone_request
 from adlake.operators.standardize import _wall_clock, union_feeds
 from adlake.specs import DEVICE_PLATFORMS, FEEDS, FALLBACK
 
@@ -76,22 +74,27 @@ ZONED_PLATFORMS = ("meta", "pinterest", "youtube")
 
 
 def zone_resolution_audit(feeds: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
-    """Per (platform, raw zone, outcome): rows. Outcomes are judged per distinct
-    (zone, wall clock) pair, then weighted by its row count."""
+    """Per (platform, raw zone, outcome): rows. Rows are counted per (zone, wall
+    clock) first; each distinct pair is judged once and weighted by its count."""
     parts = []
     for p in ZONED_PLATFORMS:
         if p not in feeds:
             continue
-        spec = replace(FEEDS[p], zone_policy=FALLBACK)
+        spec = FEEDS[p]
         df = feeds[p]
-        pairs = df.groupBy(
-            F.col(spec.zone).cast("string").alias(spec.zone), _wall_clock(df, spec).alias("_wall_in")
+        counted = df.groupBy(
+            F.col(spec.zone).cast("string").alias("raw_zone"), _wall_clock(df, spec).alias("_wall")
         ).agg(F.count(F.lit(1)).alias("_n"))
-        means_utc, zone_text = zone_request(spec, F.col(spec.zone))
-        judged = localize(pairs, F.col("_wall_in"), means_utc, zone_text, zones, spec.zone_policy)
+        means_utc, zone_text = zone_request(spec, F.col("raw_zone"))
+        keyed = counted.withColumn("_means_utc", means_utc).withColumn("_zone_text", F.when(~means_utc, zone_text))
+        judged = judge_pairs(
+            keyed.filter(F.col("_zone_text").isNotNull()).select("_zone_text", "_wall").distinct(), zones, FALLBACK
+        )
+        outcome = F.when(F.col("_means_utc"), F.lit(OUTCOME_UTC)).otherwise(F.col("_pair_outcome"))
         parts.append(
-            judged.groupBy(F.col(spec.zone).alias("raw_zone"), F.col("_tz_outcome").alias("outcome"))
-            .agg(F.sum("_n").alias("rows"))
+            keyed.join(judged, ["_zone_text", "_wall"], "left")
+            .groupBy("raw_zone", outcome.alias("outcome"))
+            .agg(F.sum("_n").cast("bigint").alias("rows"))
             .select(F.lit(p).alias("platform"), "raw_zone", "outcome", "rows")
         )
     return union_feeds(parts)

@@ -1,0 +1,46 @@
+"""Reading and writing tables of an outside database over JDBC.
+
+Reads are split into parallel range queries on a numeric or time column, so a
+large table is not pulled through one connection. Writes append or replace by
+column name in batches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound=None,
+    upper_bound=None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A database table (or ``(SELECT ...) AS q`` subquery) as a DataFrame."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions or spark.sparkContext.defaultParallelism))
+        )
+    return reader.load()
+
+
+def write_table(
+    df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None, batch_size: int = 10_000
+) -> None:
+    """Append to (``mode='append'``) or replace (``'overwrite'``) a database table."""
+    writer = df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table).option("batchsize", batch_size)
+    if mode == "overwrite":
+        writer = writer.option("truncate", "true")
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
