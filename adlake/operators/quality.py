@@ -259,3 +259,27 @@ def verify_cleaned_feeds(wh: Warehouse) -> DataFrame:
 def all_passed(findings: DataFrame) -> bool:
     """True when every row of a pass/fail report passed."""
     return findings.filter(~F.col("passed")).isEmpty()
+
+
+# Limits the unified columns must meet before they are loaded into the star.
+PENDING_LIMITS = (
+    ("ad_id", 255, True),
+    ("platform", 50, True),
+    ("ad_lifecycle_status", 50, False),
+    ("device_type", 50, False),
+    ("currency", 10, False),
+    ("pipeline_status", 50, False),
+)
+
+
+def pending_violations(unified: DataFrame) -> DataFrame:
+    """Constraint violations the star would get from ``unified``, in one pass:
+    (constraint_name, violations) for required columns and text lengths."""
+    aggs = [F.count_if(F.col("timestamp_utc").isNull()).alias("not_null:timestamp_utc")]
+    for column, limit, required in PENDING_LIMITS:
+        if required:
+            aggs.append(F.count_if(F.col(column).isNull()).alias(f"not_null:{column}"))
+        aggs.append(F.count_if(F.char_length(F.col(column)) > limit).alias(f"max_length:{column}"))
+    one = unified.agg(*aggs)
+    pairs = F.array(*[F.struct(F.lit(c).alias("constraint_name"), F.col(f"`{c}`").alias("violations")) for c in one.columns])
+    return one.select(F.inline(pairs))

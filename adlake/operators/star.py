@@ -243,12 +243,24 @@ def fact_denorm(wh: Warehouse) -> DataFrame:
     return wh.read(VIEW).select(*VIEW_COLUMNS)
 
 
-def model_star(wh: Warehouse, unified: DataFrame, profile: str) -> DataFrame:
+class ConstraintViolation(ValueError):
+    """Rows about to be loaded break the star's declared limits."""
+
+
+def model_star(wh: Warehouse, unified: DataFrame, profile: str, enforce_constraints: bool = False) -> DataFrame:
     """Load dimensions, reload the fact and replace the view; returns the view.
 
     With no unified rows the full profile keeps the earlier fact and view, while
-    the basic profile empties the fact.
+    the basic profile empties the fact. With ``enforce_constraints`` the rows are
+    checked against the star's required columns and text lengths first, and
+    nothing is written when any is broken.
     """
+    if enforce_constraints:
+        from adlake.operators.quality import pending_violations
+
+        broken = [r for r in pending_violations(unified).collect() if r.violations]
+        if broken:
+            raise ConstraintViolation(", ".join(f"{r.constraint_name}={r.violations}" for r in broken))
     ensure_star(wh)
     if unified.isEmpty():
         if profile == BASIC:

@@ -109,3 +109,15 @@ def test_quarantine_separation_flags_leaks(spark):
     quarantine = unified.withColumn("pipeline_status", F.lit("VALIDATED"))
     got = {r.table_name: (r.flagged_rows, r.other_rows, r.passed) for r in quality.check_quarantine_separation(unified, quarantine).collect()}
     assert got == {"unified_ads": (1, 0, False), "ads_quarantine": (0, 1, False)}
+
+
+def test_enforced_constraints_refuse_the_load(spark):
+    import pytest
+
+    wh = Warehouse.create(spark, "test_enforce")
+    long_status = rows(spark, [u("a", "meta", 1, "mobile")]).withColumn("pipeline_status", F.lit("V" * 60))
+    with pytest.raises(star.ConstraintViolation, match="max_length:pipeline_status=1"):
+        star.model_star(wh, long_status, star.FULL, enforce_constraints=True)
+    assert not wh.exists(star.FACT)
+    star.model_star(wh, long_status, star.FULL)
+    assert wh.read(star.FACT).count() == 1
