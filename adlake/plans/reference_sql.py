@@ -49,7 +49,10 @@ def _micros(x: str) -> str:
 
 
 def _instant(x: str) -> str:
-    return f"timezone('UTC', CAST({x} AS TIMESTAMPTZ))"
+    """Text with Z or an offset as that instant, text without one as UTC, whatever
+    the session's zone."""
+    explicit = f"CASE WHEN regexp_matches({x}, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$') THEN {x} ELSE {x} || '+00:00' END"
+    return f"timezone('UTC', CAST({explicit} AS TIMESTAMPTZ))"
 
 
 def _date_hour(d: str, h: str) -> str:
