@@ -22,11 +22,15 @@ from adlake.operators.standardize import (
     union_feeds,
 )
 from adlake.schemas import UNIFIED_SCHEMA
-from adlake.sources.csv_files import write_csv
 from adlake.sources.warehouse import Warehouse
 from adlake.specs import BASIC_PLATFORMS, DEVICE_PLATFORMS, FEEDS, FULL_PLATFORMS
 
 UNIFIED, QUARANTINE = "unified_ads", "ads_quarantine"
+UNIFIED_CSV = "unified_ads_csv"
+
+
+def csv_export_name(table: str) -> str:
+    return f"{table}_csv"
 
 
 def full_rows(feeds: dict[str, DataFrame], zones: DataFrame, clean_devices: bool = True) -> DataFrame | None:
@@ -43,11 +47,12 @@ def standardize_feeds_full(
     wh: Warehouse,
     feeds: dict[str, DataFrame],
     fx: DataFrame,
-    export_folder: str | None = None,
+    export_csv: bool = True,
     clean_devices: bool = True,
 ) -> bool:
     """Write ``unified_ads`` (valid rows in USD) and ``ads_quarantine`` (quarantined
-    rows, before FX), and export the unified rows as CSV. False when no feed exists."""
+    rows, before FX), and export the unified rows as the CSV table ``unified_ads_csv``.
+    False when no feed exists."""
     zones = zone_table(wh.spark)
     rows = full_rows(feeds, zones, clean_devices)
     if rows is None:
@@ -57,8 +62,8 @@ def standardize_feeds_full(
     # A meta wall clock that cannot be converted fails the staged writes, so
     # neither table is replaced.
     wh.replace_together({UNIFIED: conform(converted), QUARANTINE: conform(quarantined)})
-    if export_folder:
-        write_csv(wh.read(UNIFIED), export_folder)
+    if export_csv:
+        wh.replace_csv(UNIFIED_CSV, wh.read(UNIFIED))
     return True
 
 
@@ -91,11 +96,10 @@ def model_star(wh: Warehouse, profile: str) -> DataFrame | None:
     return star.model_star(wh, wh.read(UNIFIED), profile)
 
 
-def clean_device_feeds(
-    wh: Warehouse, feeds: dict[str, DataFrame], export_root: str | None = None
-) -> DataFrame:
+def clean_device_feeds(wh: Warehouse, feeds: dict[str, DataFrame], export_csv: bool = True) -> DataFrame:
     """Write ``clean_<platform>_ads_hourly`` for meta, tiktok and youtube, with the raw
-    device column replaced in place by a canonical ``device_type``; export each as CSV.
+    device column replaced in place by a canonical ``device_type``; export each as a
+    CSV table ``clean_<platform>_ads_hourly_csv``.
 
     Returns one row per platform and raw device value with the cleaned value and
     its row count (counted on the distinct values, then mapped).
@@ -116,8 +120,8 @@ def clean_device_feeds(
             cols = [F.col(c) for c in df.columns if c != "device_type"] + [F.lit("unknown").alias("device_type")]
             raw = F.lit(None).cast("string")
         wh.replace(spec.clean_table, df.select(*cols))
-        if export_root:
-            write_csv(wh.read(spec.clean_table), f"{export_root.rstrip('/')}/{spec.clean_table}")
+        if export_csv:
+            wh.replace_csv(csv_export_name(spec.clean_table), wh.read(spec.clean_table))
         counts.append(
             df.groupBy(raw.alias("raw_device"))
             .agg(F.count(F.lit(1)).alias("rows"))

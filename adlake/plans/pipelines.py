@@ -22,9 +22,9 @@ def run_etl_full(wh: Warehouse, exports_folder: str) -> DataFrame | None:
     tables written by earlier steps stay written."""
     register_exports(wh, exports_folder, FULL_TABLES)
     raw_device_feeds = {p: wh.read(FEEDS[p].table) for p in DEVICE_PLATFORMS}
-    jobs.clean_device_feeds(wh, raw_device_feeds, wh.export_path("cleaned"))
+    jobs.clean_device_feeds(wh, raw_device_feeds)
     feeds = feeds_with_fallback(wh, FULL_PLATFORMS)
-    jobs.standardize_feeds_full(wh, feeds, wh.read(FX_TABLE), wh.export_path("unified_ads"))
+    jobs.standardize_feeds_full(wh, feeds, wh.read(FX_TABLE))
     return jobs.model_star(wh, FULL)
 
 

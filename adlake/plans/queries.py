@@ -243,7 +243,7 @@ def fact_reload(spark, folder):
 def export_unified_csv(spark, folder):
     """The unified rows read back from the CSV export written by the full load."""
     wh = full_warehouse(spark, folder)
-    return read_typed_csv(spark, wh.export_path("unified_ads"), UNIFIED_SCHEMA)
+    return read_typed_csv(spark, wh.location_of(jobs.UNIFIED_CSV), UNIFIED_SCHEMA)
 
 
 def clean_device_feeds(spark, folder):
@@ -251,7 +251,7 @@ def clean_device_feeds(spark, folder):
     configure_session(spark)
     wh = Warehouse.create(spark, "adlake_clean")
     feeds = raw_feeds(spark, folder, DEVICE_PLATFORMS)
-    return jobs.clean_device_feeds(wh, feeds, wh.export_path("cleaned"))
+    return jobs.clean_device_feeds(wh, feeds)
 
 
 def verify_cleaned_feeds(spark, folder):
@@ -424,20 +424,20 @@ def decode_status_events(spark, folder):
 
 def monitor_status_totals(spark, folder):
     configure_session(spark)
-    run = new_run_folder(spark, "monitor")
+    wh = Warehouse.create(spark, "adlake_monitor")
     stream = monitor.record_stream(spark, _record_source(folder))
-    query = monitor.start_status_totals(stream, f"{run}/totals", f"{run}/checkpoint")
+    query = monitor.start_status_totals(stream, wh, "status_totals", f"{wh.location}/_checkpoints/totals")
     query.awaitTermination()
-    return monitor.read_status_totals(spark, f"{run}/totals")
+    return monitor.read_status_totals(wh, "status_totals")
 
 
 def _latest(spark, folder) -> DataFrame:
     configure_session(spark)
-    run = new_run_folder(spark, "latest")
+    wh = Warehouse.create(spark, "adlake_latest")
     stream = monitor.record_stream(spark, _record_source(folder))
-    query = monitor.start_latest_events(stream, f"{run}/snapshots", f"{run}/checkpoint")
+    query = monitor.start_latest_events(stream, wh, "latest_events", f"{wh.location}/_checkpoints/latest")
     query.awaitTermination()
-    return monitor.read_latest_events(spark, f"{run}/snapshots")
+    return monitor.read_latest_events(wh, "latest_events")
 
 
 def monitor_latest_events(spark, folder):
@@ -460,11 +460,11 @@ def relay_status_events(spark, folder, sender=None):
         def sender(channel: str, event: str, payload: str) -> None:
             return None
 
-    run = new_run_folder(spark, "relay")
+    wh = Warehouse.create(spark, "adlake_relay")
     stream = monitor.record_stream(spark, _record_source(folder))
-    query = relay.start_relay(stream, sender, f"{run}/relayed", f"{run}/checkpoint")
+    query = relay.start_relay(stream, sender, wh, "relayed_events", f"{wh.location}/_checkpoints/relay")
     query.awaitTermination()
-    return relay.read_relayed(spark, f"{run}/relayed")
+    return relay.read_relayed(wh, "relayed_events")
 
 
 def relay_event_severity(spark, folder):

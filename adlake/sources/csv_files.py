@@ -117,9 +117,10 @@ def ingest_csv_folder(spark: SparkSession, folder: str, wh: Warehouse) -> DataFr
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A folder of CSV parts with a header, replacing the folder; text kept verbatim."""
+    """A new folder of CSV parts with a header; text kept verbatim. The folder must
+    not exist yet (warehouse exports go through :meth:`Warehouse.replace_csv`)."""
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
         .option("timestampNTZFormat", TIMESTAMP_TEXT)
@@ -136,7 +137,7 @@ EMPTY_MARK = "\u0000"
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export written by :func:`write_csv` back with the column types of ``schema``.
+    """Read a CSV export back with the column types of ``schema``.
 
     Unquoted empty fields are NULL and quoted empty fields are empty text, as written.
     """

@@ -38,9 +38,15 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def _written(self, table: str) -> None:
+        # A write may come from another session (a streaming batch runs in a clone),
+        # so drop this session's cached file listing of the table.
+        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace a table's schema and rows."""
         df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        self._written(table)
 
     def replace_together(self, frames: dict[str, DataFrame]) -> None:
         """Replace several tables only if every one of them could be written.
@@ -66,11 +72,13 @@ class Warehouse:
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matching columns by name."""
         df.write.mode("append").format("parquet").saveAsTable(self.name(table))
+        self._written(table)
 
     def overwrite_rows(self, table: str, df: DataFrame) -> None:
         """Replace the rows of an existing table, keeping its definition."""
         target = self.read(table).columns
         df.select(*target).write.insertInto(self.name(table), overwrite=True)
+        self._written(table)
 
     def truncate(self, table: str) -> None:
         """Remove every row, keeping the table's definition."""
@@ -90,5 +98,37 @@ class Warehouse:
     def sql(self, text: str) -> DataFrame:
         return self.spark.sql(text)
 
-    def export_path(self, name: str) -> str:
-        return f"{self.location.rstrip('/')}/exports/{name}"
+    def replace_csv(self, table: str, df: DataFrame) -> None:
+        """Replace a table stored as CSV files with a header (an export others can read).
+
+        Text is kept verbatim, timestamps are written as ``yyyy-MM-dd HH:mm:ss``,
+        NULL is an empty field and an empty string a quoted empty field.
+        """
+        (
+            df.write.mode("overwrite")
+            .format("csv")
+            .option("header", True)
+            .option("escape", '"')
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .saveAsTable(self.name(table))
+        )
+
+    def location_of(self, table: str) -> str:
+        """The folder holding a table's files."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    def write_partition(self, table: str, df: DataFrame, column: str) -> None:
+        """Write ``df`` as the partitions of ``column`` it holds, replacing only those
+        partitions (so rewriting one partition is idempotent)."""
+        if not self.exists(table):
+            df.write.format("parquet").partitionBy(column).saveAsTable(self.name(table))
+        else:
+            target = self.read(table).columns
+            df.select(*target).write.option("partitionOverwriteMode", "dynamic").insertInto(
+                self.name(table), overwrite=True
+            )
+        self._written(table)

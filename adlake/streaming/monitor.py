@@ -3,7 +3,8 @@
 Totals are one streaming aggregate whose state lives in the query's checkpoint,
 so a restart resumes the counts and the view sum together. The latest-20 table
 is kept as a small snapshot versioned by batch id: each batch combines its own
-events with the previous snapshot, so replaying a batch rewrites the same version.
+events with the previous snapshot and appends the result as version ``v``; a
+replayed batch appends identical rows, which readers collapse with ``distinct``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlake.schemas import RECORD_SCHEMA
+from adlake.sources.warehouse import Warehouse
 from adlake.functions.status import QUARANTINE_CODES
 from adlake.streaming.decode import decode_status_events
 from adlake.streaming.messages import STATUS_TOPIC
@@ -80,12 +82,12 @@ def status_totals(events: DataFrame) -> DataFrame:
 
 
 def start_status_totals(
-    records: DataFrame, output_path: str, checkpoint: str, available_now: bool = True
+    records: DataFrame, wh: Warehouse, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Run the totals over a record stream; each batch rewrites the one-row result."""
+    """Run the totals over a record stream; each batch replaces the one-row table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with_shares(batch).write.mode("overwrite").parquet(output_path)
+        wh.replace(table, with_shares(batch))
 
     counts = status_counts(decode_status_events(records))
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -93,12 +95,11 @@ def start_status_totals(
     return writer.start()
 
 
-def read_status_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(output_path).select(*TOTALS_COLUMNS)
-    except Exception:
-        empty = spark.createDataFrame([(0, 0, 0)], "total_events long, quarantined_events long, total_video_views long")
-        return with_shares(empty)
+def read_status_totals(wh: Warehouse, table: str) -> DataFrame:
+    if wh.exists(table):
+        return wh.read(table).select(*TOTALS_COLUMNS)
+    empty = wh.spark.createDataFrame([(0, 0, 0)], "total_events long, quarantined_events long, total_video_views long")
+    return with_shares(empty)
 
 
 def latest_events(events: DataFrame, n: int = LATEST_COUNT) -> DataFrame:
@@ -120,29 +121,28 @@ LATEST_COLUMNS = [
 ]
 
 
-def _previous_snapshot(spark: SparkSession, store: str, batch_id: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(store)
-    except Exception:
+def _previous_snapshot(wh: Warehouse, table: str, batch_id: int) -> DataFrame | None:
+    if not wh.exists(table):
         return None
+    versions = wh.read(table)
     last = versions.filter(F.col("v") < batch_id).agg(F.max("v")).first()[0]
     if last is None:
         return None
-    return versions.filter(F.col("v") == last).drop("v")
+    return versions.filter(F.col("v") == last).drop("v").distinct()
 
 
 def start_latest_events(
-    records: DataFrame, store: str, checkpoint: str, n: int = LATEST_COUNT, available_now: bool = True
+    records: DataFrame, wh: Warehouse, table: str, checkpoint: str, n: int = LATEST_COUNT, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the latest ``n`` events as a snapshot per micro-batch under ``store``."""
-    spark = records.sparkSession
+    """Keep the latest ``n`` events as a snapshot per micro-batch (partition ``v``)."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
         current = batch.select(*LATEST_COLUMNS)
-        previous = _previous_snapshot(spark, store, batch_id)
+        previous = _previous_snapshot(wh, table, batch_id)
         if previous is not None:
             current = current.unionByName(previous.select(*LATEST_COLUMNS))
-        latest_events(current, n).write.mode("overwrite").parquet(f"{store}/v={batch_id}")
+        snapshot = latest_events(current, n).withColumn("v", F.lit(batch_id).cast("bigint"))
+        wh.append(table, snapshot)
 
     events = decode_status_events(records)
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
@@ -150,11 +150,11 @@ def start_latest_events(
     return writer.start()
 
 
-def read_latest_events(spark: SparkSession, store: str) -> DataFrame:
+def read_latest_events(wh: Warehouse, table: str) -> DataFrame:
     """The newest snapshot, oldest event first."""
-    versions = spark.read.parquet(store)
+    versions = wh.read(table)
     last = versions.agg(F.max("v")).first()[0]
-    snap = versions.filter(F.col("v") == last).select(*LATEST_COLUMNS)
+    snap = versions.filter(F.col("v") == last).select(*LATEST_COLUMNS).distinct()
     return snap.orderBy(*[F.col(c).asc() for c in ARRIVAL_ORDER])
 
 

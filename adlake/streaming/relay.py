@@ -2,18 +2,19 @@
 
 The sender is supplied by the caller and runs on the executors, partition by
 partition; a failed send skips that message. Forwarded rows are also recorded
-per micro-batch (rewritten on replay), so delivery is at least once while the
-record of what was relayed holds each message once.
+per micro-batch as a table partition (rewritten on replay), so delivery is at
+least once while the record of what was relayed holds each message once.
 """
 
 from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adlake.sources.warehouse import Warehouse
 from adlake.streaming.decode import json_object, parses_as_json, value_text
 from adlake.streaming.messages import STATUS_TOPIC
 
@@ -51,12 +52,14 @@ def _send_partition(sender: Sender):
 
 
 def start_relay(
-    records: DataFrame, sender: Sender, store: str, checkpoint: str, available_now: bool = True
+    records: DataFrame, sender: Sender, wh: Warehouse, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Relay a record stream; each micro-batch's forwarded rows form partition ``v``."""
+
     def forward(batch: DataFrame, batch_id: int) -> None:
-        rows = relay_rows(batch)
-        rows.write.mode("overwrite").parquet(f"{store}/v={batch_id}")
-        sent = batch.sparkSession.read.parquet(f"{store}/v={batch_id}")
+        rows = relay_rows(batch).withColumn("v", F.lit(batch_id).cast("bigint"))
+        wh.write_partition(table, rows, "v")
+        sent = wh.read(table).filter(F.col("v") == batch_id)
         sent.foreachPartition(_send_partition(sender))
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(forward)
@@ -64,8 +67,8 @@ def start_relay(
     return writer.start()
 
 
-def read_relayed(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*RELAY_COLUMNS)
+def read_relayed(wh: Warehouse, table: str) -> DataFrame:
+    return wh.read(table).select(*RELAY_COLUMNS)
 
 
 def event_severity(relayed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adlake.schemas import RECORD_SCHEMA, VIEW_COLUMNS
 from adlake.session import new_run_folder
+from adlake.sources.warehouse import Warehouse
 from adlake.streaming import monitor, relay
 from adlake.streaming.decode import decode_status_events
 from adlake.streaming.messages import LIFECYCLE_TOPIC, STATUS_TOPIC, encode_messages
@@ -122,15 +123,16 @@ def _write_batches(spark, records, folder, batches):
 def test_stream_equals_batch_across_a_restart(spark):
     records = dirty_records(spark, copies=3)  # 36 status messages, 24 counted events
     run = new_run_folder(spark, "test-monitor")
-    source, totals, checkpoint = f"{run}/source", f"{run}/totals", f"{run}/checkpoint"
+    wh = Warehouse.create(spark, "test_monitor")
+    source, totals, checkpoint = f"{run}/source", "status_totals", f"{run}/checkpoint"
     ordered = records.orderBy("offset").collect()
     head = spark.createDataFrame(ordered[:10], RECORD_SCHEMA)
     tail = spark.createDataFrame(ordered[10:], RECORD_SCHEMA)
     head.write.parquet(source)
-    monitor.start_status_totals(monitor.record_stream(spark, source, max_files_per_trigger=1), totals, checkpoint).awaitTermination()
+    monitor.start_status_totals(monitor.record_stream(spark, source, max_files_per_trigger=1), wh, totals, checkpoint).awaitTermination()
     _write_batches(spark, tail, source, 3)
-    monitor.start_status_totals(monitor.record_stream(spark, source, max_files_per_trigger=1), totals, checkpoint).awaitTermination()
-    streamed = monitor.read_status_totals(spark, totals).first()
+    monitor.start_status_totals(monitor.record_stream(spark, source, max_files_per_trigger=1), wh, totals, checkpoint).awaitTermination()
+    streamed = monitor.read_status_totals(wh, totals).first()
     batch = monitor.status_totals(decode_status_events(records)).first()
     assert streamed == batch and streamed.total_events == 24
 
@@ -140,8 +142,9 @@ def test_latest_twenty_over_several_batches(spark):
     run = new_run_folder(spark, "test-latest")
     _write_batches(spark, records, f"{run}/source", 3)
     stream = monitor.record_stream(spark, f"{run}/source", max_files_per_trigger=1)
-    monitor.start_latest_events(stream, f"{run}/snap", f"{run}/checkpoint").awaitTermination()
-    latest = monitor.read_latest_events(spark, f"{run}/snap")
+    wh = Warehouse.create(spark, "test_latest")
+    monitor.start_latest_events(stream, wh, "latest_events", f"{run}/checkpoint").awaitTermination()
+    latest = monitor.read_latest_events(wh, "latest_events")
     expected = monitor.latest_events(decode_status_events(records).select(*monitor.LATEST_COLUMNS))
     assert sorted(r.offset for r in latest.collect()) == sorted(r.offset for r in expected.collect())
     assert latest.count() == 20
