@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.money import RATE, divide_half_up
-from adlake.functions.status import normalize_currency
 from adlake.functions.text import strip_all
 from adlake.functions.times import hour_floor, parse_instant
 from adlake.operators.broadcast import broadcast_if_small
@@ -192,5 +191,3 @@ def quote_quality(fx: DataFrame) -> DataFrame:
         (hours - F.col("quoted_hours")).cast("bigint").alias("missing_hours"),
     )
 
-
-__all__ = ["prepare_rates", "convert_full", "prepare_rates_basic", "convert_basic", "normalize_currency"]

@@ -19,14 +19,24 @@ SINGLE_TASK_MAX = 1_000_000
 
 
 def number_in_key_order(
-    wh: Warehouse, keys: DataFrame, key_cols: list[str], id_col: str, start: int, stage: str
-) -> tuple[DataFrame, int]:
+    wh: Warehouse,
+    keys: DataFrame,
+    key_cols: list[str],
+    id_col: str,
+    start: int,
+    stage: str,
+    at_most: int | None = None,
+) -> DataFrame:
     """Give ``keys`` (distinct, non-NULL, computed from stored tables) ids
-    ``start + 1, start + 2, ...`` in key order; returns (numbered, how many)."""
-    count = keys.count()
+    ``start + 1, start + 2, ...`` in key order.
+
+    ``at_most`` is a known upper bound on the number of keys; without one they
+    are counted.
+    """
+    count = at_most if at_most is not None else keys.count()
     if count <= SINGLE_TASK_MAX:
         order = Window.orderBy(*[F.col(c).asc() for c in key_cols])
-        return keys.withColumn(id_col, (F.lit(start) + F.row_number().over(order)).cast("int")), count
+        return keys.withColumn(id_col, (F.lit(start) + F.row_number().over(order)).cast("int"))
     parts = max(1, min(wh.spark.sparkContext.defaultParallelism * 4, count // 100_000))
     ranged = (
         keys.repartitionByRange(parts, *key_cols)
@@ -42,4 +52,4 @@ def number_in_key_order(
     numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
         id_col, (F.lit(start) + F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
-    return numbered.select(id_col, *key_cols), count
+    return numbered.select(id_col, *key_cols)

@@ -28,8 +28,8 @@ from adlake.functions.times import (
     try_parse_wall_clock,
 )
 from adlake.functions.zones import localize, zone_request
-from adlake.schemas import UNIFIED_COLUMNS, UNIFIED_SCHEMA
-from adlake.specs import DATE_HOUR, INSTANT, LOCAL, FeedSpec
+from adlake.schemas import UNIFIED_SCHEMA
+from adlake.specs import DATE_HOUR, INSTANT, FeedSpec
 
 INTEGRAL_TYPES = ("bigint", "int", "smallint", "tinyint")
 MISSING_ID = "None"
@@ -195,14 +195,3 @@ def conform(df: DataFrame) -> DataFrame:
     """Select the unified columns in their declared order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in UNIFIED_SCHEMA.fields])
 
-
-__all__ = [
-    "UNIFIED_COLUMNS",
-    "LOCAL",
-    "standardize_full",
-    "standardize_basic",
-    "basic_rejects",
-    "union_feeds",
-    "split_quarantine",
-    "with_utc_time",
-]

@@ -98,10 +98,6 @@ def ensure_star(wh: Warehouse) -> None:
         wh.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(table)} ({ddl}) USING parquet")
 
 
-def _max_id(wh: Warehouse, table: str, id_col: str) -> int:
-    return wh.read(table).agg(F.max(id_col)).first()[0] or 0
-
-
 CANDIDATES = "_dimension_candidates"
 
 
@@ -126,26 +122,48 @@ def dimension_candidates(unified: DataFrame) -> DataFrame:
     return exploded.filter(present).distinct()
 
 
-def load_dimension(wh: Warehouse, dim: Dimension, candidates: DataFrame, profile: str) -> int:
-    """Insert the members the candidates have and the dimension lacks; returns how many."""
+def load_dimension(
+    wh: Warehouse, dim: Dimension, candidates: DataFrame, profile: str, start: int, at_most: int
+) -> None:
+    """Insert the members the candidates have and the dimension lacks, numbered
+    after ``start`` (the dimension's largest id); ``at_most`` bounds their count."""
+    if at_most == 0:
+        return
     key = F.col("time_key") if dim.key == "timestamp_utc" else F.col("text_key")
     mine = candidates.filter(F.col("dimension") == F.lit(dim.name)).select(key.alias(dim.key))
     new_keys = mine.join(wh.read(dim.table).select(dim.key), dim.key, "left_anti")
-    start = _max_id(wh, dim.table, dim.id_col)
     stage = f"_new_{dim.table}"
-    numbered, added = number_in_key_order(wh, new_keys, [dim.key], dim.id_col, start, stage)
-    if added:
-        wh.append(dim.table, dim.attributes(numbered, profile))
-    wh.drop(stage)
-    return added
+    numbered = number_in_key_order(wh, new_keys, [dim.key], dim.id_col, start, stage, at_most)
+    wh.append(dim.table, dim.attributes(numbered, profile))
+    if wh.exists(stage):
+        wh.drop(stage)
+
+
+def _largest_ids(wh: Warehouse) -> dict[str, int]:
+    """The largest id of every dimension, and how many default accounts exist, in one query."""
+    parts = [
+        wh.read(dim.table).agg(F.max(dim.id_col).cast("long").alias("n")).select(F.lit(dim.name).alias("d"), "n")
+        for dim in DIMENSIONS
+    ]
+    accounts = wh.read("dim_account")
+    parts.append(accounts.agg(F.max("account_id").cast("long").alias("n")).select(F.lit("account").alias("d"), "n"))
+    parts.append(
+        accounts.filter(F.col("source_account_id") == F.lit(UNKNOWN_ACCOUNT[0]))
+        .agg(F.count(F.lit(1)).cast("long").alias("n"))
+        .select(F.lit("default_accounts").alias("d"), "n")
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r.d: r.n or 0 for r in out.collect()}
 
 
-def load_account(wh: Warehouse) -> None:
+def load_account(wh: Warehouse, largest: dict[str, int] | None = None) -> None:
     """The single default account every fact row points to; inserted only if absent."""
     source_id, name = UNKNOWN_ACCOUNT
-    existing = wh.read("dim_account").filter(F.col("source_account_id") == F.lit(source_id))
-    if existing.isEmpty():
-        next_id = _max_id(wh, "dim_account", "account_id") + 1
+    largest = largest or _largest_ids(wh)
+    if not largest["default_accounts"]:
+        next_id = largest["account"] + 1
         row = wh.spark.createDataFrame(
             [(next_id, source_id, name)], "account_id int, source_account_id string, account_name string"
         )
@@ -155,9 +173,11 @@ def load_account(wh: Warehouse) -> None:
 def load_dimensions(wh: Warehouse, unified: DataFrame, profile: str) -> None:
     wh.replace(CANDIDATES, dimension_candidates(unified))
     candidates = wh.read(CANDIDATES)
+    sizes = {r.dimension: r.n for r in candidates.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+    largest = _largest_ids(wh)
     for dim in DIMENSIONS:
-        load_dimension(wh, dim, candidates, profile)
-    load_account(wh)
+        load_dimension(wh, dim, candidates, profile, largest[dim.name], sizes.get(dim.name, 0))
+    load_account(wh, largest)
     wh.drop(CANDIDATES)
 
 
