@@ -16,6 +16,8 @@ from adlake.sources.warehouse import Warehouse
 
 # New-member batches up to this size are numbered in one task; larger ones in parallel.
 SINGLE_TASK_MAX = 1_000_000
+# Keys per range partition when numbering in parallel.
+ROWS_PER_PART = 100_000
 
 
 def number_in_key_order(
@@ -37,7 +39,7 @@ def number_in_key_order(
     if count <= SINGLE_TASK_MAX:
         order = Window.orderBy(*[F.col(c).asc() for c in key_cols])
         return keys.withColumn(id_col, (F.lit(start) + F.row_number().over(order)).cast("int"))
-    parts = max(1, min(wh.spark.sparkContext.defaultParallelism * 4, count // 100_000))
+    parts = max(1, min(wh.spark.sparkContext.defaultParallelism * 4, -(-count // ROWS_PER_PART)))
     ranged = (
         keys.repartitionByRange(parts, *key_cols)
         .sortWithinPartitions(*key_cols)

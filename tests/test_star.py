@@ -121,3 +121,17 @@ def test_enforced_constraints_refuse_the_load(spark):
     assert not wh.exists(star.FACT)
     star.model_star(wh, long_status, star.FULL)
     assert wh.read(star.FACT).count() == 1
+
+
+def test_parallel_numbering_is_dense_and_ordered(spark, monkeypatch):
+    from adlake.operators import ids
+
+    monkeypatch.setattr(ids, "SINGLE_TASK_MAX", 0)
+    monkeypatch.setattr(ids, "ROWS_PER_PART", 500)
+    wh = Warehouse.create(spark, "test_ids")
+    keys = spark.range(5000).select(F.format_string("k%05d", (F.col("id") * 7919) % 5000).alias("k"))
+    numbered = ids.number_in_key_order(wh, keys, ["k"], "kid", 10, "_stage_ids")
+    assert wh.read("_stage_ids").select("_part").distinct().count() > 1
+    got = [(r.k, r.kid) for r in numbered.orderBy("kid").collect()]
+    assert [kid for _, kid in got] == list(range(11, 5011))
+    assert [k for k, _ in got] == sorted(k for k, _ in got)
