@@ -73,7 +73,7 @@ def _offset_seconds(zone: Column, at: Column) -> Column:
     return F.timestamp_diff("SECOND", at, F.convert_timezone(F.lit(UTC), zone, at))
 
 
-def judge_pairs(pairs: DataFrame, zones: DataFrame, policy: str) -> DataFrame:
+def resolve_pairs(pairs: DataFrame, zones: DataFrame, policy: str) -> DataFrame:
     """For distinct (``_zone_text``, ``_wall``) pairs: ``_pair_outcome`` and ``_pair_utc``.
 
     STRICT fails on a pair that cannot be converted; otherwise such a pair keeps
@@ -110,7 +110,7 @@ def judge_pairs(pairs: DataFrame, zones: DataFrame, policy: str) -> DataFrame:
         .when(valid == 0, F.lit(DST_GAP))
         .otherwise(F.lit(DST_OVERLAP))
     )
-    judged = checked.withColumn("_pair_outcome", outcome)
+    resolved = checked.withColumn("_pair_outcome", outcome)
     utc = F.when(F.col("_pair_outcome") == F.lit(CONVERTED), F.when(v1, c1).otherwise(c2)).otherwise(w)
     if policy == STRICT:
         utc = F.when(F.col("_pair_outcome") == F.lit(CONVERTED), utc).otherwise(
@@ -125,10 +125,10 @@ def judge_pairs(pairs: DataFrame, zones: DataFrame, policy: str) -> DataFrame:
                 )
             )
         )
-    return judged.select("_zone_text", "_wall", "_pair_outcome", utc.alias("_pair_utc"))
+    return resolved.select("_zone_text", "_wall", "_pair_outcome", utc.alias("_pair_utc"))
 
 
-# Judged pairs up to this many are broadcast; beyond it they are shuffle-joined.
+# Resolved pairs up to this many are broadcast; beyond it they are shuffle-joined.
 MAX_BROADCAST_PAIRS = 2_000_000
 
 
@@ -143,7 +143,7 @@ def localize(
     """Add ``_tz_outcome`` and ``_utc`` (the UTC wall clock) to each row.
 
     Conversions are worked out once per distinct (zone text, wall clock) pair,
-    which is bounded by zones times hours rather than by rows. The judged pairs
+    which is bounded by zones times hours rather than by rows. The resolved pairs
     are written once under the shared folder and joined back: broadcast when
     their count is within bounds, shuffle-joined otherwise. ``policy`` decides
     pairs that cannot be converted: STRICT fails the job, otherwise the wall
@@ -159,11 +159,11 @@ def localize(
     pairs = staged.filter(F.col("_zone_text").isNotNull()).select("_zone_text", "_wall").distinct()
     spark = df.sparkSession
     path = new_run_folder(spark, "zone-pairs")
-    judge_pairs(pairs, zones, policy).write.parquet(path)
-    judged = spark.read.parquet(path)
-    if judged.limit(MAX_BROADCAST_PAIRS + 1).count() <= MAX_BROADCAST_PAIRS:
-        judged = F.broadcast(judged)
-    joined = staged.join(judged, ["_zone_text", "_wall"], "left")
+    resolve_pairs(pairs, zones, policy).write.parquet(path)
+    resolved = spark.read.parquet(path)
+    if resolved.limit(MAX_BROADCAST_PAIRS + 1).count() <= MAX_BROADCAST_PAIRS:
+        resolved = F.broadcast(resolved)
+    joined = staged.join(resolved, ["_zone_text", "_wall"], "left")
     outcome = F.when(F.col("_means_utc"), F.lit(OUTCOME_UTC)).otherwise(F.col("_pair_outcome"))
     utc = F.when(F.col("_means_utc"), F.col("_wall")).otherwise(F.col("_pair_utc"))
     out = joined.withColumn("_tz_outcome", outcome).withColumn("_utc", utc)

@@ -174,13 +174,13 @@ FULL_CTES = (
     " max(CAST(rate AS DECIMAL(18,8))) AS rate, count(*) AS quotes FROM raw_fx_rates_hourly GROUP BY 1, 2),"
     " matched AS (SELECT v.*, r.rate FROM valid v LEFT JOIN rates r"
     " ON r.fx_hour_utc = date_trunc('hour', v.timestamp_utc) AND r.quote_currency = v.currency),"
-    " judged AS (SELECT *, CASE WHEN currency = 'USD' THEN 'usd'"
+    " checked_rates AS (SELECT *, CASE WHEN currency = 'USD' THEN 'usd'"
     " WHEN rate IS NOT NULL AND rate <> 0 THEN 'converted' WHEN rate = 0 THEN 'zero_rate' ELSE 'no_rate' END AS fx_status"
     " FROM matched),"
     " converted AS (SELECT ad_id, platform, timestamp_utc, impressions, clicks,"
     f" CASE WHEN fx_status = 'converted' THEN {_half_up('spend', 'rate')} ELSE spend END AS spend,"
     " 'USD' AS currency, pipeline_status, ad_lifecycle_status, video_views, device_type, rate, fx_status,"
-    " currency AS source_currency FROM judged)"
+    " currency AS source_currency FROM checked_rates)"
 )
 
 UNIFIED_COLS = (
@@ -317,12 +317,12 @@ BASIC_CTES = (
     " ORDER BY fx_hour_utc DESC, rate DESC NULLS LAST) AS rn FROM raw_fx_rates_hourly) WHERE rn = 1),"
     " bmatched AS (SELECT b.*, r.rate, r.h IS NOT NULL AS matched FROM bstd b LEFT JOIN brates r"
     " ON r.h = date_trunc('hour', b.timestamp_utc) AND r.quote_currency = b.currency AND b.currency <> 'USD'),"
-    " bjudged AS (SELECT *, CASE WHEN currency = 'USD' THEN 'usd' WHEN NOT matched THEN 'no_rate'"
+    " bchecked AS (SELECT *, CASE WHEN currency = 'USD' THEN 'usd' WHEN NOT matched THEN 'no_rate'"
     " WHEN rate IS NULL THEN 'null_rate' WHEN rate = 0 THEN 'no_rate' ELSE 'converted' END AS fx_status FROM bmatched),"
     " bconverted AS (SELECT ad_id, platform, timestamp_utc, impressions, clicks,"
     f" CASE WHEN fx_status = 'converted' THEN {_half_up('spend', 'rate')} WHEN fx_status = 'null_rate' THEN NULL ELSE spend END AS spend,"
     " CASE WHEN fx_status IN ('converted', 'null_rate') THEN 'USD' ELSE currency END AS currency,"
-    " pipeline_status, ad_lifecycle_status, video_views, device_type, rate, fx_status FROM bjudged)"
+    " pipeline_status, ad_lifecycle_status, video_views, device_type, rate, fx_status FROM bchecked)"
 )
 FX_CONVERT_BASIC_SQL = f"WITH {BASIC_CTES} SELECT {UNIFIED_COLS}, rate, fx_status FROM bconverted"
 UNIFIED_ROWS_BASIC_SQL = f"WITH {BASIC_CTES} SELECT {UNIFIED_COLS} FROM bconverted"
