@@ -8,8 +8,6 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from adlake import configure_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -19,6 +17,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from adlake import configure_session
+
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [repo, os.environ.get("PYTHONPATH")]))
     session = (
