@@ -483,6 +483,31 @@ FX_QUOTE_QUALITY_SQL = (
 )
 
 
+def _basic_rejects(platform: str, ts: str) -> str:
+    from adlake.specs import FEEDS
+
+    f = FEEDS[platform]
+    rejected = ", ".join(f"'{c}'" for c in f.basic.rejected_statuses)
+    reason = (
+        f"CASE WHEN {f.ad_id} IS NULL THEN 'missing_ad_id' WHEN {f.pipeline_status} IS NULL THEN 'missing_status'"
+        f" WHEN upper({f.pipeline_status}) IN ({rejected}) THEN 'quarantine_status' END"
+    )
+    return (
+        f"SELECT * FROM (SELECT {f.ad_id} AS ad_id, '{platform}' AS platform, {ts} AS timestamp_utc,"
+        f" {f.pipeline_status} AS pipeline_status, CAST(to_json(r) AS VARCHAR) AS raw_record, {reason} AS reason"
+        f" FROM {f.table} r) WHERE reason IS NOT NULL"
+    )
+
+
+QUARANTINE_ROWS_BASIC_SQL = " UNION ALL ".join(
+    [
+        _basic_rejects("meta", "TRY_CAST(hour_start_local AS TIMESTAMP)"),
+        _basic_rejects("tiktok", "TRY_CAST(replace(left(stat_time_hour, 19), 'T', ' ') AS TIMESTAMP)"),
+        _basic_rejects("youtube", "(TRY_CAST(segments_date AS DATE) + to_hours(TRY_CAST(segments_hour AS BIGINT)))"),
+    ]
+)
+
+
 # Query name → the statement that states its result (rows compared as multisets).
 SQL_BY_QUERY = {
     "standardize_meta": STANDARDIZE_META_SQL,
@@ -533,6 +558,7 @@ SQL_BY_QUERY = {
     "check_quarantine_separation": CHECK_QUARANTINE_SEPARATION_SQL,
     "restated_ad_hours": RESTATED_AD_HOURS_SQL,
     "fx_quote_quality": FX_QUOTE_QUALITY_SQL,
+    "quarantine_feeds_basic": QUARANTINE_ROWS_BASIC_SQL,
 }
 
 # Queries whose row order is part of the result.
