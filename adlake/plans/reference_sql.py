@@ -508,6 +508,43 @@ QUARANTINE_ROWS_BASIC_SQL = " UNION ALL ".join(
 )
 
 
+CLEAN_DEVICE_FEEDS_SQL = " UNION ALL ".join(
+    f"SELECT '{p}' AS platform, raw_device, {_device_clean('raw_device')} AS device_type, rows"
+    f" FROM (SELECT {col} AS raw_device, count(*) AS rows FROM raw_{p}_ads_hourly GROUP BY 1)"
+    for p, col in (("meta", "device_platform"), ("tiktok", "device_type"), ("youtube", "device_category"))
+)
+
+TABLE_PREVIEW_SQL = (
+    f"WITH {FULL_CTES} SELECT ad_id, platform, timestamp_utc, spend, device_type, pipeline_status FROM converted"
+    " ORDER BY ad_id NULLS FIRST, platform NULLS FIRST, timestamp_utc NULLS FIRST, spend NULLS FIRST,"
+    " device_type NULLS FIRST, pipeline_status NULLS FIRST LIMIT 10"
+)
+
+STAR_JOIN_SAMPLE_SQL = (
+    f"WITH {FULL_CTES} SELECT ad_id, platform AS platform_name, timestamp_utc, spend, device_type FROM converted"
+    " WHERE device_type IS NOT NULL ORDER BY ad_id NULLS FIRST, platform_name NULLS FIRST, timestamp_utc NULLS FIRST,"
+    " spend NULLS FIRST, device_type NULLS FIRST LIMIT 5"
+)
+
+RESET_STAR_SCHEMA_SQL = (
+    "SELECT * FROM (VALUES ('fact_denorm', false), ('fact_ad_performance', false), ('dim_device', false),"
+    " ('dim_platform', true), ('dim_time', true), ('dim_account', true), ('dim_ad_status', true))"
+    " AS t(object_name, present)"
+)
+
+DIMENSION_MEMBERS_FULL_SQL = (
+    f"WITH {FULL_CTES}"
+    " SELECT 'platform' AS dimension, platform AS member, CAST(row_number() OVER (ORDER BY platform) AS INT) AS id"
+    " FROM (SELECT DISTINCT platform FROM converted)"
+    " UNION ALL SELECT 'device', device_type, CAST(row_number() OVER (ORDER BY device_type) AS INT)"
+    " FROM (SELECT DISTINCT device_type FROM converted WHERE device_type IS NOT NULL)"
+    " UNION ALL SELECT 'ad_status', ad_lifecycle_status, CAST(row_number() OVER (ORDER BY ad_lifecycle_status) AS INT)"
+    " FROM (SELECT DISTINCT ad_lifecycle_status FROM converted WHERE ad_lifecycle_status IS NOT NULL)"
+    " UNION ALL SELECT 'time', strftime(timestamp_utc, '%Y-%m-%d %H:%M:%S'), CAST(row_number() OVER (ORDER BY timestamp_utc) AS INT)"
+    " FROM (SELECT DISTINCT timestamp_utc FROM converted)"
+    " UNION ALL SELECT 'account', 'UNKNOWN', 1"
+)
+
 # Query name → the statement that states its result (rows compared as multisets).
 SQL_BY_QUERY = {
     "standardize_meta": STANDARDIZE_META_SQL,
@@ -559,6 +596,11 @@ SQL_BY_QUERY = {
     "restated_ad_hours": RESTATED_AD_HOURS_SQL,
     "fx_quote_quality": FX_QUOTE_QUALITY_SQL,
     "quarantine_feeds_basic": QUARANTINE_ROWS_BASIC_SQL,
+    "clean_device_feeds": CLEAN_DEVICE_FEEDS_SQL,
+    "table_preview": TABLE_PREVIEW_SQL,
+    "star_join_sample": STAR_JOIN_SAMPLE_SQL,
+    "reset_star_schema": RESET_STAR_SCHEMA_SQL,
+    "rerun_star_load": DIMENSION_MEMBERS_FULL_SQL,
 }
 
 # Queries whose row order is part of the result.
