@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlake.session import configure_session, new_run_folder
 
@@ -121,14 +122,19 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
         return next(r.data_type for r in rows if r.col_name == "Location")
 
-    def write_partition(self, table: str, df: DataFrame, column: str) -> None:
-        """Write ``df`` as the partitions of ``column`` it holds, replacing only those
-        partitions (so rewriting one partition is idempotent)."""
+    def write_partition(self, table: str, df: DataFrame, column: str, value: int) -> None:
+        """Write ``df`` as partition ``column = value`` of ``table``, replacing only that
+        partition, so writing the same partition again is idempotent."""
+        session = df.sparkSession
         if not self.exists(table):
-            df.write.format("parquet").partitionBy(column).saveAsTable(self.name(table))
+            df.withColumn(column, F.lit(value)).write.format("parquet").partitionBy(column).saveAsTable(self.name(table))
         else:
-            target = self.read(table).columns
-            df.select(*target).write.option("partitionOverwriteMode", "dynamic").insertInto(
-                self.name(table), overwrite=True
+            cols = [c for c in self.read(table).columns if c != column]
+            view = f"_incoming_{uuid.uuid4().hex[:12]}"
+            df.select(*cols).createOrReplaceTempView(view)
+            session.sql(
+                f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({column} = {int(value)}) "
+                f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {view}"
             )
+            session.catalog.dropTempView(view)
         self._written(table)

@@ -57,8 +57,7 @@ def start_relay(
     """Relay a record stream; each micro-batch's forwarded rows form partition ``v``."""
 
     def forward(batch: DataFrame, batch_id: int) -> None:
-        rows = relay_rows(batch).withColumn("v", F.lit(batch_id).cast("bigint"))
-        wh.write_partition(table, rows, "v")
+        wh.write_partition(table, relay_rows(batch), "v", batch_id)
         sent = wh.read(table).filter(F.col("v") == batch_id)
         sent.foreachPartition(_send_partition(sender))
 

@@ -150,3 +150,21 @@ def test_latest_twenty_over_several_batches(spark):
     assert latest.count() == 20
     counts = monitor.recent_device_counts(latest).collect()
     assert sum(c.Count for c in counts) <= 20
+
+
+def test_relay_survives_a_failing_sender(spark):
+    records = dirty_records(spark, copies=2)
+    run = new_run_folder(spark, "test-relay")
+    _write_batches(spark, records, f"{run}/source", 2)
+
+    def sender(channel, event, payload):
+        if "QRN" in payload:
+            raise ConnectionError("push service refused the message")  # made up for the test
+
+    wh = Warehouse.create(spark, "test_relay")
+    stream = monitor.record_stream(spark, f"{run}/source", max_files_per_trigger=1)
+    relay.start_relay(stream, sender, wh, "relayed", f"{run}/checkpoint").awaitTermination()
+    relayed = relay.read_relayed(wh, "relayed")
+    expected = relay.relay_rows(records)
+    assert relayed.count() == expected.count() == 20
+    assert relayed.select("partition", "offset").distinct().count() == 20
