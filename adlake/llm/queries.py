@@ -10,10 +10,10 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.llm import embedding_dedup, exact_dedup, packing, simhash_dedup, token_records
+from adlake.llm import embedding_dedup, exact_dedup, mixing, packing, quality, simhash_dedup, token_records, toxicity
 from adlake.session import new_run_folder
 
 PACK_END_ID = 1
@@ -60,3 +60,36 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and components of all vectors with a cosine of 0.9 or more."""
     return embedding_dedup.near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), min_cosine=0.9)
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def fold(divisor: int) -> Column:
+    """Which of ``divisor`` parts a document is in; one part of each task is held out from training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def toxicity_tagger(docs: DataFrame, spark: SparkSession, folder: str) -> toxicity.SpanTagger:
+    return toxicity.fit_tagger(docs, labels(spark, folder).filter(fold(3) != 1))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score and toxic word spans of every document; a third of them is held out from training."""
+    docs = documents(spark, folder)
+    scored = toxicity.toxic_spans(docs, toxicity_tagger(docs, spark, folder))
+    return scored.select("doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "spans")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a fifth of them is held out from training."""
+    docs = documents(spark, folder)
+    model = quality.fit_votes(docs, labels(spark, folder).filter(fold(5) != 0))
+    return quality.quality_scores(docs, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and in which order the mixture reads each document; no source is read over twice."""
+    mixed = mixing.mix_sources(documents(spark, folder), max_epochs=2.0)
+    return mixed.select("doc_id", "source", "mix.*")

@@ -202,3 +202,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return prints.join(label, F.col("fp") == F.col("label_fp")).select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id names their component, unchanged: one id of each group.
+
+    Rows without an id can't be told apart: all stay if any of them is in no group with an id.
+    """
+    found = near_duplicates(docs, words, max_bits, id_col, text_col)
+    kept = found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept"))
+    return docs.join(kept, docs[id_col].eqNullSafe(F.col("_kept")), "left_semi")
