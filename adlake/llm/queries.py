@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.llm import embedding_dedup, exact_dedup, mixing, packing, quality, simhash_dedup, token_records, toxicity
+from adlake.llm import embedding_dedup, exact_dedup, mixing, packing, pii, quality, simhash_dedup, token_records, toxicity
 from adlake.session import new_run_folder
 
 PACK_END_ID = 1
@@ -93,3 +93,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often and in which order the mixture reads each document; no source is read over twice."""
     mixed = mixing.mix_sources(documents(spark, folder), max_epochs=2.0)
     return mixed.select("doc_id", "source", "mix.*")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of e-mail addresses, IP addresses, card and phone numbers in every document."""
+    found = pii.personal_data(documents(spark, folder))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")

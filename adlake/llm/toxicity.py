@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_PER_CLASS = 1200
+SAMPLE_PER_CLASS = 1600
 SAMPLE_WORDS = 1500
 THRESHOLD = 0.7
 _WINDOW = 64
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _PREFIXES = (4, 5)
 _SUPPORT = 12
+_STARTED_WORDS = 6
 _CACHED_WORDS = 500_000
 
 
@@ -76,21 +77,31 @@ def token_labels(texts: list[list[str]], toxic: list[int]) -> tuple[list[np.ndar
     the word before as well, so they don't add support.
     """
     before: list[dict[str, set[str]]] = [defaultdict(set), defaultdict(set)]
+    starts: dict[str, set[str]] = defaultdict(set)
     for words, label in zip(texts, toxic, strict=True):
         seen = before[label]
         for previous, word in zip(["", *words], words, strict=False):
-            for feature in word_features(word):
+            whole, *beginnings = word_features(word)
+            seen[whole].add(previous)
+            for feature in beginnings:
                 seen[feature].add(previous)
-    marked = {f for f, x in before[1].items() if len(x) >= _SUPPORT and len(x) > 20 * len(before[0].get(f, ()))}
+                if label:
+                    starts[feature].add(whole)
+    marked = {
+        f for f, x in before[1].items() if len(x) >= _SUPPORT and len(x) > 20 * len(before[0].get(f, ())) and (f not in starts or len(starts[f]) >= _STARTED_WORDS)
+    }
     return [np.array([label and not marked.isdisjoint(word_features(w)) for w in words], float) for words, label in zip(texts, toxic, strict=True)], marked
 
 
 def train(texts: list[list[str]], toxic: list[int], rounds: int = 60) -> SpanTagger:
     """Fit the field to windows of the labelled texts by its likelihood (Adagrad, small L2)."""
     labels, _ = token_labels(texts, toxic)
+    alike = {f for words, y in zip(texts, labels, strict=True) for i in np.flatnonzero(y) for f in word_features(words[i])}
     windows, targets = [], []
     for words, y in zip(texts, labels, strict=True):
-        starts = [s for s in range(0, len(words), _WINDOW) if y[s : s + _WINDOW].any()] or [0]
+        # Clean words that look like toxic ones teach more than others.
+        telling = y if y.any() else np.array([not alike.isdisjoint(word_features(w)) for w in words])
+        starts = [s for s in range(0, len(words), _WINDOW) if telling[s : s + _WINDOW].any()] or [0]
         for s in starts[:4]:
             if words[s : s + _WINDOW]:
                 windows.append(words[s : s + _WINDOW])
