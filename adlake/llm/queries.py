@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.llm import embedding_dedup, exact_dedup, mixing, packing, pii, quality, simhash_dedup, token_records, toxicity
+from adlake.llm import embedding_dedup, exact_dedup, mixing, packing, pii, quality, simhash_dedup, substring_dedup, token_records, toxicity
 from adlake.session import new_run_folder
 
 PACK_END_ID = 1
@@ -99,3 +99,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of e-mail addresses, IP addresses, card and phone numbers in every document."""
     found = pii.personal_data(documents(spark, folder))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier document has."""
+    left = substring_dedup.remove_repeated_passages(documents(spark, folder), span=13)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
