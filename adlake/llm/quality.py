@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlake.llm.batches import by_text_size
 from adlake.llm.toxicity import labelled_sample
 
 SAMPLE_PER_CLASS = 2000
@@ -21,7 +22,7 @@ DIMENSIONS = 24
 NEIGHBOURS = 25
 THRESHOLD = 0.3
 _BLOCK_ROWS = 2000
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
 
 
 def word_shape(word: str) -> str:
@@ -97,7 +98,7 @@ def fit_votes(docs: DataFrame, labels: DataFrame, label_col: str = "quality", pe
 def _vote(model: NeighbourVotes) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = _Terms()
-        for batch in batches:
+        for batch in by_text_size(batches):
             scores = model.score(term_shares(batch["text"].to_pylist(), terms))
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(scores)], ["key", "score"])
 

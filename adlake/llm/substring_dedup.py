@@ -19,12 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlake.llm.batches import by_text_size
 from adlake.llm.fm_index import FMIndex
 
 SPAN_WORDS = 13
 ANCHOR_WORDS = 5
 SHARD_SEGMENTS = 4000
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,7 +69,7 @@ def _hashed(texts: list[str | None], hashes: _Hashes) -> list[np.ndarray]:
 def _document_anchors(span: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
-        for batch in batches:
+        for batch in by_text_size(batches):
             if len(batch):
                 found = [np.unique(anchors(w, span)) for w in _hashed(batch["text"].to_pylist(), hashes)]
                 ids = np.repeat(batch["id"].to_numpy(), [len(a) for a in found])
@@ -102,7 +103,7 @@ def _segments(span: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
-        for batch in batches:
+        for batch in by_text_size(batches):
             rows: list[tuple[int, int, int, bytes]] = []
             texts = _hashed(batch["text"].to_pylist(), hashes) if len(batch) else []
             for key, words, repeated in zip(batch["id"].to_pylist(), texts, batch["anchors"], strict=True):
@@ -152,7 +153,7 @@ def _search(span: int) -> Callable:
 
 def _strip(span: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches):
             total, removed, kept = [], [], []
             for text, windows in zip(batch["text"].to_pylist(), batch["windows"].to_pylist(), strict=True):
                 words = _words(text)

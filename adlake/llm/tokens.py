@@ -8,7 +8,7 @@ from array import array
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 _CUT = re.compile(r" (?=\S)")
 
 # Byte-level tokenizers write each byte as a printable character: printable Latin-1

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlake.llm.batches import by_text_size
+
 SAMPLE_PER_CLASS = 1600
 SAMPLE_WORDS = 1500
 THRESHOLD = 0.7
@@ -20,7 +22,7 @@ _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _PREFIXES = (4, 5)
 _SUPPORT = 12
 _STARTED_WORDS = 6
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 300_000
 
 
 def word_features(word: str) -> tuple[str, ...]:
@@ -184,7 +186,7 @@ def _tag(tagger: SpanTagger) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         emissions = _Emissions(tagger)
-        for batch in batches:
+        for batch in by_text_size(batches):
             score, spans = tag_texts(tagger, emissions, batch["text"].to_pylist())
             rows = [[{"first": a, "end": b} for a, b in x] for x in spans]
             yield pa.RecordBatch.from_arrays([batch["key"], pa.array(score), pa.array(rows, kinds)], ["key", "score", "spans"])
@@ -197,7 +199,7 @@ def drop_toxic(docs: DataFrame, tagger: SpanTagger, threshold: float = THRESHOLD
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         emissions = _Emissions(tagger)
-        for batch in batches:
+        for batch in by_text_size(batches, text_col):
             score, _ = tag_texts(tagger, emissions, batch[text_col].to_pylist())
             yield batch.filter(pa.array(score < threshold))
 
