@@ -37,8 +37,3 @@ def divide_half_up(spend: Column, rate: Column) -> Column:
     quotient = _exact_quotient(numerator, F.abs(q) * F.lit(2))
     signed = F.when((m < 0) != (q < 0), -quotient).otherwise(quotient)
     return (signed / F.lit(1_000_000)).cast(MONEY)
-
-
-def round_money(total: Column, places: int = 2) -> Column:
-    """Round a decimal total half away from zero."""
-    return F.round(total, places)

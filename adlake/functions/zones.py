@@ -29,7 +29,8 @@ OUTCOME_UTC, CONVERTED, BAD_ZONE, DST_GAP, DST_OVERLAP = (
 META_ZONE_REPAIRS = {"Asai/Manila": "Asia/Manila"}
 # youtube zone texts that mean "no zone given" (compared in lower case, after trimming).
 YOUTUBE_UTC_TEXTS = ("nan", "none", "")
-OFFSET_PATTERN = r"^[+-][0-9]{2}:[0-9]{2}$"
+# A zone name that Java reads as nothing, and the zone it links to.
+LINKED_ZONES = {"ROC": "Asia/Taipei"}
 
 
 def _iana_names() -> list[str]:
@@ -48,9 +49,11 @@ def zone_table(spark: SparkSession) -> DataFrame:
 
     The table is bounded by the size of the time-zone database (about 600 rows).
     """
-    values = ", ".join(f"('{name.lower()}', '{name}')" for name in _iana_names() if "'" not in name)
+    values = ", ".join(f"('{name.lower()}', '{name}')" for name in _iana_names() if "'" not in name and name not in LINKED_ZONES)
     names = spark.sql(f"SELECT * FROM VALUES {values} AS zones(zone_key, zone_name)")
     accepted = names.filter(F.expr("try_make_timestamp(2024, 1, 1, 0, 0, 0, zone_name) IS NOT NULL"))
+    linked = ", ".join(f"('{name.lower()}', '{zone}')" for name, zone in LINKED_ZONES.items())
+    accepted = accepted.union(spark.sql(f"SELECT * FROM VALUES {linked} AS zones(zone_key, zone_name)"))
     return accepted.groupBy("zone_key").agg(F.min("zone_name").alias("zone_name"))
 
 
@@ -85,13 +88,7 @@ def resolve_pairs(pairs: DataFrame, zones: DataFrame, policy: str) -> DataFrame:
         "left",
     ).drop("zone_key")
     # Each step is its own column, so every conversion runs once per pair.
-    zoned = joined.withColumn(
-        "_z",
-        F.coalesce(
-            F.col("_zone_name"),
-            F.when(F.col("_zone_text").rlike(OFFSET_PATTERN), F.col("_zone_text")),
-        ),
-    )
+    zoned = joined.withColumn("_z", F.col("_zone_name"))
     z, w = F.col("_z"), F.col("_wall")
     before = F.timestamp_add("DAY", F.lit(-1), w)
     after = F.timestamp_add("DAY", F.lit(1), w)

@@ -21,6 +21,8 @@ from adlake.sources.warehouse import Warehouse
 FULL, BASIC = "full", "basic"
 UNKNOWN_ACCOUNT = ("UNKNOWN", "Default Account")
 FACT, VIEW = "fact_ad_performance", "fact_denorm"
+REQUIRED_IN_VIEW = ("platform", "timestamp_utc")
+RENAMED_IN_VIEW = {"currency": "currency_code"}
 
 
 def day_of_week(ts: Column, profile: str) -> Column:
@@ -227,36 +229,17 @@ def reload_fact(wh: Warehouse, unified: DataFrame) -> None:
     wh.overwrite_rows(FACT, build_fact(wh, unified))
 
 
-VIEW_SQL = """
-SELECT f.ad_id,
-       t.timestamp_utc,
-       p.platform_name AS platform,
-       s.lifecycle_status AS ad_lifecycle_status,
-       d.device_type,
-       f.impressions,
-       f.clicks,
-       f.spend,
-       f.currency_code AS currency,
-       f.video_views,
-       f.pipeline_status
-FROM {fact} f
-JOIN {platform} p ON f.platform_id = p.platform_id
-JOIN {time} t ON f.time_id = t.time_id
-LEFT JOIN {status} s ON f.status_id = s.status_id
-LEFT JOIN {device} d ON f.device_id = d.device_id
-"""
-
-
 def replace_view(wh: Warehouse) -> None:
-    """Create or replace the denormalized view over the fact and four dimensions."""
-    body = VIEW_SQL.format(
-        fact=wh.name(FACT),
-        platform=wh.name("dim_platform"),
-        time=wh.name("dim_time"),
-        status=wh.name("dim_ad_status"),
-        device=wh.name("dim_device"),
-    )
-    wh.sql(f"CREATE OR REPLACE VIEW {wh.name(VIEW)} AS {body}")
+    """Create or replace the denormalized view: the fact with the members its ids stand for.
+
+    Every fact row has a platform and a time; the other dimensions may lack a member.
+    """
+    shown = {d.source: d for d in DIMENSIONS if d.source in VIEW_COLUMNS}
+    columns = [f"{shown[c].table}.{shown[c].key} AS {c}" if c in shown else f"{FACT}.{RENAMED_IN_VIEW.get(c, c)} AS {c}" for c in VIEW_COLUMNS]
+    joins = [
+        f"{'INNER' if d.source in REQUIRED_IN_VIEW else 'LEFT'} JOIN {wh.name(d.table)} AS {d.table} ON {d.table}.{d.id_col} = {FACT}.{d.id_col}" for d in shown.values()
+    ]
+    wh.sql(f"CREATE OR REPLACE VIEW {wh.name(VIEW)} AS SELECT {', '.join(columns)} FROM {wh.name(FACT)} AS {FACT} {' '.join(joins)}")
 
 
 def fact_denorm(wh: Warehouse) -> DataFrame:

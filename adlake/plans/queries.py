@@ -39,11 +39,14 @@ _LOADED: dict[tuple, Warehouse] = {}
 
 
 def _key(spark: SparkSession, folder: str, profile: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder), profile)
+    """Names a load by its session, folder and profile, and by what files the folder holds now."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(folder)
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return (spark.sparkContext.applicationId, folder, profile, *state)
 
 
 def full_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The full-profile warehouse loaded from ``folder`` (loaded once per session)."""
+    """The full-profile warehouse loaded from ``folder`` (loaded again when its files change)."""
     configure_session(spark)
     key = _key(spark, folder, star.FULL)
     wh = _LOADED.get(key)
@@ -55,7 +58,7 @@ def full_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def basic_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The basic-profile warehouse loaded from ``folder`` (loaded once per session)."""
+    """The basic-profile warehouse loaded from ``folder`` (loaded again when its files change)."""
     configure_session(spark)
     key = _key(spark, folder, star.BASIC)
     wh = _LOADED.get(key)

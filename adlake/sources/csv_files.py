@@ -34,7 +34,7 @@ NULL_TOKENS = (
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Every field as text, exactly as in the file; empty fields are NULL."""
     return spark.read.csv(
         path,
@@ -100,10 +100,7 @@ def ingest_csv_folder(spark: SparkSession, folder: str, wh: Warehouse) -> DataFr
     be read; a bad file does not stop the others. Columns load as text; the
     standardizers cast them by name.
     """
-    try:
-        paths = list_csv_exports(spark, folder)
-    except Exception:
-        paths = []
+    paths = list_csv_exports(spark, folder)
     report = []
     for path in paths:
         table = table_name_for(path)
@@ -145,6 +142,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
         path,
         header=True,
         escape='"',
+        multiLine=True,
         emptyValue=EMPTY_MARK,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

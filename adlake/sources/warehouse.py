@@ -110,6 +110,7 @@ class Warehouse:
             .format("csv")
             .option("header", True)
             .option("escape", '"')
+            .option("multiLine", True)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
             .option("ignoreLeadingWhiteSpace", False)

@@ -6,14 +6,15 @@ device and views fall back to defaults when the nested record lacks them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.streaming.messages import STATUS_TOPIC
 
 AS_MAP = "map<string,string>"
-# Bare non-finite numbers Python's json module accepts as whole documents.
-NON_FINITE = ("NaN", "Infinity", "-Infinity")
+# What follows the text in a list; it only survives as the second item if the text is one JSON value.
+END = "end"
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def value_text(value: Column) -> Column:
@@ -27,32 +28,31 @@ def json_object(text: Column) -> Column:
 
     Non-numeric numbers (NaN) are accepted; nested values keep their JSON text.
     """
-    return F.from_json(text, AS_MAP)
+    return F.when(parses_as_json(text), F.from_json(text, AS_MAP, STRICT_JSON))
 
 
 def parses_as_json(text: Column) -> Column:
     """True when the text is any JSON value: object, array, scalar or null."""
-    return (
-        F.try_parse_json(text).isNotNull()
-        | json_object(text).isNotNull()
-        | F.from_json(text, "array<string>").isNotNull()
-        | F.trim(text).isin(*NON_FINITE)
-    )
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{END}"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(items) == 2) & (F.element_at(items, -1) == END), F.lit(False))
 
 
 def whole_number(text: Column) -> Column:
     """A JSON number or numeric string truncated toward zero; anything else is 0."""
-    return F.coalesce(text.try_cast("decimal(38,6)").try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(text.try_cast("decimal(38,18)").try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def decode_status_events(records: DataFrame) -> DataFrame:
     """One event per status message whose value is a JSON object (copies kept)."""
     parsed = records.filter(F.col("topic") == F.lit(STATUS_TOPIC)).select(
-        "partition", "offset", "timestamp", json_object(value_text(F.col("value"))).alias("_m")
+        "partition",
+        "offset",
+        "timestamp",
+        json_object(value_text(F.col("value"))).alias("_m"),
+        # A record that is text, even text holding JSON, is no object and reads as NULL.
+        F.from_json(value_text(F.col("value")), f"full_record {AS_MAP}", STRICT_JSON)["full_record"].alias("_r"),
     )
-    objects = parsed.filter(F.col("_m").isNotNull())
-    record = json_object(F.col("_m")["full_record"])
-    with_record = objects.withColumn("_r", record)
+    with_record = parsed.filter(F.col("_m").isNotNull())
     r = F.col("_r")
     device = F.when(r.isNull(), F.lit("unknown")).when(
         F.map_contains_key(r, "device_type"), r["device_type"]
@@ -72,4 +72,13 @@ def decode_status_events(records: DataFrame) -> DataFrame:
     )
 
 
+# Types of the columns of stored events and relayed messages that aren't text.
+COLUMN_TYPES = {"partition": "int", "offset": "bigint", "arrival": "timestamp", "video_views": "bigint"}
+
+
+def no_rows(spark: SparkSession, columns: list[str]) -> DataFrame:
+    """What a stream's output table holds before its first message."""
+    return spark.createDataFrame([], ", ".join(f"`{c}` {COLUMN_TYPES.get(c, 'string')}" for c in columns))
+
+
 EVENT_COLUMNS = ["partition", "offset", "ad_id", "timestamp", "status", "source_platform", "device_type", "video_views"]

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adlake.schemas import RECORD_SCHEMA
 from adlake.sources.warehouse import Warehouse
 from adlake.functions.status import QUARANTINE_CODES
-from adlake.streaming.decode import decode_status_events
+from adlake.streaming.decode import decode_status_events, no_rows
 from adlake.streaming.messages import STATUS_TOPIC
 
 LATEST_COUNT = 20
@@ -151,7 +151,9 @@ def start_latest_events(
 
 
 def read_latest_events(wh: Warehouse, table: str) -> DataFrame:
-    """The newest snapshot, oldest event first."""
+    """The newest snapshot, oldest event first; no rows before the first message."""
+    if not wh.exists(table):
+        return no_rows(wh.spark, LATEST_COLUMNS)
     versions = wh.read(table)
     last = versions.agg(F.max("v")).first()[0]
     snap = versions.filter(F.col("v") == last).select(*LATEST_COLUMNS).distinct()

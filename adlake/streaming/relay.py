@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlake.sources.warehouse import Warehouse
-from adlake.streaming.decode import json_object, parses_as_json, value_text
+from adlake.streaming.decode import json_object, no_rows, parses_as_json, value_text
 from adlake.streaming.messages import STATUS_TOPIC
 
 CHANNEL, EVENT = "pipeline-updates", "new-status"
@@ -67,7 +67,7 @@ def start_relay(
 
 
 def read_relayed(wh: Warehouse, table: str) -> DataFrame:
-    return wh.read(table).select(*RELAY_COLUMNS)
+    return wh.read(table).select(*RELAY_COLUMNS) if wh.exists(table) else no_rows(wh.spark, RELAY_COLUMNS)
 
 
 def event_severity(relayed: DataFrame) -> DataFrame:
