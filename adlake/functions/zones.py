@@ -5,11 +5,12 @@ the exports' Python tooling accepts them), limited to names the JVM knows. A wal
 clock that falls in a DST gap or overlap is detected by forming the instants that
 the offsets a day before and a day after would give, and counting how many of
 them convert back to the same wall clock: none is a gap, two is an overlap.
-This work is done per distinct (zone, wall clock) pair, never per row.
 """
 
 from __future__ import annotations
 
+import zoneinfo
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,23 +34,12 @@ YOUTUBE_UTC_TEXTS = ("nan", "none", "")
 LINKED_ZONES = {"ROC": "Asia/Taipei"}
 
 
-def _iana_names() -> list[str]:
-    try:
-        import pytz
-
-        return sorted(pytz.all_timezones)
-    except ImportError:
-        import zoneinfo
-
-        return sorted(zoneinfo.available_timezones())
-
-
 def zone_table(spark: SparkSession) -> DataFrame:
     """(zone_key, zone_name): IANA names keyed in lower case, only those Spark accepts.
 
     The table is bounded by the size of the time-zone database (about 600 rows).
     """
-    values = ", ".join(f"('{name.lower()}', '{name}')" for name in _iana_names() if "'" not in name and name not in LINKED_ZONES)
+    values = ", ".join(f"('{name.lower()}', '{name}')" for name in sorted(zoneinfo.available_timezones()) if "'" not in name and name not in LINKED_ZONES)
     names = spark.sql(f"SELECT * FROM VALUES {values} AS zones(zone_key, zone_name)")
     accepted = names.filter(F.expr("try_make_timestamp(2024, 1, 1, 0, 0, 0, zone_name) IS NOT NULL"))
     linked = ", ".join(f"('{name.lower()}', '{zone}')" for name, zone in LINKED_ZONES.items())
@@ -76,92 +66,46 @@ def _offset_seconds(zone: Column, at: Column) -> Column:
     return F.timestamp_diff("SECOND", at, F.convert_timezone(F.lit(UTC), zone, at))
 
 
-def resolve_pairs(pairs: DataFrame, zones: DataFrame, policy: str) -> DataFrame:
-    """For distinct (``_zone_text``, ``_wall``) pairs: ``_pair_outcome`` and ``_pair_utc``.
+def resolve(rows: DataFrame, zones: DataFrame, policy: str) -> DataFrame:
+    """Add ``_tz_outcome`` and ``_utc`` to rows with ``_wall``, ``_means_utc`` and ``_zone_text``.
 
-    STRICT fails on a pair that cannot be converted; otherwise such a pair keeps
-    its wall clock as UTC.
+    Where the offsets a day before and a day after agree, they hold for the wall clock
+    too. STRICT fails on a wall clock that cannot be converted; otherwise it is taken
+    as UTC.
     """
-    joined = pairs.join(
-        F.broadcast(zones.withColumnRenamed("zone_name", "_zone_name")),
-        F.lower(F.col("_zone_text")) == F.col("zone_key"),
-        "left",
+    named = rows.join(
+        F.broadcast(zones.withColumnRenamed("zone_name", "_z")), F.lower(F.col("_zone_text")) == F.col("zone_key"), "left"
     ).drop("zone_key")
-    # Each step is its own column, so every conversion runs once per pair.
-    zoned = joined.withColumn("_z", F.col("_zone_name"))
     z, w = F.col("_z"), F.col("_wall")
-    before = F.timestamp_add("DAY", F.lit(-1), w)
-    after = F.timestamp_add("DAY", F.lit(1), w)
-    candidates = zoned.withColumn(
-        "_c1", F.timestamp_add("SECOND", -_offset_seconds(z, before), w)
-    ).withColumn("_c2", F.timestamp_add("SECOND", -_offset_seconds(z, after), w))
-    c1, c2 = F.col("_c1"), F.col("_c2")
-    checked = candidates.withColumn(
-        "_v1", F.convert_timezone(F.lit(UTC), z, c1) == w
-    ).withColumn("_v2", F.convert_timezone(F.lit(UTC), z, c2) == w)
-    v1, v2 = F.col("_v1"), F.col("_v2")
-    valid = v1.cast("int") + v2.cast("int") - (v1 & v2 & (c1 == c2)).cast("int")
+    # The offsets are columns of their own, so each is worked out once per row.
+    offsets = named.withColumn("_before", _offset_seconds(z, F.timestamp_add("DAY", F.lit(-1), w))).withColumn(
+        "_after", _offset_seconds(z, F.timestamp_add("DAY", F.lit(1), w))
+    )
+    first, second = (F.timestamp_add("SECOND", -F.col(c), w) for c in ("_before", "_after"))
+    first_fits, second_fits = (F.convert_timezone(F.lit(UTC), z, c) == w for c in (first, second))
     outcome = (
-        F.when(z.isNull(), F.lit(BAD_ZONE))
-        .when(valid == 1, F.lit(CONVERTED))
-        .when(valid == 0, F.lit(DST_GAP))
-        .otherwise(F.lit(DST_OVERLAP))
+        F.when(F.col("_means_utc"), F.lit(OUTCOME_UTC))
+        .when(z.isNull(), F.lit(BAD_ZONE))
+        .when(F.col("_before") == F.col("_after"), F.lit(CONVERTED))
+        .when(first_fits & second_fits, F.lit(DST_OVERLAP))
+        .when(first_fits | second_fits, F.lit(CONVERTED))
+        .otherwise(F.lit(DST_GAP))
     )
-    resolved = checked.withColumn("_pair_outcome", outcome)
-    utc = F.when(F.col("_pair_outcome") == F.lit(CONVERTED), F.when(v1, c1).otherwise(c2)).otherwise(w)
+    judged = offsets.withColumn("_tz_outcome", outcome)
+    kept = w
     if policy == STRICT:
-        utc = F.when(F.col("_pair_outcome") == F.lit(CONVERTED), utc).otherwise(
-            F.raise_error(
-                F.concat(
-                    F.lit("cannot convert wall clock "),
-                    w.cast("string"),
-                    F.lit(" in zone "),
-                    F.col("_zone_text"),
-                    F.lit(": "),
-                    F.col("_pair_outcome"),
-                )
-            )
-        )
-    return resolved.select("_zone_text", "_wall", "_pair_outcome", utc.alias("_pair_utc"))
-
-
-# Resolved pairs up to this many are broadcast; beyond it they are shuffle-joined.
-MAX_BROADCAST_PAIRS = 2_000_000
-
-
-def localize(
-    df: DataFrame,
-    wall: Column,
-    means_utc: Column,
-    zone_text: Column,
-    zones: DataFrame,
-    policy: str,
-) -> DataFrame:
-    """Add ``_tz_outcome`` and ``_utc`` (the UTC wall clock) to each row.
-
-    Conversions are worked out once per distinct (zone text, wall clock) pair,
-    which is bounded by zones times hours rather than by rows. The resolved pairs
-    are written once under the shared folder and joined back: broadcast when
-    their count is within bounds, shuffle-joined otherwise. ``policy`` decides
-    pairs that cannot be converted: STRICT fails the job, otherwise the wall
-    clock itself is taken as UTC.
-    """
-    from adlake.session import new_run_folder
-
-    staged = (
-        df.withColumn("_wall", wall)
-        .withColumn("_means_utc", means_utc)
-        .withColumn("_zone_text", F.when(~means_utc, zone_text))
+        problem = F.concat(F.lit("cannot convert wall clock "), w.cast("string"), F.lit(" in zone "), F.col("_zone_text"), F.lit(": "), F.col("_tz_outcome"))
+        kept = F.raise_error(problem)
+    utc = (
+        F.when(F.col("_tz_outcome") == F.lit(OUTCOME_UTC), w)
+        .when(F.col("_tz_outcome") != F.lit(CONVERTED), kept)
+        .when((F.col("_before") == F.col("_after")) | first_fits, first)
+        .otherwise(second)
     )
-    pairs = staged.filter(F.col("_zone_text").isNotNull()).select("_zone_text", "_wall").distinct()
-    spark = df.sparkSession
-    path = new_run_folder(spark, "zone-pairs")
-    resolve_pairs(pairs, zones, policy).write.parquet(path)
-    resolved = spark.read.parquet(path)
-    if resolved.limit(MAX_BROADCAST_PAIRS + 1).count() <= MAX_BROADCAST_PAIRS:
-        resolved = F.broadcast(resolved)
-    joined = staged.join(resolved, ["_zone_text", "_wall"], "left")
-    outcome = F.when(F.col("_means_utc"), F.lit(OUTCOME_UTC)).otherwise(F.col("_pair_outcome"))
-    utc = F.when(F.col("_means_utc"), F.col("_wall")).otherwise(F.col("_pair_utc"))
-    out = joined.withColumn("_tz_outcome", outcome).withColumn("_utc", utc)
-    return out.drop("_pair_outcome", "_pair_utc", "_means_utc", "_zone_text", "_wall")
+    return judged.withColumn("_utc", utc).drop("_z", "_before", "_after")
+
+
+def localize(df: DataFrame, wall: Column, means_utc: Column, zone_text: Column, zones: DataFrame, policy: str) -> DataFrame:
+    """Add ``_tz_outcome`` and ``_utc`` (the UTC wall clock) to each row, without a shuffle."""
+    staged = df.withColumn("_wall", wall).withColumn("_means_utc", means_utc).withColumn("_zone_text", F.when(~means_utc, zone_text))
+    return resolve(staged, zones, policy).drop("_wall", "_means_utc", "_zone_text")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adlake.functions.devices import basic_device, canonical_device, passthrough_device, UNKNOWN
 from adlake.functions.status import is_quarantined, normalize_status, normalize_status_basic
-from adlake.functions.zones import OUTCOME_UTC, resolve_pairs, zone_request
+from adlake.functions.zones import resolve, zone_request
 from adlake.operators.standardize import _wall_clock, union_feeds
 from adlake.specs import DEVICE_PLATFORMS, FEEDS, FALLBACK
 
@@ -87,13 +87,9 @@ def zone_resolution_audit(feeds: dict[str, DataFrame], zones: DataFrame) -> Data
         ).agg(F.count(F.lit(1)).alias("_n"))
         means_utc, zone_text = zone_request(spec, F.col("raw_zone"))
         keyed = counted.withColumn("_means_utc", means_utc).withColumn("_zone_text", F.when(~means_utc, zone_text))
-        resolved = resolve_pairs(
-            keyed.filter(F.col("_zone_text").isNotNull()).select("_zone_text", "_wall").distinct(), zones, FALLBACK
-        )
-        outcome = F.when(F.col("_means_utc"), F.lit(OUTCOME_UTC)).otherwise(F.col("_pair_outcome"))
         parts.append(
-            keyed.join(resolved, ["_zone_text", "_wall"], "left")
-            .groupBy("raw_zone", outcome.alias("outcome"))
+            resolve(keyed, zones, FALLBACK)
+            .groupBy("raw_zone", F.col("_tz_outcome").alias("outcome"))
             .agg(F.sum("_n").cast("bigint").alias("rows"))
             .select(F.lit(p).alias("platform"), "raw_zone", "outcome", "rows")
         )

@@ -1,7 +1,7 @@
 """Hourly exchange rates: preparing the rate side and converting spend to USD.
 
-The rate series is bounded by hours times currencies, not by ad rows, so it is
-broadcast after a size check; the ad rows are never shuffled for conversion.
+The rate series is bounded by hours times currencies, not by ad rows. Spark decides
+from its size statistics whether to broadcast it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from adlake.functions.money import RATE, divide_half_up
 from adlake.functions.text import strip_all
 from adlake.functions.times import hour_floor, parse_instant
-from adlake.operators.broadcast import broadcast_if_small
 from adlake.schemas import UNIFIED_COLUMNS
 
 USD = "USD"
@@ -62,13 +61,7 @@ def convert_full(valid: DataFrame, rates: DataFrame, keep_source: bool = False)
     a zero or missing rate leaves it. ``rate`` and ``fx_status`` record the
     outcome, and ``source_currency`` the code before relabelling when asked.
     """
-    side = broadcast_if_small(
-        rates.select(
-            F.col("fx_hour_utc").alias("_fx_hour"),
-            F.col("quote_currency").alias("_fx_currency"),
-            F.col("rate"),
-        )
-    )
+    side = rates.select(F.col("fx_hour_utc").alias("_fx_hour"), F.col("quote_currency").alias("_fx_currency"), "rate")
     joined = valid.join(
         side,
         (hour_floor(F.col("timestamp_utc")) == F.col("_fx_hour"))
@@ -117,9 +110,8 @@ def convert_basic(unified: DataFrame, rates_basic: DataFrame) -> DataFrame:
     A matched non-zero rate converts and relabels USD; a matched NULL rate gives
     NULL spend labelled USD; anything else keeps spend and currency.
     """
-    side = broadcast_if_small(rates_basic)
     joined = unified.join(
-        side,
+        rates_basic,
         (hour_floor(F.col("timestamp_utc")) == F.col("_fx_hour"))
         & (F.col("currency") == F.col("_fx_currency"))
         & (F.col("currency") != F.lit(USD)),
@@ -175,11 +167,20 @@ def quote_quality(fx: DataFrame) -> DataFrame:
         F.sum("_zero").cast("bigint").alias("zero_rates"),
         F.sum("_null").cast("bigint").alias("null_rates"),
     )
+    # Every month of the span for every currency, quoted or not.
+    to_month = lambda c: F.date_trunc("month", F.col(c)).cast("timestamp_ntz")
+    one_row = F.broadcast(span.withColumn("_k", F.lit(1)))
+    months = (
+        monthly.select("currency", F.lit(1).alias("_k"))
+        .distinct()
+        .join(one_row, "_k")
+        .withColumn("_month", F.explode(F.sequence(to_month("_first"), to_month("_last"), F.expr("INTERVAL 1 MONTH"))))
+    )
+    counts = [c for c in monthly.columns if c not in ("currency", "_month")]
     start = F.greatest(F.col("_month"), F.col("_first"))
     end = F.least(F.timestamp_add("MONTH", F.lit(1), F.col("_month")), F.timestamp_add("HOUR", F.lit(1), F.col("_last")))
     hours = F.timestamp_diff("HOUR", start, end)
-    one_row = F.broadcast(span.withColumn("_k", F.lit(1)))
-    return monthly.withColumn("_k", F.lit(1)).join(one_row, "_k").select(
+    return months.join(monthly, ["currency", "_month"], "left").fillna(0, counts).select(
         "currency",
         F.date_format("_month", "yyyy-MM").alias("month"),
         "quotes",

@@ -1,57 +1,29 @@
-"""Dense, ordered surrogate ids for new dimension members, without a global sort task.
+"""Dense numbers in key order, for any number of keys and without a global sort task.
 
-Up to a checked count the new keys are numbered by one ordered window. Beyond it
-they are range-partitioned and sorted, each row takes its position inside its
-partition, and per-partition row counts (one row per partition) give the
-offsets; the partitioned keys are written once so both passes see the same
-partitioning.
+Keys are range-partitioned and sorted; each takes its position inside its partition,
+and row counts per partition give the offsets. The partitioned keys are written once,
+so both passes see the same partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.sources.warehouse import Warehouse
 
-# New-member batches up to this size are numbered in one task; larger ones in parallel.
-SINGLE_TASK_MAX = 1_000_000
-# Keys per range partition when numbering in parallel.
-ROWS_PER_PART = 100_000
 
+def number_in_order(wh: Warehouse, rows: DataFrame, group: str, order: list[Column], stage: str) -> DataFrame:
+    """``rows`` with ``n``: 1, 2, ... in the given order within each (non-NULL) ``group``.
 
-def number_in_key_order(
-    wh: Warehouse,
-    keys: DataFrame,
-    key_cols: list[str],
-    id_col: str,
-    start: int,
-    stage: str,
-    at_most: int | None = None,
-) -> DataFrame:
-    """Give ``keys`` (distinct, non-NULL, computed from stored tables) ids
-    ``start + 1, start + 2, ...`` in key order.
-
-    ``at_most`` is a known upper bound on the number of keys; without one they
-    are counted.
+    The rows are kept in the table ``stage``, which the result reads.
     """
-    count = at_most if at_most is not None else keys.count()
-    if count <= SINGLE_TASK_MAX:
-        order = Window.orderBy(*[F.col(c).asc() for c in key_cols])
-        return keys.withColumn(id_col, (F.lit(start) + F.row_number().over(order)).cast("int"))
-    parts = max(1, min(wh.spark.sparkContext.defaultParallelism * 4, -(-count // ROWS_PER_PART)))
-    ranged = (
-        keys.repartitionByRange(parts, *key_cols)
-        .sortWithinPartitions(*key_cols)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    wh.replace(stage, ranged)
-    ranged = wh.read(stage)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = ranged.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, (F.lit(start) + F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
+    ranged = rows.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
+    wh.replace(stage, ranged.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()))
+    stored = wh.read(stage)
+    sizes = stored.groupBy(F.col(group).alias("_g"), F.col("_part").alias("_p")).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy("_g").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_g", "_p", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return stored.join(offsets, (F.col(group) == F.col("_g")) & (F.col("_part") == F.col("_p"))).select(
+        *rows.columns, (F.col("_pos") + F.col("_offset")).alias("n")
     )
-    return numbered.select(id_col, *key_cols)

@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from adlake.functions.money import TOTAL_MONEY
 
+from adlake.operators.ids import number_in_order
 from adlake.operators.fx import FX_CONVERTED, FX_NO_RATE, FX_NULL_RATE, FX_ZERO_RATE
 from adlake.functions.status import is_quarantined
 from adlake.sources.warehouse import Warehouse
 
 
-def views_by_platform_device(view: DataFrame) -> DataFrame:
+def views_by_platform_device(wh: Warehouse) -> DataFrame:
     """Total video views per (platform, device), by platform then views descending."""
+    per_id = wh.read("fact_ad_performance").groupBy("platform_id", "device_id").agg(F.sum("video_views").alias("total_views"))
     return (
-        view.groupBy("platform", "device_type")
-        .agg(F.sum("video_views").alias("total_views"))
+        per_id.join(wh.read("dim_platform"), "platform_id")
+        .join(wh.read("dim_device"), "device_id", "left")
+        .select(F.col("platform_name").alias("platform"), "device_type", "total_views")
         .orderBy(F.col("platform").asc_nulls_last(), F.col("total_views").desc_nulls_first())
     )
 
@@ -163,6 +166,34 @@ def approx_distinct_ads(unified: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def ad_performance(wh: Warehouse, view: DataFrame) -> DataFrame:
+    """Per platform and ad: delivery, spend, ratios of the totals (NULL when the divisor
+    is 0) and the ad's rank by spend, equal spend giving equal rank.
+
+    Ads are ranked by numbering them in order of spend, so that a platform with most of
+    the ads is spread over many tasks; the numbered ads stay in the warehouse.
+    """
+    per_hour = view.groupBy("platform", "ad_id", "timestamp_utc").agg(*[F.sum(c).alias(c) for c in ("impressions", "clicks", "video_views", "spend")])
+    ads = per_hour.groupBy("platform", "ad_id").agg(
+        F.count("timestamp_utc").alias("active_hours"),
+        F.min("timestamp_utc").alias("first_hour"),
+        F.max("timestamp_utc").alias("last_hour"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "video_views")],
+        F.sum("spend").cast(TOTAL_MONEY).alias("spend_usd"),
+    )
+    numbered = number_in_order(wh, ads, "platform", [F.col("spend_usd").desc(), F.col("ad_id").asc()], "ad_ranks")
+    ranks = numbered.groupBy("platform", "spend_usd").agg(F.min("n").cast("bigint").alias("spend_rank"))
+    spend = F.col("spend_usd").cast("double")
+    per = lambda amount, count: F.when(F.col(count) != 0, amount / F.col(count))
+    return numbered.join(ranks, ["platform", "spend_usd"]).select(
+        *ads.columns,
+        per(100.0 * F.col("clicks"), "impressions").alias("ctr_pct"),
+        per(spend, "clicks").alias("cpc_usd"),
+        per(1000.0 * spend, "impressions").alias("cpm_usd"),
+        "spend_rank",
+    )
+
+
 def distinct_values(unified: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Distinct pipeline statuses and devices per table, NULL as its own value."""
     parts = []
@@ -192,10 +223,9 @@ def restated_ad_hours(standardized: DataFrame) -> DataFrame:
 
     Grouping by ad *and* hour keeps even a very busy ad spread over many small
     groups; each level is a partial-then-final aggregation. Rows without an ad id
-    are left out, since they cannot be matched to an ad.
+    share one id.
     """
-    rows = standardized.filter(F.col("ad_id") != F.lit("None"))
-    copies = rows.groupBy(*[F.col(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = standardized.groupBy(*standardized.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_hour = copies.groupBy("platform", "ad_id", "timestamp_utc").agg(
         F.sum("_copies").alias("_rows"),
         F.sum(F.col("_copies") - 1).alias("_repeats"),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlake.operators.ids import number_in_key_order
+from adlake.operators.ids import number_in_order
 from adlake.schemas import FACT_COLUMNS, STAR_DDL, VIEW_COLUMNS
 from adlake.sources.warehouse import Warehouse
 
@@ -100,7 +100,11 @@ def ensure_star(wh: Warehouse) -> None:
         wh.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(table)} ({ddl}) USING parquet")
 
 
-CANDIDATES = "_dimension_candidates"
+NEW_MEMBERS = "_new_members"
+
+
+def _key_column(dim: Dimension) -> str:
+    return "time_key" if dim.key == "timestamp_utc" else "text_key"
 
 
 def dimension_candidates(unified: DataFrame) -> DataFrame:
@@ -124,23 +128,6 @@ def dimension_candidates(unified: DataFrame) -> DataFrame:
     return exploded.filter(present).distinct()
 
 
-def load_dimension(
-    wh: Warehouse, dim: Dimension, candidates: DataFrame, profile: str, start: int, at_most: int
-) -> None:
-    """Insert the members the candidates have and the dimension lacks, numbered
-    after ``start`` (the dimension's largest id); ``at_most`` bounds their count."""
-    if at_most == 0:
-        return
-    key = F.col("time_key") if dim.key == "timestamp_utc" else F.col("text_key")
-    mine = candidates.filter(F.col("dimension") == F.lit(dim.name)).select(key.alias(dim.key))
-    new_keys = mine.join(wh.read(dim.table).select(dim.key), dim.key, "left_anti")
-    stage = f"_new_{dim.table}"
-    numbered = number_in_key_order(wh, new_keys, [dim.key], dim.id_col, start, stage, at_most)
-    wh.append(dim.table, dim.attributes(numbered, profile))
-    if wh.exists(stage):
-        wh.drop(stage)
-
-
 def _largest_ids(wh: Warehouse) -> dict[str, int]:
     """The largest id of every dimension, and how many default accounts exist, in one query."""
     parts = [
@@ -173,14 +160,24 @@ def load_account(wh: Warehouse, largest: dict[str, int] | None = None) -> None:
 
 
 def load_dimensions(wh: Warehouse, unified: DataFrame, profile: str) -> None:
-    wh.replace(CANDIDATES, dimension_candidates(unified))
-    candidates = wh.read(CANDIDATES)
-    sizes = {r.dimension: r.n for r in candidates.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+    """Insert the members that the dimensions lack, numbered after their largest ids.
+
+    The new keys of all dimensions are found and numbered together.
+    """
     largest = _largest_ids(wh)
+    candidates = dimension_candidates(unified)
+    for dim in DIMENSIONS:
+        kind = _key_column(dim)
+        known = wh.read(dim.table).select(F.lit(dim.name).alias("_d"), F.col(dim.key).alias("_known"))
+        candidates = candidates.join(known, (F.col("dimension") == F.col("_d")) & (F.col(kind) == F.col("_known")), "left_anti")
+    order = [F.col("text_key").asc(), F.col("time_key").asc()]
+    numbered = number_in_order(wh, candidates, "dimension", order, NEW_MEMBERS)
     for dim in DIMENSIONS:
-        load_dimension(wh, dim, candidates, profile, largest[dim.name], sizes.get(dim.name, 0))
+        new_id = (F.lit(largest[dim.name]) + F.col("n")).cast("int")
+        members = numbered.filter(F.col("dimension") == F.lit(dim.name)).select(new_id.alias(dim.id_col), F.col(_key_column(dim)).alias(dim.key))
+        wh.append(dim.table, dim.attributes(members, profile))
+    wh.drop(NEW_MEMBERS)
     load_account(wh, largest)
-    wh.drop(CANDIDATES)
 
 
 def build_fact(wh: Warehouse, unified: DataFrame) -> DataFrame:

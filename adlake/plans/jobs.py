@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adlake.functions.devices import canonical_device
 from adlake.functions.zones import zone_table
 from adlake.operators import fx as fxops
-from adlake.operators import star
+from adlake.operators import deliveries, star
 from adlake.operators.standardize import (
     basic_rejects,
     conform,
@@ -27,6 +27,7 @@ from adlake.specs import BASIC_PLATFORMS, DEVICE_PLATFORMS, FEEDS, FULL_PLATFORM
 
 UNIFIED, QUARANTINE = "unified_ads", "ads_quarantine"
 UNIFIED_CSV = "unified_ads_csv"
+STANDARDIZED = "_standardized_rows"
 
 
 def csv_export_name(table: str) -> str:
@@ -57,11 +58,13 @@ def standardize_feeds_full(
     rows = full_rows(feeds, zones, clean_devices)
     if rows is None:
         return False
-    valid, quarantined = split_quarantine(rows)
+    # Standardized once for both tables. A meta wall clock that cannot be converted fails
+    # here, so neither table is replaced.
+    wh.replace(STANDARDIZED, rows)
+    valid, quarantined = split_quarantine(wh.read(STANDARDIZED))
     converted = fxops.convert_full(valid, fxops.prepare_rates(fx))
-    # A meta wall clock that cannot be converted fails the staged writes, so
-    # neither table is replaced.
     wh.replace_together({UNIFIED: conform(converted), QUARANTINE: conform(quarantined)})
+    wh.drop(STANDARDIZED)
     if export_csv:
         wh.replace_csv(UNIFIED_CSV, wh.read(UNIFIED))
     return True
@@ -91,9 +94,30 @@ def transform_feeds_basic(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFr
     wh.replace_together(frames)
 
 
-def model_star(wh: Warehouse, profile: str) -> DataFrame | None:
+def load_delivery(wh: Warehouse, tables: dict[str, DataFrame], fx: DataFrame) -> DataFrame | None:
+    """Merge a later delivery of exports into a full-profile warehouse; returns the view.
+
+    ``tables`` are the delivered exports by table name and ``fx`` all quotes, old and new.
+    Delivered rows replace every stored row of their ad-hours, so loading a delivery
+    again changes nothing. If it can't be standardized, all tables stay as they were.
+    """
+    wh.replace(STANDARDIZED, full_rows(deliveries.timed_feeds(tables), zone_table(wh.spark)))
+    delivered = wh.read(STANDARDIZED)
+    valid, quarantined = split_quarantine(delivered)
+    converted = fxops.convert_full(valid, fxops.prepare_rates(fx))
+    wh.replace_together(
+        {
+            UNIFIED: deliveries.restate(wh.read(UNIFIED), delivered, conform(converted)),
+            QUARANTINE: deliveries.restate(wh.read(QUARANTINE), delivered, conform(quarantined)),
+        }
+    )
+    wh.drop(STANDARDIZED)
+    return model_star(wh, star.FULL)
+
+
+def model_star(wh: Warehouse, profile: str, enforce_constraints: bool = False) -> DataFrame | None:
     """Load the star from the warehouse's ``unified_ads``; returns the view."""
-    return star.model_star(wh, wh.read(UNIFIED), profile)
+    return star.model_star(wh, wh.read(UNIFIED), profile, enforce_constraints)
 
 
 def clean_device_feeds(wh: Warehouse, feeds: dict[str, DataFrame], export_csv: bool = True) -> DataFrame:

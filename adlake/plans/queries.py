@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.zones import zone_table
-from adlake.operators import audits, quality, reports, star
+from adlake.operators import audits, deliveries, quality, reports, star
 from adlake.operators import fx as fxops
 from adlake.operators.standardize import (
     QUARANTINE_STATUS,
@@ -23,17 +23,17 @@ from adlake.operators.standardize import (
     standardize_full,
 )
 from adlake.plans import jobs, pipelines
-from adlake.schemas import UNIFIED_SCHEMA
+from adlake.schemas import FX_TABLE, UNIFIED_SCHEMA
 from adlake.session import configure_session, new_run_folder
 from adlake.sources.csv_files import read_typed_csv
 from adlake.sources.feeds import fx_rates, parquet_table, raw_feeds
 from adlake.sources.warehouse import Warehouse
 from adlake.specs import BASIC_PLATFORMS, DEVICE_PLATFORMS, FEEDS, FULL_PLATFORMS
-from adlake.streaming import monitor, relay
+from adlake.streaming import lifecycle, monitor, relay
 from adlake.streaming import decode
 from adlake.streaming.messages import encode_messages, publish, read_published
 
-RECORDS = "topic_records"
+RECORDS, DELIVERY = "topic_records", "next_exports"
 _LOADED: dict[tuple, Warehouse] = {}
 
 
@@ -264,11 +264,11 @@ def verify_cleaned_feeds(spark, folder):
 
 
 def views_by_platform_device(spark, folder):
-    return reports.views_by_platform_device(model_star_full(spark, folder))
+    return reports.views_by_platform_device(full_warehouse(spark, folder))
 
 
 def dashboard_views_basic(spark, folder):
-    return reports.views_by_platform_device(model_star_basic(spark, folder))
+    return reports.views_by_platform_device(basic_warehouse(spark, folder))
 
 
 def platform_spend_summary(spark, folder):
@@ -308,6 +308,20 @@ def approx_distinct_ads_by_platform(spark, folder):
     return reports.approx_distinct_ads(standardize_feeds_full(spark, folder))
 
 
+def ad_performance_report(spark, folder):
+    wh = full_warehouse(spark, folder)
+    return reports.ad_performance(wh, star.fact_denorm(wh))
+
+
+def delivery_change_report(spark, folder):
+    """What the delivery in ``next_exports`` changes against the folder's exports."""
+    tables = deliveries.split_delivery(parquet_table(spark, folder, DELIVERY))
+    delivered = jobs.full_rows(deliveries.timed_feeds(tables), zone_table(spark))
+    quotes = fx_rates(spark, folder)
+    rates = [fxops.prepare_rates(fx) for fx in (quotes, quotes.unionByName(tables[FX_TABLE]))]
+    return deliveries.delivery_changes(_full_rows(spark, folder), delivered, *rates)
+
+
 def restated_ad_hours(spark, folder):
     return reports.restated_ad_hours(_full_rows(spark, folder))
 
@@ -433,6 +447,19 @@ def monitor_status_totals(spark, folder):
     return monitor.read_status_totals(wh, "status_totals")
 
 
+def monitor_lifecycle_totals(spark, folder):
+    configure_session(spark)
+    wh = Warehouse.create(spark, "adlake_lifecycle")
+    stream = monitor.record_stream(spark, _record_source(folder))
+    lifecycle.start_lifecycle_totals(stream, wh, "lifecycle_totals", f"{wh.location}/_checkpoints/lifecycle").awaitTermination()
+    return lifecycle.read_lifecycle_totals(wh, "lifecycle_totals")
+
+
+def ad_lifecycle_history(spark, folder):
+    configure_session(spark)
+    return lifecycle.lifecycle_history(_records(spark, folder))
+
+
 def _latest(spark, folder) -> DataFrame:
     configure_session(spark)
     wh = Warehouse.create(spark, "adlake_latest")

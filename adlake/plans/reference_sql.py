@@ -457,7 +457,7 @@ CHECK_QUARANTINE_SEPARATION_SQL = (
 
 
 RESTATED_AD_HOURS_SQL = (
-    f"WITH {FULL_CTES}, copies AS (SELECT {UNIFIED_COLS}, count(*) AS c FROM std WHERE ad_id <> 'None' GROUP BY ALL),"
+    f"WITH {FULL_CTES}, copies AS (SELECT {UNIFIED_COLS}, count(*) AS c FROM std GROUP BY ALL),"
     " per_hour AS (SELECT platform, ad_id, timestamp_utc, sum(c) AS r, sum(c - 1) AS rep,"
     " count(DISTINCT (impressions, clicks, spend, video_views)) AS versions FROM copies GROUP BY 1, 2, 3)"
     " SELECT platform, CAST(timestamp_utc AS DATE) AS day, CAST(sum(r) AS BIGINT) AS rows, count(*) AS ad_hours,"
@@ -465,6 +465,14 @@ RESTATED_AD_HOURS_SQL = (
     " FROM per_hour GROUP BY 1, 2"
 )
 
+AD_PERFORMANCE_SQL = (
+    f"WITH {FULL_CTES}, ads AS (SELECT platform, ad_id, count(DISTINCT timestamp_utc) AS active_hours, min(timestamp_utc) AS first_hour,"
+    " max(timestamp_utc) AS last_hour, CAST(sum(impressions) AS BIGINT) AS impressions, CAST(sum(clicks) AS BIGINT) AS clicks,"
+    " CAST(sum(video_views) AS BIGINT) AS video_views, sum(spend) AS spend_usd FROM converted GROUP BY 1, 2)"
+    " SELECT *, 100.0::DOUBLE * clicks / nullif(impressions, 0) AS ctr_pct, spend_usd::DOUBLE / nullif(clicks, 0) AS cpc_usd,"
+    " 1000 * spend_usd::DOUBLE / nullif(impressions, 0) AS cpm_usd, rank() OVER (PARTITION BY platform ORDER BY spend_usd DESC) AS spend_rank FROM ads"
+)
+
 FX_QUOTE_QUALITY_SQL = (
     f"WITH q AS (SELECT fx_hour_utc, date_trunc('hour', fx_hour_utc) AS h, upper({_trim('quote_currency')}) AS currency,"
     " CAST(rate AS DECIMAL(18,8)) AS rate FROM raw_fx_rates_hourly),"
@@ -474,12 +482,14 @@ FX_QUOTE_QUALITY_SQL = (
     " count(*) FILTER (WHERE rate IS NULL) AS nulls FROM q GROUP BY 1, 2),"
     " monthly AS (SELECT currency, date_trunc('month', h) AS m, sum(n) AS quotes, count(*) AS quoted_hours,"
     " sum(off_hour) AS off_hour_quotes, count(*) FILTER (WHERE rates > 1) AS conflicting_hours,"
-    " sum(zero) AS zero_rates, sum(nulls) AS null_rates FROM per_hour GROUP BY 1, 2)"
-    " SELECT currency, strftime(m, '%Y-%m') AS month, CAST(quotes AS BIGINT) AS quotes, quoted_hours,"
-    " CAST(off_hour_quotes AS BIGINT) AS off_hour_quotes, conflicting_hours, CAST(zero_rates AS BIGINT) AS zero_rates,"
-    " CAST(null_rates AS BIGINT) AS null_rates,"
-    " CAST(date_diff('hour', greatest(m, first_h), least(m + INTERVAL 1 MONTH, last_h + INTERVAL 1 HOUR)) - quoted_hours AS BIGINT)"
-    " AS missing_hours FROM monthly, span"
+    " sum(zero) AS zero_rates, sum(nulls) AS null_rates FROM per_hour GROUP BY 1, 2),"
+    " months AS (SELECT currency, first_h, last_h, unnest(generate_series(date_trunc('month', first_h), last_h, INTERVAL 1 MONTH)) AS m"
+    " FROM (SELECT DISTINCT currency FROM q), span)"
+    " SELECT currency, strftime(m, '%Y-%m') AS month, CAST(coalesce(quotes, 0) AS BIGINT) AS quotes, coalesce(quoted_hours, 0) AS quoted_hours,"
+    " CAST(coalesce(off_hour_quotes, 0) AS BIGINT) AS off_hour_quotes, coalesce(conflicting_hours, 0) AS conflicting_hours,"
+    " CAST(coalesce(zero_rates, 0) AS BIGINT) AS zero_rates, CAST(coalesce(null_rates, 0) AS BIGINT) AS null_rates,"
+    " CAST(date_diff('hour', greatest(m, first_h), least(m + INTERVAL 1 MONTH, last_h + INTERVAL 1 HOUR)) - coalesce(quoted_hours, 0) AS BIGINT)"
+    " AS missing_hours FROM months LEFT JOIN monthly USING (currency, m)"
 )
 
 
@@ -593,6 +603,7 @@ SQL_BY_QUERY = {
     "check_referential_integrity": CHECK_REFERENTIAL_INTEGRITY_SQL,
     "verify_warehouse": VERIFY_WAREHOUSE_SQL,
     "check_quarantine_separation": CHECK_QUARANTINE_SEPARATION_SQL,
+    "ad_performance_report": AD_PERFORMANCE_SQL,
     "restated_ad_hours": RESTATED_AD_HOURS_SQL,
     "fx_quote_quality": FX_QUOTE_QUALITY_SQL,
     "quarantine_feeds_basic": QUARANTINE_ROWS_BASIC_SQL,

@@ -52,23 +52,20 @@ class Warehouse:
     def replace_together(self, frames: dict[str, DataFrame]) -> None:
         """Replace several tables only if every one of them could be written.
 
-        Each frame is written to a staged table first; the targets are swapped in
-        by renaming once all writes have succeeded, so a failing job leaves the
-        earlier tables as they were.
+        Each frame is written to a new folder of the warehouse, and the tables are
+        pointed at their folders once all writes have succeeded. No file is moved, and
+        a frame may read the table that it replaces. Earlier folders are left to the
+        owner of the storage, since other readers may still use them.
         """
-        run = uuid.uuid4().hex[:8]
-        staged: dict[str, str] = {}
-        try:
-            for table, df in frames.items():
-                staged[table] = f"_staged_{table}_{run}"
-                df.write.format("parquet").saveAsTable(self.name(staged[table]))
-        except Exception:
-            for name in staged.values():
-                self.drop(name)
-            raise
-        for table, name in staged.items():
-            self.drop(table)
-            self.spark.sql(f"ALTER TABLE {self.name(name)} RENAME TO {self.name(table)}")
+        folders = {table: f"{self.location}/{table}-{uuid.uuid4().hex[:12]}" for table in frames}
+        for table, df in frames.items():
+            df.write.parquet(folders[table])
+        for table, df in frames.items():
+            if self.exists(table) and self.read(table).dtypes == df.dtypes:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folders[table]}'")
+                self._written(table)
+            else:
+                self.register_parquet(table, folders[table])
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matching columns by name."""

@@ -2,9 +2,9 @@
 
 Totals are one streaming aggregate whose state lives in the query's checkpoint,
 so a restart resumes the counts and the view sum together. The latest-20 table
-is kept as a small snapshot versioned by batch id: each batch combines its own
-events with the previous snapshot and appends the result as version ``v``; a
-replayed batch appends identical rows, which readers collapse with ``distinct``.
+is kept as two small snapshots: each batch combines its own events with the newest
+snapshot of an earlier batch and replaces the older one, so the table never grows and
+a replayed batch gives the same rows.
 """
 
 from __future__ import annotations
@@ -128,21 +128,23 @@ def _previous_snapshot(wh: Warehouse, table: str, batch_id: int) -> DataFrame |
     last = versions.filter(F.col("v") < batch_id).agg(F.max("v")).first()[0]
     if last is None:
         return None
-    return versions.filter(F.col("v") == last).drop("v").distinct()
+    return versions.filter(F.col("v") == last)
 
 
 def start_latest_events(
     records: DataFrame, wh: Warehouse, table: str, checkpoint: str, n: int = LATEST_COUNT, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the latest ``n`` events as a snapshot per micro-batch (partition ``v``)."""
+    """Keep the latest ``n`` events, as snapshots of the last two micro-batches ``v``."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
         current = batch.select(*LATEST_COLUMNS)
         previous = _previous_snapshot(wh, table, batch_id)
         if previous is not None:
             current = current.unionByName(previous.select(*LATEST_COLUMNS))
-        snapshot = latest_events(current, n).withColumn("v", F.lit(batch_id).cast("bigint"))
-        wh.append(table, snapshot)
+        newest = latest_events(current, n).withColumn("v", F.lit(batch_id).cast("bigint"))
+        # At most n rows; the table can't be read while one of its partitions is replaced.
+        snapshot = batch.sparkSession.createDataFrame(newest.collect(), newest.schema)
+        wh.write_partition(table, snapshot, "slot", batch_id % 2)
 
     events = decode_status_events(records)
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
@@ -156,7 +158,7 @@ def read_latest_events(wh: Warehouse, table: str) -> DataFrame:
         return no_rows(wh.spark, LATEST_COLUMNS)
     versions = wh.read(table)
     last = versions.agg(F.max("v")).first()[0]
-    snap = versions.filter(F.col("v") == last).select(*LATEST_COLUMNS).distinct()
+    snap = versions.filter(F.col("v") == last).select(*LATEST_COLUMNS)
     return snap.orderBy(*[F.col(c).asc() for c in ARRIVAL_ORDER])
 
 

@@ -123,15 +123,13 @@ def test_enforced_constraints_refuse_the_load(spark):
     assert wh.read(star.FACT).count() == 1
 
 
-def test_parallel_numbering_is_dense_and_ordered(spark, monkeypatch):
-    from adlake.operators import ids
+def test_numbering_is_dense_and_ordered_within_each_group(spark):
+    from adlake.operators.ids import number_in_order
 
-    monkeypatch.setattr(ids, "SINGLE_TASK_MAX", 0)
-    monkeypatch.setattr(ids, "ROWS_PER_PART", 500)
     wh = Warehouse.create(spark, "test_ids")
-    keys = spark.range(5000).select(F.format_string("k%05d", (F.col("id") * 7919) % 5000).alias("k"))
-    numbered = ids.number_in_key_order(wh, keys, ["k"], "kid", 10, "_stage_ids")
-    assert wh.read("_stage_ids").select("_part").distinct().count() > 1
-    got = [(r.k, r.kid) for r in numbered.orderBy("kid").collect()]
-    assert [kid for _, kid in got] == list(range(11, 5011))
-    assert [k for k, _ in got] == sorted(k for k, _ in got)
+    keys = spark.range(5000).select((F.col("id") % 10 == 0).alias("g"), F.format_string("k%05d", (F.col("id") * 7919) % 5000).alias("k"))
+    numbered = number_in_order(wh, keys.repartition(7), "g", [F.col("k").desc()], "numbered")
+    for group, size in ((True, 500), (False, 4500)):
+        got = [(r.n, r.k) for r in numbered.filter(F.col("g") == group).orderBy("n").collect()]
+        assert [n for n, _ in got] == list(range(1, size + 1))
+        assert [k for _, k in got] == sorted((k for _, k in got), reverse=True)
