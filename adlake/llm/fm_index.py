@@ -33,14 +33,13 @@ class WaveletMatrix:
             self.levels.append((bit, BitRank(ones)))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
 
-    def rank(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Occurrences of each symbol before ``low`` and before ``high``."""
-        start = np.zeros_like(low)
+    def descend(self, symbol: np.ndarray, *places: np.ndarray) -> list[np.ndarray]:
+        """Where each place leads on the way down its symbol's bits; places of one symbol end as far apart as it occurs between them."""
         for bit, level in self.levels:
             one = (symbol >> bit & 1).astype(bool)
-            counts = [(at, level.ones(at)) for at in (start, low, high)]
-            start, low, high = (np.where(one, level.zeros + n, at - n) for at, n in counts)
-        return low - start, high - start
+            counts = [(at, level.ones(at)) for at in places]
+            places = [np.where(one, level.zeros + n, at - n) for at, n in counts]
+        return list(places)
 
 
 class FMIndex:
@@ -59,14 +58,27 @@ class FMIndex:
             rank = np.unique(rank * (int(rank.max(initial=0)) + 2) + after, return_inverse=True)[1]
             span *= 2
         self.suffixes = np.argsort(rank, kind="stable")
+        self.place = np.empty(n, np.int64)
+        self.place[self.suffixes] = np.arange(n)
         self.before = np.concatenate([[0], np.cumsum(np.bincount(text))])
         self.last = WaveletMatrix(text[self.suffixes - 1])
+        symbols = np.arange(len(self.before) - 1)
+        self.shift = self.before[:-1] - self.last.descend(symbols, np.zeros_like(symbols))[0]
 
     def search(self, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The suffix interval of each pattern ``text[end - length : end]``."""
+        """The suffix interval of each pattern ``text[end - length : end]``.
+
+        A pattern whose last symbols already occur only once is not searched further: with
+        more symbols before them they can't occur elsewhere, so its suffix is its own.
+        """
         symbol = self.text[ends - 1]
         low, high = self.before[symbol], self.before[symbol + 1]
+        open_ = np.arange(len(ends))
         for back in range(2, length + 1):
-            symbol = self.text[ends - back]
-            low, high = (self.before[symbol] + x for x in self.last.rank(symbol, low, high))
+            open_ = open_[high[open_] - low[open_] > 1]
+            symbol = self.text[ends[open_] - back]
+            low[open_], high[open_] = (self.shift[symbol] + x for x in self.last.descend(symbol, low[open_], high[open_]))
+        once = np.flatnonzero(high - low == 1)
+        low[once] = self.place[ends[once] - length]
+        high[once] = low[once] + 1
         return low, high

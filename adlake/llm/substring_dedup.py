@@ -3,8 +3,10 @@
 A window of ``span`` words is removed if its words also start in a document with a
 smaller id. Every window has an anchor, the smallest hash of the short word runs in it,
 so equal windows have equal anchors. Windows whose anchor occurs in one document only
-can't repeat and are left out at once. The others are grouped by anchor into shards;
-each shard builds an FM-index of its distinct text and searches all its windows in it.
+can't repeat and are left out at once. The others are cut into segments, one for each
+stretch of windows with the same anchor, and grouped by anchor into shards; each shard
+builds an FM-index of its distinct segments and searches all their windows in it. A task
+sends the words of equal segments once, however many documents have them.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ from pyspark.sql import functions as F
 
 from adlake.llm.batches import by_text_size
 from adlake.llm.fm_index import FMIndex
+from adlake.session import new_run_folder
 
 SPAN_WORDS = 13
 ANCHOR_WORDS = 5
 SHARD_SEGMENTS = 4000
 _CACHED_WORDS = 300_000
+_KNOWN_SEGMENTS = 500_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,24 +102,38 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, ids = anchor[done:], ids[done:]
 
 
+_SEGMENT = "anchor long, segment long, id long, first int, words binary"
+_SEGMENT_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+
+
 def _segments(span: int) -> Callable:
-    """Stretches of windows that share a repeated anchor, with the hashes of their words."""
+    """Segments of repeated anchors, with the hashes of their words where the task has not sent those yet.
+
+    They are sent again for a smaller id, so that the smallest of all ids arrives with them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
+        hashes, sent = _Hashes(), {}
         for batch in by_text_size(batches):
-            rows: list[tuple[int, int, int, bytes]] = []
+            rows: list[tuple[int, int, int, int, bytes | None]] = []
             texts = _hashed(batch["text"].to_pylist(), hashes) if len(batch) else []
+            if len(sent) > _KNOWN_SEGMENTS:
+                sent.clear()
             for key, words, repeated in zip(batch["id"].to_pylist(), texts, batch["anchors"], strict=True):
                 own = anchors(words, span).view(np.int64)
                 starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                ends = np.append(starts[1:], len(own))
-                for k in np.flatnonzero(np.isin(own[starts], repeated.values.to_numpy())):
-                    first, end = int(starts[k]), int(ends[k])
-                    rows.append((int(own[first]), key, first, words[first : end + span - 1].tobytes()))
-            columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["anchor", "id", "first", "words"])
+                ends = np.append(starts[1:], len(own)) + span - 1
+                chosen = np.isin(own[starts], repeated.values.to_numpy())
+                data = words.tobytes()
+                for anchor, first, end in zip(own[starts[chosen]].tolist(), starts[chosen].tolist(), ends[chosen].tolist(), strict=True):
+                    part = data[8 * first : 8 * end]
+                    segment = xxhash.xxh3_64_intdigest(part) - (1 << 63)
+                    new = sent.get((anchor, segment), key + 1) > key
+                    if new:
+                        sent[anchor, segment] = key
+                    rows.append((anchor, segment, key, first, part if new else None))
+            columns = list(zip(*rows, strict=True)) or [()] * len(_SEGMENT_TYPES)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _SEGMENT_TYPES, strict=True)], ["anchor", "segment", "id", "first", "words"])
 
     return run
 
@@ -141,30 +159,49 @@ def first_documents(segments: list[np.ndarray], ids: np.ndarray, span: int) -> l
     return np.split(least[which], np.cumsum(windows)[:-1])
 
 
+_FOUND = "anchor long, segment long, runs array<struct<at int, n int, least long>>"
+_RUNS = pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32()), ("least", pa.int64())]))
+
+
 def _search(span: int) -> Callable:
+    """For each distinct segment of a shard, runs of windows that start in the same first document."""
+
     def run(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
+        table = table.sort_by([("anchor", "ascending"), ("segment", "ascending"), ("id", "ascending")]).combine_chunks()
+        anchor, segment = table["anchor"].to_numpy(), table["segment"].to_numpy()
+        table = table.take(np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (segment[1:] != segment[:-1]))))
         segments = [np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()]
-        least = first_documents(segments, table["least"].to_numpy(), span)
-        return pa.table({"anchor": table["anchor"], "segment": table["segment"], "firsts": pa.array(least, pa.list_(pa.int64()))})
+        least = np.concatenate(first_documents(segments, table["id"].to_numpy(), span))
+        sizes = np.array([len(s) - span + 1 for s in segments])
+        begins = np.cumsum(sizes) - sizes
+        change = np.append(True, least[1:] != least[:-1])
+        change[begins] = True
+        at = np.flatnonzero(change)
+        owner = np.searchsorted(begins, at, side="right") - 1
+        runs = pa.StructArray.from_arrays([pa.array(x, f.type) for x, f in zip((at - begins[owner], np.diff(np.append(at, len(least))), least[at]), _RUNS.value_type, strict=True)], fields=list(_RUNS.value_type))
+        offsets = pa.array(np.append(np.searchsorted(at, begins), len(at)), pa.int32())
+        return pa.table({"anchor": table["anchor"], "segment": table["segment"], "runs": pa.ListArray.from_arrays(offsets, runs, type=_RUNS)})
 
     return run
 
 
 def _strip(span: int) -> Callable:
+    """Cuts hold the first window to remove in their upper 32 bits and the number of windows in the lower ones."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             total, removed, kept = [], [], []
-            for text, windows in zip(batch["text"].to_pylist(), batch["windows"].to_pylist(), strict=True):
+            for text, cuts in zip(batch["text"].to_pylist(), batch["cuts"], strict=True):
                 words = _words(text)
-                change = np.zeros(len(words) + 1, np.int64)
-                starts = np.array(windows or [], np.int64)
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + span, -1)
-                stays = np.cumsum(change)[:-1] == 0
                 total.append(len(words))
-                removed.append(int((~stays).sum()))
-                kept.append(b" ".join([w for w, s in zip(words, stays.tolist(), strict=True) if s]).decode())
+                if cuts.is_valid:
+                    cut = np.sort(cuts.values.to_numpy())
+                    starts = cut >> 32
+                    ends = np.maximum.accumulate(starts + (cut & 0xFFFFFFFF) + span - 1)
+                    gaps = zip([0, *ends.tolist()], [*starts.tolist(), len(words)], strict=True)
+                    words = list(chain.from_iterable(words[a:b] for a, b in gaps if a < b))
+                removed.append(total[-1] - len(words))
+                kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept_text"])
 
     return run
@@ -184,23 +221,21 @@ def remove_repeated_passages(docs: DataFrame, span: int = SPAN_WORDS, id_col: st
     anchor_rows = known.mapInArrow(_document_anchors(span), "anchor long, id long")
     repeated = anchor_rows.repartition("anchor").sortWithinPartitions("anchor", "id").mapInArrow(_repeated, "anchor long, id long")
     wanted = repeated.groupBy(F.col("id").alias("wanted")).agg(F.collect_set("anchor").alias("anchors"))
-    segments = (
-        known.join(wanted, F.col("id") == F.col("wanted"))
-        .select("id", "text", "anchors")
-        .mapInArrow(_segments(span), "anchor long, id long, first long, words binary")
-        .withColumn("segment", F.xxhash64("words"))
-        .checkpoint()
-    )
-    distinct = segments.groupBy("anchor", "segment").agg(F.min("id").alias("least"), F.first("words").alias("words"))
-    shards = max(64, segments.count() // SHARD_SEGMENTS)
-    firsts = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_search(span), "anchor long, segment long, firsts array<long>")
+    table = new_run_folder(docs.sparkSession, "segments")
+    known.join(wanted, F.col("id") == F.col("wanted")).select("id", "text", "anchors").mapInArrow(_segments(span), _SEGMENT).write.parquet(f"{table}/segments")
+    segments = docs.sparkSession.read.schema(_SEGMENT).parquet(f"{table}/segments")
+    indexed = segments.select("anchor", "segment", "id", "words").filter("words is not null")
+    shards = max(64, indexed.count() // SHARD_SEGMENTS)
+    found = indexed.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_search(span), _FOUND)
     places = segments.select(F.col("anchor").alias("a"), F.col("segment").alias("s"), "id", "first")
+    earlier = F.filter("runs", lambda r: r["least"] < F.col("id"))
+    cuts = F.transform(earlier, lambda r: F.shiftleft((F.col("first") + r["at"]).cast("long"), 32) + r["n"])
     removed = (
-        places.join(firsts, (F.col("a") == F.col("anchor")) & (F.col("s") == F.col("segment")))
-        .select("id", F.filter(F.transform("firsts", lambda f, k: F.when(f < F.col("id"), F.col("first") + k)), lambda w: w.isNotNull()).alias("windows"))
-        .filter(F.size("windows") > 0)
+        places.join(found, (F.col("a") == F.col("anchor")) & (F.col("s") == F.col("segment")))
+        .select("id", cuts.alias("cuts"))
+        .filter(F.size("cuts") > 0)
         .groupBy(F.col("id").alias("cut"))
-        .agg(F.array_distinct(F.flatten(F.collect_list("windows"))).alias("windows"))
+        .agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
     )
-    result = rows.join(removed, F.col("id") == F.col("cut"), "left").select("id", "text", "windows").mapInArrow(_strip(span), "id long, n_words long, n_removed long, kept_text string")
+    result = rows.join(removed, F.col("id") == F.col("cut"), "left").select("id", "text", "cuts").mapInArrow(_strip(span), "id long, n_words long, n_removed long, kept_text string")
     return result.withColumnRenamed("id", id_col)
