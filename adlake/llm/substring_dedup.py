@@ -30,6 +30,8 @@ ANCHOR_WORDS = 5
 SHARD_SEGMENTS = 4000
 _CACHED_WORDS = 300_000
 _KNOWN_SEGMENTS = 500_000
+# Of each word's hash, so many bytes are sent. Words that share them would have to stand in otherwise equal windows to be confused.
+_SENT_BYTES = 6
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,6 +108,17 @@ _SEGMENT = "anchor long, segment long, id long, first int, words binary"
 _SEGMENT_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
 
 
+def _segment_key(words: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(words) - (1 << 63)
+
+
+def _unpacked(words: bytes) -> np.ndarray:
+    """Word hashes from the bytes that were sent of them."""
+    out = np.zeros((len(words) // _SENT_BYTES, 8), np.uint8)
+    out[:, :_SENT_BYTES] = np.frombuffer(words, np.uint8).reshape(-1, _SENT_BYTES)
+    return out.view(np.uint64).ravel()
+
+
 def _segments(span: int) -> Callable:
     """Segments of repeated anchors, with the hashes of their words where the task has not sent those yet.
 
@@ -124,10 +137,10 @@ def _segments(span: int) -> Callable:
                 starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
                 ends = np.append(starts[1:], len(own)) + span - 1
                 chosen = np.isin(own[starts], repeated.values.to_numpy())
-                data = words.tobytes()
+                data = words.view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES].tobytes()
                 for anchor, first, end in zip(own[starts[chosen]].tolist(), starts[chosen].tolist(), ends[chosen].tolist(), strict=True):
-                    part = data[8 * first : 8 * end]
-                    segment = xxhash.xxh3_64_intdigest(part) - (1 << 63)
+                    part = data[_SENT_BYTES * first : _SENT_BYTES * end]
+                    segment = _segment_key(part)
                     new = sent.get((anchor, segment), key + 1) > key
                     if new:
                         sent[anchor, segment] = key
@@ -167,10 +180,11 @@ def _search(span: int) -> Callable:
     """For each distinct segment of a shard, runs of windows that start in the same first document."""
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.append_column("segment", pa.array(map(_segment_key, table["words"].to_pylist()), pa.int64()))
         table = table.sort_by([("anchor", "ascending"), ("segment", "ascending"), ("id", "ascending")]).combine_chunks()
         anchor, segment = table["anchor"].to_numpy(), table["segment"].to_numpy()
         table = table.take(np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (segment[1:] != segment[:-1]))))
-        segments = [np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()]
+        segments = [_unpacked(w) for w in table["words"].to_pylist()]
         least = np.concatenate(first_documents(segments, table["id"].to_numpy(), span))
         sizes = np.array([len(s) - span + 1 for s in segments])
         begins = np.cumsum(sizes) - sizes
@@ -224,7 +238,7 @@ def remove_repeated_passages(docs: DataFrame, span: int = SPAN_WORDS, id_col: st
     table = new_run_folder(docs.sparkSession, "segments")
     known.join(wanted, F.col("id") == F.col("wanted")).select("id", "text", "anchors").mapInArrow(_segments(span), _SEGMENT).write.parquet(f"{table}/segments")
     segments = docs.sparkSession.read.schema(_SEGMENT).parquet(f"{table}/segments")
-    indexed = segments.select("anchor", "segment", "id", "words").filter("words is not null")
+    indexed = segments.select("anchor", "id", "words").filter("words is not null")
     shards = max(64, indexed.count() // SHARD_SEGMENTS)
     found = indexed.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_search(span), _FOUND)
     places = segments.select(F.col("anchor").alias("a"), F.col("segment").alias("s"), "id", "first")
