@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adlake.llm.batches import by_text_size
 
-SAMPLE_PER_CLASS = 1600
+SAMPLE_PER_CLASS = 2000
 SAMPLE_WORDS = 1500
 THRESHOLD = 0.7
 _WINDOW = 64
@@ -78,20 +79,23 @@ def token_labels(texts: list[list[str]], toxic: list[int]) -> tuple[list[np.ndar
     different words in toxic texts and next to none in others. Copies of a text repeat
     the word before as well, so they don't add support.
     """
-    before: list[dict[str, set[str]]] = [defaultdict(set), defaultdict(set)]
+    before: dict[str, set[str]] = defaultdict(set)
     starts: dict[str, set[str]] = defaultdict(set)
-    for words, label in zip(texts, toxic, strict=True):
-        seen = before[label]
+    for words in (w for w, label in zip(texts, toxic, strict=True) if label):
         for previous, word in zip(["", *words], words, strict=False):
             whole, *beginnings = word_features(word)
-            seen[whole].add(previous)
+            before[whole].add(previous)
             for feature in beginnings:
-                seen[feature].add(previous)
-                if label:
-                    starts[feature].add(whole)
-    marked = {
-        f for f, x in before[1].items() if len(x) >= _SUPPORT and len(x) > 20 * len(before[0].get(f, ())) and (f not in starts or len(starts[f]) >= _STARTED_WORDS)
-    }
+                before[feature].add(previous)
+                starts[feature].add(whole)
+    likely = {f: len(x) for f, x in before.items() if len(x) >= _SUPPORT and (f not in starts or len(starts[f]) >= _STARTED_WORDS)}
+    clean: dict[str, set[str]] = {f: set() for f in likely}
+    for words in (w for w, label in zip(texts, toxic, strict=True) if not label):
+        for previous, word in zip(["", *words], words, strict=False):
+            for feature in word_features(word):
+                if feature in clean:
+                    clean[feature].add(previous)
+    marked = {f for f, n in likely.items() if n > 20 * len(clean[f])}
     return [np.array([label and not marked.isdisjoint(word_features(w)) for w in words], float) for words, label in zip(texts, toxic, strict=True)], marked
 
 
@@ -219,7 +223,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
 
 def fit_tagger(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS, id_col: str = "doc_id", text_col: str = "text") -> SpanTagger:
     """Train on at most ``per_class`` labelled documents of each class, ``SAMPLE_WORDS`` words of each."""
-    sample = [(text.split(None, SAMPLE_WORDS)[:SAMPLE_WORDS], y) for text, y in labelled_sample(docs, labels, label_col, per_class, id_col, text_col)]
+    sample = [([*map(sys.intern, text.split(None, SAMPLE_WORDS)[:SAMPLE_WORDS])], y) for text, y in labelled_sample(docs, labels, label_col, per_class, id_col, text_col)]
     return train([words for words, _ in sample], [y for _, y in sample])
 
 
