@@ -7,13 +7,17 @@ can't repeat and are left out at once. The others are cut into segments, one for
 stretch of windows with the same anchor, and grouped by anchor into shards; each shard
 builds an FM-index of its distinct segments and searches all their windows in it. A task
 sends the words of equal segments once, however many documents have them.
+
+A short run that many documents have in different surroundings gives a distinct segment
+for each of them. Shards that this fills beyond twice their planned size are not indexed:
+their windows are compared one by one, by a hash of all their words, across all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +32,12 @@ from adlake.session import new_run_folder
 SPAN_WORDS = 13
 ANCHOR_WORDS = 5
 SHARD_SEGMENTS = 4000
-_CACHED_WORDS = 300_000
 _KNOWN_SEGMENTS = 500_000
 # Of each word's hash, so many bytes are sent. Words that share them would have to stand in otherwise equal windows to be confused.
 _SENT_BYTES = 6
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Hashes(dict):
-    """The 64-bit hash of each word, emptied when full."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
@@ -66,18 +59,17 @@ def anchors(words: np.ndarray, span: int) -> np.ndarray:
     return best
 
 
-def _hashed(texts: list[str | None], hashes: _Hashes) -> list[np.ndarray]:
+def _hashed(texts: list[str | None]) -> list[np.ndarray]:
     split = [_words(t) for t in texts]
-    flat = np.fromiter(map(hashes.__getitem__, chain.from_iterable(split)), np.uint64, sum(map(len, split)))
+    flat = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(split)), np.uint64, sum(map(len, split)))
     return np.split(flat, np.cumsum([len(w) for w in split])[:-1])
 
 
 def _document_anchors(span: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
         for batch in by_text_size(batches):
             if len(batch):
-                found = [np.unique(anchors(w, span)) for w in _hashed(batch["text"].to_pylist(), hashes)]
+                found = [np.unique(anchors(w, span)) for w in _hashed(batch["text"].to_pylist())]
                 ids = np.repeat(batch["id"].to_numpy(), [len(a) for a in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["anchor", "id"])
 
@@ -126,10 +118,10 @@ def _segments(span: int) -> Callable:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, sent = _Hashes(), {}
+        sent: dict[tuple[int, int], int] = {}
         for batch in by_text_size(batches):
             rows: list[tuple[int, int, int, int, bytes | None]] = []
-            texts = _hashed(batch["text"].to_pylist(), hashes) if len(batch) else []
+            texts = _hashed(batch["text"].to_pylist()) if len(batch) else []
             if len(sent) > _KNOWN_SEGMENTS:
                 sent.clear()
             for key, words, repeated in zip(batch["id"].to_pylist(), texts, batch["anchors"], strict=True):
@@ -199,6 +191,36 @@ def _search(span: int) -> Callable:
     return run
 
 
+_WINDOW = "anchor long, segment long, at int, window long, id long"
+_WINDOW_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+
+
+def _windows(span: int) -> Callable:
+    """Every window of each segment, with a hash of its words."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, int, int]]:
+        for batch in batches:
+            for anchor, segment, key, words in zip(*[batch[c].to_pylist() for c in ("anchor", "segment", "id", "words")], strict=True):
+                for at in range(len(words) // _SENT_BYTES - span + 1):
+                    yield anchor, segment, at, _segment_key(words[_SENT_BYTES * at : _SENT_BYTES * (at + span)]), key
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(cut(batches), 50_000):
+            columns = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _WINDOW_TYPES, strict=True)], ["anchor", "segment", "at", "window", "id"])
+
+    return run
+
+
+def _compare(segments: DataFrame, span: int) -> DataFrame:
+    """What ``_search`` gives, for any number of segments of one anchor: no task has to hold them together."""
+    windows = segments.mapInArrow(_windows(span), _WINDOW).groupBy("anchor", "segment", "at", "window").agg(F.min("id").alias("id")).checkpoint()
+    # Stored, so that the join deals both sides out anew and can split a window that most segments have.
+    least = windows.groupBy(F.col("anchor").alias("a"), F.col("window").alias("w")).agg(F.min("id").alias("least")).checkpoint()
+    run = F.struct("at", F.lit(1).alias("n"), "least")
+    return windows.join(least, (F.col("anchor") == F.col("a")) & (F.col("window") == F.col("w"))).groupBy("anchor", "segment").agg(F.collect_list(run).alias("runs"))
+
+
 def _strip(span: int) -> Callable:
     """Cuts hold the first window to remove in their upper 32 bits and the number of windows in the lower ones."""
 
@@ -238,9 +260,12 @@ def remove_repeated_passages(docs: DataFrame, span: int = SPAN_WORDS, id_col: st
     table = new_run_folder(docs.sparkSession, "segments")
     known.join(wanted, F.col("id") == F.col("wanted")).select("id", "text", "anchors").mapInArrow(_segments(span), _SEGMENT).write.parquet(f"{table}/segments")
     segments = docs.sparkSession.read.schema(_SEGMENT).parquet(f"{table}/segments")
-    indexed = segments.select("anchor", "id", "words").filter("words is not null")
-    shards = max(64, indexed.count() // SHARD_SEGMENTS)
-    found = indexed.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_search(span), _FOUND)
+    sent = segments.filter("words is not null")
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(max(64, sent.count() // SHARD_SEGMENTS)))
+    full = F.broadcast(sent.groupBy(shard.alias("full")).count().filter(F.col("count") > 2 * SHARD_SEGMENTS).select("full").checkpoint())
+    indexed = sent.select("anchor", "id", "words").join(full, shard == F.col("full"), "left_anti")
+    found = indexed.groupBy(shard.alias("shard")).applyInArrow(_search(span), _FOUND)
+    found = found.unionByName(_compare(sent.join(full, shard == F.col("full"), "left_semi"), span))
     places = segments.select(F.col("anchor").alias("a"), F.col("segment").alias("s"), "id", "first")
     earlier = F.filter("runs", lambda r: r["least"] < F.col("id"))
     cuts = F.transform(earlier, lambda r: F.shiftleft((F.col("first") + r["at"]).cast("long"), 32) + r["n"])

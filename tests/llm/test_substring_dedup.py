@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from adlake.llm import substring_dedup
 from adlake.llm.fm_index import FMIndex
 from adlake.llm.substring_dedup import remove_repeated_passages
 from helpers import documents
@@ -35,6 +36,29 @@ def test_removed_words_match_a_dictionary_of_windows(spark):
         assert [tuple(r) for r in rows] == expected(texts, span)
 
 
+def test_a_passage_in_many_surroundings_never_fills_one_index(spark, monkeypatch):
+    limit, search = 2 * 50, substring_dedup._search
+
+    def bounded(span):
+        inner = search(span)
+
+        def run(table):
+            if table.num_rows > limit:
+                raise ValueError(f"{table.num_rows} segments in one index")
+            return inner(table)
+
+        return run
+
+    monkeypatch.setattr(substring_dedup, "SHARD_SEGMENTS", 50)
+    monkeypatch.setattr(substring_dedup, "_search", bounded)
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(16)]
+    texts = [" ".join(rng.choices("abc", k=9) + passage[: rng.choice([5, 12, 16])] + rng.choices("abc", k=9)) for _ in range(900)]
+    texts += texts[:100]
+    rows = remove_repeated_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in rows] == expected(texts, 13)
+
+
 def test_index_finds_every_occurrence():
     rng = np.random.default_rng(1)
     text = np.append(rng.integers(1, 4, 500), 0)
