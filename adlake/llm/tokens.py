@@ -6,6 +6,7 @@ import functools
 import re
 from array import array
 
+import numpy as np
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 500_000
@@ -23,17 +24,20 @@ class _NoCut(Exception):
 
 
 class Encoder(dict):
-    """Encodes texts to the ids of a byte-level BPE tokenizer without special tokens.
+    """Encodes texts to the ids of a byte-level BPE tokenizer, adding no special tokens.
 
     Such a tokenizer never joins a blank that precedes a word with what stands before
     it, so words can be encoded apart; most words repeat, so a cache of words saves most
-    of the work. It is emptied when full. Strings of special tokens in a text are
-    ordinary text. As a dictionary, it holds the ids of each word with what is before it:
-    a line end, if the word starts with one, or else a blank.
+    of the work. It is emptied when full. A text that holds the string of an added token,
+    such as an end mark, gets that token's id there, so the tokenizer encodes it as a whole.
+    As a dictionary, it holds the ids of each word with what is before it: a line end, if
+    the word starts with one, or else a blank.
     """
 
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
+        self.whole = tokenizer.encode
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.split, self.tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         self.closing = {c: self._ids(c) for c in ",.!?;:"}
         self.line = self._encode("\n")
@@ -65,6 +69,8 @@ class Encoder(dict):
         """The ids as little-endian unsigned 32-bit integers; a null text counts as empty."""
         if not text:
             return b""
+        if any(token in text for token in self.added):
+            return np.array(self.whole(text, add_special_tokens=False).ids, "<u4").tobytes()
         first, *rest = text.replace("\n", " \n").split(" ")
         try:
             return self._encode(first) + b"".join(map(self.__getitem__, rest))

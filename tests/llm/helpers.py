@@ -19,9 +19,7 @@ def documents(spark, texts, ids=None, parts=3):
 
 @functools.cache
 def _tokenizer():
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(TOKENIZER)
 
 
 def token_ids(text):

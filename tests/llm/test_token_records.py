@@ -44,3 +44,9 @@ def test_damage_is_found():
 @given(st.text(alphabet=st.sampled_from(list("ab'sé9.,!# \n\t\r\x1f 　日—")), max_size=30))
 def test_encoding_by_words_equals_encoding_whole_texts(text):
     assert np.frombuffer(encoder(TOKENIZER).encode(text), "<u4").tolist() == token_ids(text)
+
+
+def test_strings_of_added_tokens_get_their_ids():
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>\n<|endoftext|> y", "<|endoftext"):
+        assert np.frombuffer(encoder(TOKENIZER).encode(text), "<u4").tolist() == token_ids(text)
+    assert np.frombuffer(encoder(TOKENIZER).encode("a <|endoftext|> b"), "<u4").tolist() == [64, 220, 50256, 275]
