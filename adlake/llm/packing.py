@@ -14,7 +14,7 @@ from adlake.llm.tokens import encoder
 
 MAX_TOKENS = 2048
 RANK_BUCKET_ROWS = 20_000
-_PIECE = "id long, start long, length long, ids_crc32 long, doc_tokens long"
+_PIECE = "id long, order double, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 def packing_patterns(histogram: dict[int, int], size: int) -> list[tuple[list[int], int]]:
@@ -67,25 +67,30 @@ def _pieces(tokenizer: str, end_id: int, size: int) -> Callable:
         encode, end = encoder(tokenizer).encode, struct.pack("<I", end_id)
         for batch in batches:
             rows = []
-            for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            for key, order, text in zip(*[batch[c].to_pylist() for c in ("id", "order", "text")], strict=True):
                 ids = encode(text) + end
                 for at in range(0, len(ids), 4 * size):
                     piece = ids[at : at + 4 * size]
-                    rows.append((key, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+                    rows.append((key, order, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
             if rows:
                 names = [c.split()[0] for c in _PIECE.split(", ")]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names)
+                types = [pa.float64() if n == "order" else pa.int64() for n in names]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
     return cut
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = MAX_TOKENS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer: str, end_id: int, size: int = MAX_TOKENS, id_col: str = "doc_id", text_col: str = "text", order_col: str | None = None
+) -> DataFrame:
     """Place every token of every document in sequences of at most ``size`` tokens.
 
     A document is its text's ids and ``end_id``, cut into full sequences and a rest. The
     histogram of piece lengths, at most ``size`` rows, gives the packing patterns; each
     piece then finds its place by its rank among the pieces of its length. Ranks are
     counted in buckets, so a length that a third of all pieces share is spread out.
+    Pieces of one length are ranked by ``order_col``, numbers spread evenly from 0 to 1
+    (a null counts as 0), if it is given.
     Columns: id, ``start`` (the document's ids before the piece), ``length``,
     ``ids_crc32`` (of the piece's ids as little-endian 32-bit integers), ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence.
@@ -93,17 +98,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = MAX
     without an id are packed with a null id, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    order = F.coalesce(F.col(order_col).cast("double"), F.lit(0.0)) if order_col else F.lit(None).cast("double")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), order.alias("order"), F.col(text_col).alias("text"))
     pieces = rows.mapInArrow(_pieces(tokenizer, end_id, size), _PIECE).checkpoint()
     histogram = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     slots = _slots(packing_patterns(histogram, size))
     places = spark.createDataFrame(slots, "slot_length long, first long, last long, sequence long, offset long")
     buckets = max(64, max(histogram.values(), default=0) // RANK_BUCKET_ROWS)
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("id", "start"), F.lit(buckets)).cast("int"))
+    bucket = F.least(F.floor(F.col("order") * buckets), F.lit(buckets - 1)) if order_col else F.pmod(F.xxhash64("id", "start"), F.lit(buckets))
+    dealt = pieces.withColumn("bucket", bucket.cast("int"))
     counts = dealt.groupBy("length", "bucket").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     base = counts.select(F.col("length").alias("l"), F.col("bucket").alias("b"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    within = Window.partitionBy("length", "bucket").orderBy("id", "start")
+    within = Window.partitionBy("length", "bucket").orderBy("order", "id", "start")
     ranked = (
         dealt.withColumn("row", F.row_number().over(within))
         .join(base, (F.col("length") == F.col("l")) & (F.col("bucket") == F.col("b")))

@@ -7,6 +7,7 @@ stage's result to the shared folder and reads it back as the next one's input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlake.llm import exact_dedup, mixing, packing, queries, simhash_dedup, toxicity
 from adlake.session import new_run_folder
@@ -28,13 +29,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, those of smaller sources up to twice, so that the largest source weighs less."""
-    return mixing.mix_sources(docs, max_epochs=2.0).drop("mix")
+    """All documents, those of smaller sources up to twice, so that the largest source weighs less.
+
+    Rows are sorted by ``mix_order``, which interleaves the sources and keeps the readings of a document apart.
+    """
+    return mixing.mix_sources(docs, max_epochs=2.0).withColumn("mix_order", F.col("mix.order")).drop("mix").orderBy("mix_order", "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every piece of every document with its place in a sequence of 2,048 tokens."""
-    return packing.pack_documents(docs, queries.tokenizer_file(), queries.PACK_END_ID)
+    """Every piece of every document with its place in a sequence of 2,048 tokens, in the order of the mixture."""
+    return packing.pack_documents(docs, queries.tokenizer_file(), queries.PACK_END_ID, order_col="mix_order")
 
 
 STAGES = [

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import types as T
 
+import corpus_pipeline
 from adlake.llm.mixing import mix_sources, temperature
 
 SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("source", T.StringType()), T.StructField("n", T.IntegerType())])
@@ -58,3 +59,15 @@ def test_a_budget_is_met_within_a_document_per_source(spark):
     out = mix_sources(df, budget_tokens=total // 2).collect()
     assert sum(r.mix.tokens for r in out) == pytest.approx(total // 2, abs=14)
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_the_pipeline_keeps_the_order_of_the_mixture(spark):
+    _, df = table(spark, {"big": 3000, "small": 300})
+    out = corpus_pipeline.mix_sources(spark, df, "").collect()
+    places = defaultdict(list)
+    for place, row in enumerate(out):
+        places[row.doc_id].append(place)
+    gaps = sorted(p[1] - p[0] for p in places.values() if len(p) == 2)
+    assert len(gaps) == 300 and gaps[150] > len(out) / 4
+    quarters = Counter(4 * place // len(out) for place, row in enumerate(out) if row.source == "small")
+    assert min(quarters.values()) > 100

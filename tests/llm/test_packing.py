@@ -32,6 +32,13 @@ def test_every_token_has_one_place(spark):
     assert sum(sum(n for _, n in s) for s in placed.values()) > 0.97 * 64 * len(placed)
 
 
+def test_pieces_of_one_length_follow_the_given_order(spark):
+    order = {i: (i * 37 % 500) / 499 for i in range(500)}
+    docs = spark.createDataFrame([(i, "same text here", o) for i, o in order.items()], "doc_id long, text string, place double").repartition(3)
+    rows = pack_documents(docs, TOKENIZER, end_id=1, size=4, order_col="place").collect()
+    assert [r.doc_id for r in sorted(rows, key=lambda r: r.sequence_id)] == sorted(order, key=order.get)
+
+
 def test_patterns_place_each_length_exactly():
     rng = random.Random(2)
     for _ in range(200):
