@@ -80,6 +80,37 @@ def _pieces(tokenizer: str, end_id: int, size: int) -> Callable:
     return cut
 
 
+def length_histogram(pieces: DataFrame) -> dict[int, int]:
+    """How many pieces have each ``length``: at most one entry per length that fits a sequence."""
+    return {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+
+
+def place_pieces(pieces: DataFrame, patterns: list[tuple[list[int], int]], most: int, order_col: str | None = None) -> DataFrame:
+    """``pieces`` (``id``, ``start``, ``length``, ...) with ``sequence_id`` and ``offset``.
+
+    A piece takes the place that ``patterns`` give to its rank among the pieces of its
+    length. Ranks are counted in buckets, so a length that a third of all pieces share
+    (``most`` is the size of the commonest) is spread out. ``order_col`` holds numbers
+    from 0 to 1 that pieces of one length are ranked by; without it any order will do.
+    """
+    places = pieces.sparkSession.createDataFrame(_slots(patterns), "slot_length long, first long, last long, sequence long, slot_offset long")
+    buckets = max(64, most // RANK_BUCKET_ROWS)
+    bucket = F.least(F.floor(F.col(order_col) * buckets), F.lit(buckets - 1)) if order_col else F.pmod(F.xxhash64("id", "start"), F.lit(buckets))
+    dealt = pieces.withColumn("bucket", bucket.cast("int"))
+    counts = dealt.groupBy("length", "bucket").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    base = counts.select(F.col("length").alias("l"), F.col("bucket").alias("b"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    within = Window.partitionBy("length", "bucket").orderBy(*([order_col] if order_col else []), "id", "start")
+    ranked = (
+        dealt.withColumn("row", F.row_number().over(within))
+        .join(base, (F.col("length") == F.col("l")) & (F.col("bucket") == F.col("b")))
+        .withColumn("rank", F.col("base") + F.col("row") - 1)
+    )
+    here = (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last"))
+    sequence = F.col("sequence") + F.col("rank") - F.col("first")
+    return ranked.join(F.broadcast(places), here).select(*pieces.columns, sequence.alias("sequence_id"), F.col("slot_offset").alias("offset"))
+
+
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, size: int = MAX_TOKENS, id_col: str = "doc_id", text_col: str = "text", order_col: str | None = None
 ) -> DataFrame:
@@ -87,8 +118,7 @@ def pack_documents(
 
     A document is its text's ids and ``end_id``, cut into full sequences and a rest. The
     histogram of piece lengths, at most ``size`` rows, gives the packing patterns; each
-    piece then finds its place by its rank among the pieces of its length. Ranks are
-    counted in buckets, so a length that a third of all pieces share is spread out.
+    piece then finds its place by its rank among the pieces of its length.
     Pieces of one length are ranked by ``order_col``, numbers spread evenly from 0 to 1
     (a null counts as 0), if it is given.
     Columns: id, ``start`` (the document's ids before the piece), ``length``,
@@ -97,26 +127,9 @@ def pack_documents(
     A null text is a document of ``end_id`` alone, rows that repeat are packed each, rows
     without an id are packed with a null id, and an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     order = F.coalesce(F.col(order_col).cast("double"), F.lit(0.0)) if order_col else F.lit(None).cast("double")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), order.alias("order"), F.col(text_col).alias("text"))
     pieces = rows.mapInArrow(_pieces(tokenizer, end_id, size), _PIECE).checkpoint()
-    histogram = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    slots = _slots(packing_patterns(histogram, size))
-    places = spark.createDataFrame(slots, "slot_length long, first long, last long, sequence long, offset long")
-    buckets = max(64, max(histogram.values(), default=0) // RANK_BUCKET_ROWS)
-    bucket = F.least(F.floor(F.col("order") * buckets), F.lit(buckets - 1)) if order_col else F.pmod(F.xxhash64("id", "start"), F.lit(buckets))
-    dealt = pieces.withColumn("bucket", bucket.cast("int"))
-    counts = dealt.groupBy("length", "bucket").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    base = counts.select(F.col("length").alias("l"), F.col("bucket").alias("b"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
-    within = Window.partitionBy("length", "bucket").orderBy("order", "id", "start")
-    ranked = (
-        dealt.withColumn("row", F.row_number().over(within))
-        .join(base, (F.col("length") == F.col("l")) & (F.col("bucket") == F.col("b")))
-        .withColumn("rank", F.col("base") + F.col("row") - 1)
-    )
-    here = (F.col("length") == F.col("slot_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("last"))
-    return ranked.join(F.broadcast(places), here).select(
-        F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset"
-    )
+    histogram = length_histogram(pieces)
+    placed = place_pieces(pieces, packing_patterns(histogram, size), max(histogram.values(), default=0), "order" if order_col else None)
+    return placed.select(F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -13,11 +13,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.llm import embedding_dedup, exact_dedup, mixing, packing, pii, quality, simhash_dedup, substring_dedup, token_records, toxicity
+from adlake.llm import (
+    best_fit_packing,
+    embedding_dedup,
+    exact_dedup,
+    importance,
+    mixing,
+    packing,
+    pii,
+    quality,
+    simhash_dedup,
+    spelling,
+    substring_dedup,
+    token_records,
+    toxicity,
+)
 from adlake.session import new_run_folder
 
 PACK_END_ID = 1
 RECORD_END_ID = 2
+WHOLE_END_ID = 0
+LETTER_DROPPED_IN = 199
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +121,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 13 words that an earlier document has."""
     left = substring_dedup.remove_repeated_passages(documents(spark, folder), span=13)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def whole_document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document, uncut if it fits, and its place in as few sequences of 2,048 tokens as best fit finds."""
+    return best_fit_packing.pack_whole_documents(documents(spark, folder), tokenizer_file(), WHOLE_END_ID)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary of all documents with the commoner word that each variant stands for.
+
+    One in 199 words of a document loses a letter first, so that there are misspellings of known origin.
+    """
+    words = spelling.vocabulary(documents(spark, folder), change=spelling.drop_letters(LETTER_DROPPED_IN))
+    return spelling.spelling_variants(words)
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of all documents towards the benchmark's texts, and the 5 % drawn by them."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance.importance_sample(documents(spark, folder), target)
