@@ -44,8 +44,9 @@ def drop_letters(every: int) -> Change:
     """
 
     def change(key: int | None, word: bytes) -> bytes:
-        text = word if word.isascii() else word.decode("latin-1").encode()
-        crc = zlib.crc32(b"%d:%b" % (key, text)) if key is not None else 1
+        if key is None:
+            return word
+        crc = zlib.crc32(b"%d:%b" % (key, word if word.isascii() else word.decode("latin-1").encode()))
         at = crc % len(word)
         return word if crc % every else word[:at] + word[at + 1 :]
 
