@@ -7,9 +7,7 @@ from the folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +52,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(documents(spark, folder), tokenizer_file(), PACK_END_ID)
 
 
-def _checksums(batches):
-    for batch in batches:
-        crc = pa.array([zlib.crc32(ids) for ids in batch["ids"].to_pylist()], pa.int64())
-        yield batch.select(["doc_id", "start", "n_tokens"]).append_column("ids_crc32", crc)
-
-
 def token_record_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token records, read the files back and sum up each document."""
     out = new_run_folder(spark, "token-records")
     index = token_records.write_token_records(documents(spark, folder), out, tokenizer_file(), end_id=RECORD_END_ID)
     records = token_records.read_token_records(spark, out, index)
-    return records.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,6 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -33,6 +32,7 @@ from adlake.llm.tokens import encoder
 _MASK = 0xA282EAD8
 _HEAD, _TAIL = struct.Struct("<QI"), struct.Struct("<I")
 _INDEX = "id long, n_tokens long, file string, offset long, size long, part int, before long"
+_INDEX_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
 
 class CorruptRecord(ValueError):
@@ -65,7 +65,7 @@ def unframe(data: memoryview | bytes, offset: int = 0) -> bytes:
 
 
 def _writer(folder: str, tokenizer: str, end_id: int | None, width: int) -> Callable:
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         encode, part = encoder(tokenizer).encode, TaskContext.get().partitionId()
         name = f"part-{part:05d}-{uuid.uuid4().hex}.rec"
@@ -74,13 +74,14 @@ def _writer(folder: str, tokenizer: str, end_id: int | None, width: int) -> Call
         with store.open_output_stream(posixpath.join(root, name)) as out:
             for batch in batches:
                 rows = []
-                for key, text in zip(batch["id"], batch["text"], strict=True):
+                for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                     ids = np.frombuffer(encode(text) + end, "<u4")
                     record = frame(ids.astype(f"<u{width}").tobytes())
                     out.write(record)
                     rows.append((key, len(ids), name, offset, len(record), part, before))
                     offset, before = offset + len(record), before + len(ids)
-                yield pd.DataFrame(rows, columns=[c.split()[0] for c in _INDEX.split(", ")])
+                columns = zip(*rows, strict=True) if rows else [()] * len(_INDEX_TYPES)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _INDEX_TYPES, strict=True)], [c.split()[0] for c in _INDEX.split(", ")])
 
     return write
 
@@ -102,8 +103,8 @@ def write_token_records(
     spark = docs.sparkSession
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    written = rows.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(_writer(folder, tokenizer, end_id, width), _INDEX)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
+    written = rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(_writer(folder, tokenizer, end_id, width), _INDEX)
     written.write.parquet(f"{folder}/attempts")
     index = spark.read.schema(_INDEX).parquet(f"{folder}/attempts")
     totals = index.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
@@ -116,6 +117,7 @@ def write_token_records(
 
 def _reader(folder: str, width: int) -> Callable:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder.cache_clear()  # a worker that wrote records before needs its words no more
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
             files, offsets, sizes = (batch[c].to_pylist() for c in ("file", "offset", "size"))

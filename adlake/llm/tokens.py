@@ -9,7 +9,7 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000  # twice, with those of the earlier cache: about 70 MB
 _CUT = re.compile(r" (?=\S)")
 
 # Byte-level tokenizers write each byte as a printable character: printable Latin-1
@@ -28,8 +28,10 @@ class Encoder(dict):
 
     Such a tokenizer never joins a blank that precedes a word with what stands before
     it, so words can be encoded apart; most words repeat, so a cache of words saves most
-    of the work. It is emptied when full. A text that holds the string of an added token,
-    such as an end mark, gets that token's id there, so the tokenizer encodes it as a whole.
+    of the work. When it is full, it becomes the earlier cache, from which words are taken
+    over as they return, so that common words stay and rare ones go. A text that holds the
+    string of an added token, such as an end mark, gets that token's id there, so the
+    tokenizer encodes it as a whole.
     As a dictionary, it holds the ids of each word with what is before it: a line end, if
     the word starts with one, or else a blank.
     """
@@ -41,6 +43,7 @@ class Encoder(dict):
         self.split, self.tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         self.closing = {c: self._ids(c) for c in ",.!?;:"}
         self.line = self._encode("\n")
+        self.earlier: dict[str, bytes] = {}
 
     def _ids(self, piece: str) -> bytes:
         return array("I", [token.id for token in self.tokenize(piece)]).tobytes()
@@ -49,21 +52,26 @@ class Encoder(dict):
         return b"".join([self._ids(piece) for piece, _ in self.split(text)])
 
     def __missing__(self, word: str) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self._word(word)
+        if len(self) >= CACHED_WORDS:
+            self.earlier = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def _word(self, word: str) -> bytes:
         blank = _BLANK
         stem, end = (word[:-1], self.closing[word[-1]]) if word[-1:] in self.closing else (word, b"")
         if word[:1] == "\n":
             blank, stem = "", stem[1:]
         if not (stem or end) or stem[:1].isspace():
             raise _NoCut
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         if stem.isalpha() and max(stem) < "ɐ":  # one run of Latin letters is one piece
             ids = self._ids(blank + stem.encode().decode("latin-1").translate(_VISIBLE)) + end
-            ids = ids if blank else self.line + ids
-        else:
-            ids = self._encode(" " + word if blank else word)
-        self[word] = ids
-        return ids
+            return ids if blank else self.line + ids
+        return self._encode(" " + word if blank else word)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; a null text counts as empty."""
