@@ -108,7 +108,8 @@ def convert_basic(unified: DataFrame, rates_basic: DataFrame) -> DataFrame:
     """The basic profile's update-by-join: exact currency match at the same hour.
 
     A matched non-zero rate converts and relabels USD; a matched NULL rate gives
-    NULL spend labelled USD; anything else keeps spend and currency.
+    NULL spend labelled USD; anything else keeps spend and currency. Columns that unified
+    rows don't have are kept as they are.
     """
     joined = unified.join(
         rates_basic,
@@ -135,7 +136,7 @@ def convert_basic(unified: DataFrame, rates_basic: DataFrame) -> DataFrame:
     currency = F.when(relabel, F.lit(USD)).otherwise(F.col("currency"))
     cols = [
         spend.alias("spend") if c == "spend" else currency.alias("currency") if c == "currency" else F.col(c)
-        for c in UNIFIED_COLUMNS
+        for c in unified.columns
     ]
     return out.select(*cols, F.col("rate"), F.col("fx_status"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from adlake.functions.devices import ALLOWED_DEVICES
 from adlake.functions.status import QUARANTINE_CODES
 from adlake.functions.text import strip_all
+from adlake.operators.star import DIMENSIONS, FACT, RENAMED_IN_VIEW, REQUIRED_IN_VIEW, dimension_candidates
 from adlake.sources.warehouse import Warehouse
 
 
@@ -137,35 +140,28 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per constraint, ``kind:table.column``, with the offending row count.
 
     ``tables`` maps star table names to DataFrames, so the check can run on rows
-    about to be written as well as on stored tables.
+    about to be written as well as on stored tables. Each table is read once for its
+    required columns and text lengths, and once for its keys.
     """
-    parts = []
-    for table, column in UNIQUE_COLUMNS:
-        extra = (
-            tables[table]
-            .filter(F.col(column).isNotNull())
-            .groupBy(column)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > 1)
-            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"))
-        )
-        parts.append(extra.select(F.lit(f"unique:{table}.{column}").alias("constraint_name"), "violations"))
-    for table, column in NOT_NULL_COLUMNS:
-        parts.append(
-            tables[table]
-            .agg(F.count_if(F.col(column).isNull()).alias("violations"))
-            .select(F.lit(f"not_null:{table}.{column}").alias("constraint_name"), "violations")
-        )
-    for table, column, limit in MAX_LENGTHS:
-        parts.append(
-            tables[table]
-            .agg(F.count_if(F.char_length(F.col(column)) > limit).alias("violations"))
-            .select(F.lit(f"max_length:{table}.{column}").alias("constraint_name"), "violations")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("constraint_name", F.col("violations").cast("bigint"))
+    findings = []
+    for table, rows in tables.items():
+        named = {}
+        for name, column in NOT_NULL_COLUMNS:
+            if name == table:
+                named[f"not_null:{table}.{column}"] = F.count_if(F.col(column).isNull())
+        for name, column, limit in MAX_LENGTHS:
+            if name == table:
+                named[f"max_length:{table}.{column}"] = F.count_if(F.char_length(F.col(column)) > limit)
+        unique = {f"unique:{table}.{column}": F.count(column) - F.count_distinct(column) for name, column in UNIQUE_COLUMNS if name == table}
+        # Counted apart, so that looking for repeats shuffles the keys alone.
+        findings += [_in_rows(rows.agg(*[c.alias(n) for n, c in rules.items()])) for rules in (named, unique) if rules]
+    return reduce(DataFrame.unionByName, findings)
+
+
+def _in_rows(counts: DataFrame) -> DataFrame:
+    """One row of counts as (constraint_name, violations) per column."""
+    pairs = [F.struct(F.lit(c).alias("constraint_name"), F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias("violations")) for c in counts.columns]
+    return counts.select(F.inline(F.array(*pairs)))
 
 
 def _finding(name: str, observed, passed):
@@ -261,25 +257,26 @@ def all_passed(findings: DataFrame) -> bool:
     return findings.filter(~F.col("passed")).isEmpty()
 
 
-# Limits the unified columns must meet before they are loaded into the star.
-PENDING_LIMITS = (
-    ("ad_id", 255, True),
-    ("platform", 50, True),
-    ("ad_lifecycle_status", 50, False),
-    ("device_type", 50, False),
-    ("currency", 10, False),
-    ("pipeline_status", 50, False),
-)
-
-
 def pending_violations(unified: DataFrame) -> DataFrame:
-    """Constraint violations the star would get from ``unified``, in one pass:
-    (constraint_name, violations) for required columns and text lengths."""
-    aggs = [F.count_if(F.col("timestamp_utc").isNull()).alias("not_null:timestamp_utc")]
-    for column, limit, required in PENDING_LIMITS:
-        if required:
-            aggs.append(F.count_if(F.col(column).isNull()).alias(f"not_null:{column}"))
-        aggs.append(F.count_if(F.char_length(F.col(column)) > limit).alias(f"max_length:{column}"))
-    one = unified.agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(c).alias("constraint_name"), F.col(f"`{c}`").alias("violations")) for c in one.columns])
-    return one.select(F.inline(pairs))
+    """The violations that the star would get from loading ``unified``, named as in :func:`check_constraints`.
+
+    For a dimension, members are counted and not the rows that have them. Keys can't be
+    broken by a load: it numbers the members itself.
+    """
+    in_fact = {RENAMED_IN_VIEW[c]: c for c in RENAMED_IN_VIEW}
+    required = {(d.table, d.key): d.source for d in DIMENSIONS if d.source in REQUIRED_IN_VIEW}
+    counts = {}
+    for table, column in NOT_NULL_COLUMNS:
+        if table == FACT:
+            counts[f"not_null:{table}.{column}"] = F.count_if(F.col(in_fact.get(column, column)).isNull())
+        elif (table, column) in required:
+            counts[f"not_null:{table}.{column}"] = F.max(F.col(required[table, column]).isNull()).cast("int")
+    for table, column, limit in MAX_LENGTHS:
+        if table == FACT:
+            counts[f"max_length:{table}.{column}"] = F.count_if(F.char_length(F.col(in_fact.get(column, column))) > limit)
+    limits = {table: (column, limit) for table, column, limit in MAX_LENGTHS}
+    named = F.create_map(*[F.lit(x) for d in DIMENSIONS if d.table in limits for x in (d.name, f"max_length:{d.table}.{d.key}")])
+    longest = F.create_map(*[F.lit(x) for d in DIMENSIONS if d.table in limits for x in (d.name, limits[d.table][1])])
+    members = dimension_candidates(unified).filter(F.char_length("text_key") > longest[F.col("dimension")])
+    too_long = members.groupBy(named[F.col("dimension")].alias("constraint_name")).agg(F.count(F.lit(1)).alias("violations"))
+    return _in_rows(unified.agg(*[c.alias(n) for n, c in counts.items()])).unionByName(too_long)

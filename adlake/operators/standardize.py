@@ -28,7 +28,7 @@ from adlake.functions.times import (
     try_parse_wall_clock,
 )
 from adlake.functions.zones import localize, zone_request
-from adlake.schemas import UNIFIED_SCHEMA
+from adlake.schemas import UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from adlake.specs import DATE_HOUR, INSTANT, FeedSpec
 
 INTEGRAL_TYPES = ("bigint", "int", "smallint", "tinyint")
@@ -112,66 +112,71 @@ def standardize_full(
     )
 
 
-def _basic_keep(spec: FeedSpec) -> Column:
+# Why the basic profile rejects a row, checked in this order.
+MISSING_AD_ID, MISSING_STATUS, QUARANTINE_STATUS = "missing_ad_id", "missing_status", "quarantine_status"
+REJECT_COLUMNS = ["ad_id", "platform", "timestamp_utc", "pipeline_status", "raw_record", "reason"]
+
+
+def _reject_reason(spec: FeedSpec) -> Column:
+    """Why a row is rejected; NULL for the rows that the basic profile keeps."""
     status = F.upper(F.col(spec.pipeline_status))
     return (
-        F.col(spec.ad_id).isNotNull()
-        & status.isNotNull()
-        & ~status.isin(*spec.basic.rejected_statuses)
+        F.when(F.col(spec.ad_id).isNull(), F.lit(MISSING_AD_ID))
+        .when(status.isNull(), F.lit(MISSING_STATUS))
+        .when(status.isin(*spec.basic.rejected_statuses), F.lit(QUARANTINE_STATUS))
     )
 
 
-def standardize_basic(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """The basic profile: keep rows with an id and an accepted status; no zone shift."""
-    if spec.basic is None:
-        raise ValueError(f"the basic profile does not load {spec.platform}")
+def _kept_columns(df: DataFrame, spec: FeedSpec) -> dict[str, Column]:
     if not spec.device or spec.device not in df.columns:
         raise ValueError(f"{spec.table} lacks its device column {spec.device}")
-    views = count_rounded(df, spec.video_views) if spec.video_views else F.lit(None).cast("bigint")
-    return df.filter(_basic_keep(spec)).select(
-        F.col(spec.ad_id).cast("string").alias("ad_id"),
-        F.lit(spec.platform).alias("platform"),
-        _wall_clock(df, spec).alias("timestamp_utc"),
-        count_rounded(df, spec.impressions).alias("impressions"),
-        count_rounded(df, spec.clicks).alias("clicks"),
-        spend_amount(df, spec).alias("spend"),
-        F.col(spec.currency).cast("string").alias("currency"),
-        normalize_status_basic(F.col(spec.pipeline_status), spec.basic.status_codes).alias(
-            "pipeline_status"
-        ),
-        F.col(spec.lifecycle).cast("string").alias("ad_lifecycle_status"),
-        views.alias("video_views"),
-        basic_device(F.col(spec.device), spec.basic.device_codes).alias("device_type"),
-    )
+    return {
+        "ad_id": F.col(spec.ad_id).cast("string"),
+        "platform": F.lit(spec.platform),
+        "timestamp_utc": _wall_clock(df, spec),
+        "impressions": count_rounded(df, spec.impressions),
+        "clicks": count_rounded(df, spec.clicks),
+        "spend": spend_amount(df, spec),
+        "currency": F.col(spec.currency).cast("string"),
+        "pipeline_status": normalize_status_basic(F.col(spec.pipeline_status), spec.basic.status_codes),
+        "ad_lifecycle_status": F.col(spec.lifecycle).cast("string"),
+        "video_views": count_rounded(df, spec.video_views) if spec.video_views else F.lit(None).cast("bigint"),
+        "device_type": basic_device(F.col(spec.device), spec.basic.device_codes),
+    }
+
+
+def _rejected_columns(df: DataFrame, spec: FeedSpec) -> dict[str, Column]:
+    """A rejected row is never cast strictly: its time is NULL if it can't be read."""
+    return {
+        "ad_id": F.col(spec.ad_id).cast("string"),
+        "platform": F.lit(spec.platform),
+        "timestamp_utc": _wall_clock(df, spec, strict=False),
+        "pipeline_status": F.col(spec.pipeline_status).cast("string"),
+        "raw_record": F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}),
+    }
+
+
+def basic_outcomes(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Every feed row once, by the basic profile: a unified row, or a rejected one with its ``reason``.
+
+    Rejected rows have their raw record as JSON and no metrics; kept rows have no reason.
+    """
+    if spec.basic is None:
+        raise ValueError(f"the basic profile does not load {spec.platform}")
+    kept, rejected = _kept_columns(df, spec), _rejected_columns(df, spec)
+    columns = [F.when(F.col("_reason").isNull(), c).otherwise(rejected.get(name, F.lit(None))).alias(name) for name, c in kept.items()]
+    raw = F.when(F.col("_reason").isNotNull(), rejected["raw_record"]).alias("raw_record")
+    return df.withColumn("_reason", _reject_reason(spec)).select(*columns, raw, F.col("_reason").alias("reason"))
 
 
-# Why the basic profile rejects a row, checked in this order.
-MISSING_AD_ID, MISSING_STATUS, QUARANTINE_STATUS = "missing_ad_id", "missing_status", "quarantine_status"
+def standardize_basic(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """The basic profile: keep rows with an id and an accepted status; no zone shift."""
+    return basic_outcomes(df, spec).filter("reason is null").select(*UNIFIED_COLUMNS)
 
 
 def basic_rejects(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """The rows :func:`standardize_basic` drops, with the raw row as JSON and a reason."""
-    status = F.upper(F.col(spec.pipeline_status))
-    reason = (
-        F.when(F.col(spec.ad_id).isNull(), F.lit(MISSING_AD_ID))
-        .when(status.isNull(), F.lit(MISSING_STATUS))
-        .when(status.isin(*spec.basic.rejected_statuses), F.lit(QUARANTINE_STATUS))
-    )
-    raw_record = F.to_json(
-        F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}
-    )
-    return (
-        df.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select(
-            F.col(spec.ad_id).cast("string").alias("ad_id"),
-            F.lit(spec.platform).alias("platform"),
-            _wall_clock(df, spec, strict=False).alias("timestamp_utc"),
-            F.col(spec.pipeline_status).cast("string").alias("pipeline_status"),
-            raw_record.alias("raw_record"),
-            F.col("reason"),
-        )
-    )
+    return basic_outcomes(df, spec).filter("reason is not null").select(*REJECT_COLUMNS)
 
 
 def union_feeds(frames: list[DataFrame]) -> DataFrame | None:
@@ -187,11 +192,7 @@ def split_quarantine(unified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unified.filter(~flag), unified.filter(flag)
 
 
-def empty_unified(spark) -> DataFrame:
-    return spark.createDataFrame([], UNIFIED_SCHEMA)
-
-
-def conform(df: DataFrame) -> DataFrame:
-    """Select the unified columns in their declared order and types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in UNIFIED_SCHEMA.fields])
+def conform(df: DataFrame, *more: str) -> DataFrame:
+    """Select the unified columns in their declared order and types, and ``more`` columns as they are."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in UNIFIED_SCHEMA.fields], *more)
 

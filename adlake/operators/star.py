@@ -2,7 +2,8 @@
 
 Dimensions are insert-only: a load adds the natural keys a dimension lacks and
 numbers them after its largest id, in natural-key order, so ids never change
-across loads. The fact is replaced on every load. Dimension lookups are joins on
+across loads. The fact is stored by day; a load replaces all of it, or only the days that
+a later delivery touches. Dimension lookups are joins on
 stored tables, so Spark's size statistics decide whether they are broadcast
 (adaptive execution re-checks at run time), and a dimension too large to
 broadcast is shuffle-joined instead.
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlake.operators.ids import number_in_order
-from adlake.schemas import FACT_COLUMNS, STAR_DDL, VIEW_COLUMNS
-from adlake.sources.warehouse import Warehouse
+from adlake.schemas import STAR_DDL, VIEW_COLUMNS
+from adlake.sources.warehouse import Warehouse, stored_day
 
 FULL, BASIC = "full", "basic"
 UNKNOWN_ACCOUNT = ("UNKNOWN", "Default Account")
@@ -97,7 +98,10 @@ DIMENSIONS = [
 def ensure_star(wh: Warehouse) -> None:
     """Create the six star tables if absent, with their column defaults."""
     for table, ddl in STAR_DDL.items():
-        wh.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(table)} ({ddl}) USING parquet")
+        if table != FACT:
+            wh.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(table)} ({ddl}) USING parquet")
+    if not wh.exists(FACT):
+        wh.create_by_day(FACT, STAR_DDL[FACT])
 
 
 NEW_MEMBERS = "_new_members"
@@ -180,8 +184,8 @@ def load_dimensions(wh: Warehouse, unified: DataFrame, profile: str) -> None:
     load_account(wh, largest)
 
 
-def build_fact(wh: Warehouse, unified: DataFrame) -> DataFrame:
-    """One fact row per unified row with surrogate keys and a load stamp.
+def build_fact(wh: Warehouse, unified: DataFrame, last_id: int = -1) -> DataFrame:
+    """One fact row per unified row with surrogate keys after ``last_id``, a load stamp and its day.
 
     Platform and time are inner lookups, status and device left lookups (NULL
     stays NULL), and every row takes the default account.
@@ -204,7 +208,7 @@ def build_fact(wh: Warehouse, unified: DataFrame) -> DataFrame:
         .join(account, F.col("_account_key") == F.col("source_account_id"), "inner")
     )
     return joined.select(
-        F.monotonically_increasing_id().alias("fact_id"),
+        (F.monotonically_increasing_id() + F.lit(last_id + 1)).alias("fact_id"),
         "ad_id",
         "platform_id",
         "time_id",
@@ -218,12 +222,28 @@ def build_fact(wh: Warehouse, unified: DataFrame) -> DataFrame:
         "video_views",
         "pipeline_status",
         F.current_timestamp().cast("timestamp_ntz").alias("ingested_at"),
-    ).select(*FACT_COLUMNS)
+        stored_day(F.col("timestamp_utc")),
+    )
+
+
+LAST_ID = "adlake.last_fact_id"
 
 
-def reload_fact(wh: Warehouse, unified: DataFrame) -> None:
-    """Replace every earlier fact row with the rows built from ``unified``."""
-    wh.overwrite_rows(FACT, build_fact(wh, unified))
+def last_fact_id(wh: Warehouse) -> int:
+    """The largest id in the fact. Deliveries keep it with the table, so only the first one after a full load has to look for it."""
+    row = wh.sql(f"SHOW TBLPROPERTIES {wh.name(FACT)}").filter(F.col("key") == LAST_ID).first()
+    return int(row.value) if row else wh.read(FACT).agg(F.coalesce(F.max("fact_id"), F.lit(-1))).first()[0]
+
+
+def reload_fact(wh: Warehouse, unified: DataFrame, days: list[str] | None = None) -> None:
+    """Replace the fact rows of ``days``, or all of them, with the rows built from ``unified``."""
+    if days is None:
+        wh.replace_together({FACT: build_fact(wh, unified)}, columns={FACT: STAR_DDL[FACT]})
+        return
+    last_id = last_fact_id(wh)
+    wh.replace_together({FACT: build_fact(wh, unified, last_id)}, days)
+    newest = wh.read_days(FACT, days).agg(F.max("fact_id")).first()[0]
+    wh.sql(f"ALTER TABLE {wh.name(FACT)} SET TBLPROPERTIES ('{LAST_ID}' = '{max(last_id, newest or 0)}')")
 
 
 def replace_view(wh: Warehouse) -> None:
@@ -247,9 +267,11 @@ class ConstraintViolation(ValueError):
     """Rows about to be loaded break the star's declared limits."""
 
 
-def model_star(wh: Warehouse, unified: DataFrame, profile: str, enforce_constraints: bool = False) -> DataFrame:
+def model_star(wh: Warehouse, unified: DataFrame, profile: str, enforce_constraints: bool = False, days: list[str] | None = None) -> DataFrame:
     """Load dimensions, reload the fact and replace the view; returns the view.
 
+    With ``days``, ``unified`` holds the rows of these days, and the fact keeps all others.
+
     With no unified rows the full profile keeps the earlier fact and view, while
     the basic profile empties the fact. With ``enforce_constraints`` the rows are
     checked against the star's required columns and text lengths first, and
@@ -262,13 +284,13 @@ def model_star(wh: Warehouse, unified: DataFrame, profile: str, enforce_constrai
         if broken:
             raise ConstraintViolation(", ".join(f"{r.constraint_name}={r.violations}" for r in broken))
     ensure_star(wh)
-    if unified.isEmpty():
+    if days is None and unified.isEmpty():
         if profile == BASIC:
-            wh.truncate(FACT)
+            reload_fact(wh, unified)
             replace_view(wh)
         return fact_denorm(wh) if wh.exists(VIEW) else None
     load_dimensions(wh, unified, profile)
-    reload_fact(wh, unified)
+    reload_fact(wh, unified, days)
     replace_view(wh)
     return fact_denorm(wh)
 

@@ -14,15 +14,16 @@ from adlake.functions.zones import zone_table
 from adlake.operators import fx as fxops
 from adlake.operators import deliveries, star
 from adlake.operators.standardize import (
-    basic_rejects,
+    REJECT_COLUMNS,
+    basic_outcomes,
     conform,
     split_quarantine,
     standardize_basic,
     standardize_full,
     union_feeds,
 )
-from adlake.schemas import UNIFIED_SCHEMA
-from adlake.sources.warehouse import Warehouse
+from adlake.schemas import UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from adlake.sources.warehouse import DAY, Warehouse, stored_day
 from adlake.specs import BASIC_PLATFORMS, DEVICE_PLATFORMS, FEEDS, FULL_PLATFORMS
 
 UNIFIED, QUARANTINE = "unified_ads", "ads_quarantine"
@@ -34,6 +35,10 @@ def csv_export_name(table: str) -> str:
     return f"{table}_csv"
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(DAY, stored_day(F.col("timestamp_utc")))
+
+
 def full_rows(feeds: dict[str, DataFrame], zones: DataFrame, clean_devices: bool = True) -> DataFrame | None:
     """The union of the seven standardized feeds (before quarantine and FX)."""
     frames = [
@@ -63,7 +68,7 @@ def standardize_feeds_full(
     wh.replace(STANDARDIZED, rows)
     valid, quarantined = split_quarantine(wh.read(STANDARDIZED))
     converted = fxops.convert_full(valid, fxops.prepare_rates(fx))
-    wh.replace_together({UNIFIED: conform(converted), QUARANTINE: conform(quarantined)})
+    wh.replace_together({UNIFIED: by_day(conform(converted)), QUARANTINE: by_day(conform(quarantined))})
     wh.drop(STANDARDIZED)
     if export_csv:
         wh.replace_csv(UNIFIED_CSV, wh.read(UNIFIED))
@@ -75,23 +80,19 @@ def basic_rows(feeds: dict[str, DataFrame]) -> DataFrame | None:
     return union_feeds(frames)
 
 
-def basic_reject_rows(feeds: dict[str, DataFrame]) -> DataFrame | None:
-    frames = [basic_rejects(feeds[p], FEEDS[p]) for p in BASIC_PLATFORMS if p in feeds]
-    return union_feeds(frames)
-
-
 def transform_feeds_basic(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFrame) -> None:
     """Write ``unified_ads`` (three feeds, converted by same-hour rates) and
-    ``ads_quarantine`` (every rejected row with its raw record and reason)."""
-    rows = basic_rows(feeds)
+    ``ads_quarantine`` (every rejected row with its raw record and reason).
+
+    Each feed is read once: its rows are written with their outcome, and each table reads
+    those of its own. Without feeds, both tables are empty."""
+    rows = union_feeds([basic_outcomes(feeds[p], FEEDS[p]) for p in BASIC_PLATFORMS if p in feeds])
     if rows is None:
-        rows = wh.spark.createDataFrame([], UNIFIED_SCHEMA)
+        rows = wh.spark.createDataFrame([], UNIFIED_SCHEMA).select("*", *[F.lit(None).cast("string").alias(c) for c in ("raw_record", "reason")])
     converted = fxops.convert_basic(rows, fxops.prepare_rates_basic(fx))
-    frames = {UNIFIED: conform(converted)}
-    rejects = basic_reject_rows(feeds)
-    if rejects is not None:
-        frames[QUARANTINE] = rejects
-    wh.replace_together(frames)
+    stored = conform(converted, "raw_record", "reason")
+    outcome = F.when(F.col("reason").isNull(), UNIFIED).otherwise(QUARANTINE)
+    wh.replace_by_outcome(by_day(stored), outcome, {UNIFIED: UNIFIED_COLUMNS, QUARANTINE: REJECT_COLUMNS})
 
 
 def load_delivery(wh: Warehouse, tables: dict[str, DataFrame], fx: DataFrame) -> DataFrame | None:
@@ -99,20 +100,23 @@ def load_delivery(wh: Warehouse, tables: dict[str, DataFrame], fx: DataFrame) ->
 
     ``tables`` are the delivered exports by table name and ``fx`` all quotes, old and new.
     Delivered rows replace every stored row of their ad-hours, so loading a delivery
-    again changes nothing. If it can't be standardized, all tables stay as they were.
+    again changes nothing. Only the days that it has rows of are read and written anew.
+    If it can't be standardized, all tables stay as they were.
     """
     wh.replace(STANDARDIZED, full_rows(deliveries.timed_feeds(tables), zone_table(wh.spark)))
     delivered = wh.read(STANDARDIZED)
+    days = sorted(r[0] for r in delivered.select(stored_day(F.col("timestamp_utc"))).distinct().collect())
     valid, quarantined = split_quarantine(delivered)
     converted = fxops.convert_full(valid, fxops.prepare_rates(fx))
     wh.replace_together(
         {
-            UNIFIED: deliveries.restate(wh.read(UNIFIED), delivered, conform(converted)),
-            QUARANTINE: deliveries.restate(wh.read(QUARANTINE), delivered, conform(quarantined)),
-        }
+            UNIFIED: by_day(deliveries.restate(wh.read_days(UNIFIED, days), delivered, conform(converted))),
+            QUARANTINE: by_day(deliveries.restate(wh.read_days(QUARANTINE, days), delivered, conform(quarantined))),
+        },
+        days,
     )
     wh.drop(STANDARDIZED)
-    return model_star(wh, star.FULL)
+    return star.model_star(wh, wh.read_days(UNIFIED, days), star.FULL, days=days)
 
 
 def model_star(wh: Warehouse, profile: str, enforce_constraints: bool = False) -> DataFrame | None:

@@ -29,7 +29,7 @@ from adlake.sources.csv_files import read_typed_csv
 from adlake.sources.feeds import fx_rates, parquet_table, raw_feeds
 from adlake.sources.warehouse import Warehouse
 from adlake.specs import BASIC_PLATFORMS, DEVICE_PLATFORMS, FEEDS, FULL_PLATFORMS
-from adlake.streaming import lifecycle, monitor, relay
+from adlake.streaming import landing, lifecycle, monitor, relay
 from adlake.streaming import decode
 from adlake.streaming.messages import encode_messages, publish, read_published
 
@@ -455,6 +455,15 @@ def monitor_lifecycle_totals(spark, folder):
     return lifecycle.read_lifecycle_totals(wh, "lifecycle_totals")
 
 
+def land_status_topic(spark, folder):
+    """The current state of every ad and hour after all status messages have arrived."""
+    configure_session(spark)
+    wh = Warehouse.create(spark, "adlake_landing")
+    for query in landing.start_landing(monitor.record_stream(spark, _record_source(folder)), wh, "ad_hours", f"{wh.location}/_checkpoints"):
+        query.awaitTermination()
+    return landing.read_landed(wh, "ad_hours")
+
+
 def ad_lifecycle_history(spark, folder):
     configure_session(spark)
     return lifecycle.lifecycle_history(_records(spark, folder))
@@ -481,14 +490,13 @@ def monitor_recent_views_by_platform(spark, folder):
     return monitor.recent_views_by_platform(_latest(spark, folder))
 
 
-def relay_status_events(spark, folder, sender=None):
-    """Relay the status topic; without a sender, messages are accepted and dropped."""
-    configure_session(spark)
-    if sender is None:
+def accept(channel: str, event: str, payload: str) -> None:
+    """A sender that takes every message and forwards none."""
 
-        def sender(channel: str, event: str, payload: str) -> None:
-            return None
 
+def relay_status_events(spark, folder, sender=accept):
+    """Relay the status topic to ``sender``."""
+    configure_session(spark)
     wh = Warehouse.create(spark, "adlake_relay")
     stream = monitor.record_stream(spark, _record_source(folder))
     query = relay.start_relay(stream, sender, wh, "relayed_events", f"{wh.location}/_checkpoints/relay")

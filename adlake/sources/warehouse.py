@@ -2,17 +2,28 @@
 
 Creating, replacing and dropping tables goes through the catalog, so the storage
 location (the cluster's shared folder) is Spark's concern, not the jobs'.
+
+Large tables are stored by day: a frame with the column ``stored_day`` gets a partition for
+each of its days, and single days can be replaced without touching the files of others.
+The column is a matter of storage, so reading a table leaves it out.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.session import configure_session, new_run_folder
 
+DAY, NO_DAY = "stored_day", "none"
+
+
+def stored_day(time: Column) -> Column:
+    """The partition of a row by its time: ``yyyy-MM-dd``, or ``none`` without a time."""
+    return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit(NO_DAY)).alias(DAY)
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -37,7 +48,14 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
+        return self.spark.table(self.name(table)).drop(DAY)
+
+    def read_days(self, table: str, days: list[str]) -> DataFrame:
+        """The rows of some days of a table stored by day; other days are not read."""
+        return self.spark.table(self.name(table)).filter(F.col(DAY).isin(days)).drop(DAY)
+
+    def by_day(self, table: str) -> bool:
+        return DAY in self.spark.table(self.name(table)).columns
 
     def _written(self, table: str) -> None:
         # A write may come from another session (a streaming batch runs in a clone),
@@ -49,38 +67,92 @@ class Warehouse:
         df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
         self._written(table)
 
-    def replace_together(self, frames: dict[str, DataFrame]) -> None:
-        """Replace several tables only if every one of them could be written.
+    def replace_together(self, frames: dict[str, DataFrame], days: list[str] | None = None, columns: dict[str, str] | None = None) -> None:
+        """Replace several tables, or some ``days`` of them, only if every frame could be written.
 
         Each frame is written to a new folder of the warehouse, and the tables are
         pointed at their folders once all writes have succeeded. No file is moved, and
         a frame may read the table that it replaces. Earlier folders are left to the
         owner of the storage, since other readers may still use them.
+
+        With ``days``, the frames hold these days only, and the other days of their tables
+        keep their files. ``columns`` may declare a table's columns where the frame's own
+        names and types don't say it all.
         """
         folders = {table: f"{self.location}/{table}-{uuid.uuid4().hex[:12]}" for table in frames}
         for table, df in frames.items():
-            df.write.parquet(folders[table])
+            if DAY in df.columns:
+                # Adaptive execution splits a day that is too large for one task and joins small ones.
+                df.hint("rebalance", F.col(DAY)).write.partitionBy(DAY).parquet(folders[table])
+            else:
+                df.write.parquet(folders[table])
         for table, df in frames.items():
-            if self.exists(table) and self.read(table).dtypes == df.dtypes:
+            if DAY in df.columns and days is not None and self.exists(table):
+                self._point_days(table, df, folders[table], days)
+            elif DAY in df.columns:
+                declared = (columns or {}).get(table) or ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != DAY)
+                self.register_days(table, declared, folders[table])
+            elif self.exists(table) and self.read(table).dtypes == df.dtypes:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folders[table]}'")
                 self._written(table)
             else:
                 self.register_parquet(table, folders[table])
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append rows, matching columns by name."""
-        df.write.mode("append").format("parquet").saveAsTable(self.name(table))
-        self._written(table)
+    def replace_by_outcome(self, rows: DataFrame, outcome: Column, tables: dict[str, list[str]]) -> None:
+        """Replace several tables stored by day with one write: each gets the rows that ``outcome`` names it for.
+
+        ``tables`` maps their names to their columns among those of ``rows``. The rows are
+        computed once, and all tables keep their rows if that fails.
+        """
+        folder = f"{self.location}/outcomes-{uuid.uuid4().hex[:12]}"
+        sorted_out = rows.withColumn("outcome", outcome)
+        sorted_out.hint("rebalance", F.col("outcome"), F.col(DAY)).write.partitionBy("outcome", DAY).parquet(folder)
+        filled = {r[0] for r in self.spark.read.schema(sorted_out.schema).parquet(folder).select("outcome").distinct().collect()}
+        for table, columns in tables.items():
+            declared = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
+            if table in filled:
+                self.register_days(table, declared, f"{folder}/outcome={table}")
+            else:
+                self.drop(table)
+                self.create_by_day(table, declared)
+
+    def create_by_day(self, table: str, columns: str, folder: str | None = None) -> None:
+        """Create an external table stored by day, without any day yet."""
+        folder = folder or f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}, {DAY} STRING) USING parquet PARTITIONED BY ({DAY}) LOCATION '{folder}'")
+
+    def register_days(self, table: str, columns: str, folder: str) -> None:
+        """Make ``table`` the one whose days are the partitions in ``folder``, in place of an earlier one."""
+        incoming = f"{table}_{uuid.uuid4().hex[:12]}"
+        self.create_by_day(incoming, columns, folder)
+        self.spark.sql(f"ALTER TABLE {self.name(incoming)} RECOVER PARTITIONS")
+        self.drop(table)
+        self.spark.sql(f"ALTER TABLE {self.name(incoming)} RENAME TO {self.name(table)}")
 
-    def overwrite_rows(self, table: str, df: DataFrame) -> None:
-        """Replace the rows of an existing table, keeping its definition."""
-        target = self.read(table).columns
-        df.select(*target).write.insertInto(self.name(table), overwrite=True)
+    def _point_days(self, table: str, df: DataFrame, folder: str, days: list[str]) -> None:
+        """Point each of ``days`` at its new files; a day without any is left out of the table.
+
+        A day changes as a whole. If this is interrupted, doing it again completes it.
+        """
+        filled = {r[0] for r in self.spark.read.schema(df.schema).parquet(folder).select(DAY).distinct().collect()}
+        known = {r[0].partition("=")[2] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
+        for day in days:
+            partition = f"PARTITION ({DAY} = '{day}')"
+            if day in filled and day in known:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} {partition} SET LOCATION '{folder}/{DAY}={day}'")
+            elif day in filled:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {partition} LOCATION '{folder}/{DAY}={day}'")
+            elif day in known:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {partition}")
         self._written(table)
 
-    def truncate(self, table: str) -> None:
-        """Remove every row, keeping the table's definition."""
-        self.spark.sql(f"TRUNCATE TABLE {self.name(table)}")
+    def append(self, table: str, df: DataFrame) -> None:
+        """Append rows, matching columns by name."""
+        writer = df.write
+        if self.exists(table) and self.by_day(table):
+            writer = (df if DAY in df.columns else df.withColumn(DAY, F.lit(NO_DAY))).write.partitionBy(DAY)
+        writer.mode("append").format("parquet").saveAsTable(self.name(table))
+        self._written(table)
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")

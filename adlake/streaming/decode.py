@@ -6,6 +6,8 @@ device and views fall back to defaults when the nested record lacks them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from adlake.streaming.messages import STATUS_TOPIC
 
 AS_MAP = "map<string,string>"
 # What follows the text in a list; it only survives as the second item if the text is one JSON value.
-END = "end"
+# It is a new one in every process, so that no message can hold it.
+END = uuid.uuid4().hex
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
@@ -42,33 +45,42 @@ def whole_number(text: Column) -> Column:
     return F.coalesce(text.try_cast("decimal(38,18)").try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def parse_status_messages(records: DataFrame) -> DataFrame:
+    """``partition``, ``offset``, ``arrival``, ``value`` and, of each status message, ``message`` and
+    ``record``: its fields and those of its nested record as text, NULL where it is no object."""
+    text = value_text(F.col("value"))
+    return records.filter(F.col("topic") == F.lit(STATUS_TOPIC)).select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        F.col("timestamp").alias("arrival"),
+        "value",
+        json_object(text).alias("message"),
+        # A record that is text, even text holding JSON, is no object and reads as NULL.
+        F.from_json(text, f"full_record {AS_MAP}", STRICT_JSON)["full_record"].alias("record"),
+    )
+
+
 def decode_status_events(records: DataFrame) -> DataFrame:
     """One event per status message whose value is a JSON object (copies kept)."""
-    parsed = records.filter(F.col("topic") == F.lit(STATUS_TOPIC)).select(
+    return events_of(parse_status_messages(records))
+
+
+def events_of(parsed: DataFrame, *more: Column) -> DataFrame:
+    """The events of parsed messages that are objects, with further columns of theirs."""
+    m, r = F.col("message"), F.col("record")
+    device = F.when(r.isNull(), F.lit("unknown")).when(F.map_contains_key(r, "device_type"), r["device_type"]).otherwise(F.lit("unknown"))
+    views = F.when(r.isNull(), F.lit(0).cast("bigint")).otherwise(whole_number(r["video_views"]))
+    return parsed.filter(m.isNotNull()).select(
         "partition",
         "offset",
-        "timestamp",
-        json_object(value_text(F.col("value"))).alias("_m"),
-        # A record that is text, even text holding JSON, is no object and reads as NULL.
-        F.from_json(value_text(F.col("value")), f"full_record {AS_MAP}", STRICT_JSON)["full_record"].alias("_r"),
-    )
-    with_record = parsed.filter(F.col("_m").isNotNull())
-    r = F.col("_r")
-    device = F.when(r.isNull(), F.lit("unknown")).when(
-        F.map_contains_key(r, "device_type"), r["device_type"]
-    ).otherwise(F.lit("unknown"))
-    views = F.when(r.isNull(), F.lit(0).cast("bigint")).otherwise(whole_number(r["video_views"]))
-    m = F.col("_m")
-    return with_record.select(
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("bigint").alias("offset"),
-        F.col("timestamp").alias("arrival"),
+        "arrival",
         m["ad_id"].alias("ad_id"),
         m["timestamp"].alias("timestamp"),
         m["status"].alias("status"),
         m["source_platform"].alias("source_platform"),
         device.alias("device_type"),
         views.alias("video_views"),
+        *more,
     )
 
 

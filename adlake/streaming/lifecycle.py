@@ -35,12 +35,10 @@ def decode_lifecycle_events(records: DataFrame) -> DataFrame:
 
 
 def start_lifecycle_totals(records: DataFrame, wh: Warehouse, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep ``table`` at the totals per lifecycle status of all messages up to now."""
+    """Keep ``table`` at the counts and sums per lifecycle status of all messages up to now."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        everything = batch.agg(F.sum("events")).first()[0]
-        share = F.col("events").cast("double") * 100 / F.lit(everything)
-        wh.replace(table, batch.withColumn("events_pct", share).select(*[c.split()[0] for c in TOTALS.split(", ")]))
+        wh.replace(table, batch)
 
     counts = decode_lifecycle_events(records).groupBy("lifecycle_status").agg(
         F.count(F.lit(1)).alias("events"),
@@ -52,8 +50,13 @@ def start_lifecycle_totals(records: DataFrame, wh: Warehouse, table: str, checkp
 
 
 def read_lifecycle_totals(wh: Warehouse, table: str) -> DataFrame:
-    """The totals; no rows before the first message."""
-    return wh.read(table) if wh.exists(table) else wh.spark.createDataFrame([], TOTALS)
+    """The totals with each status's share of all events; no rows before the first message."""
+    if not wh.exists(table):
+        return wh.spark.createDataFrame([], TOTALS)
+    totals = wh.read(table)
+    everything = totals.agg(F.sum("events")).first()[0]
+    share = F.col("events").cast("double") * 100 / F.lit(everything)
+    return totals.withColumn("events_pct", share).select(*[c.split()[0] for c in TOTALS.split(", ")])
 
 
 def lifecycle_history(records: DataFrame) -> DataFrame:

@@ -37,11 +37,15 @@ def record_stream(
     fmt: str = "parquet",
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
+    from_end: bool = False,
 ) -> DataFrame:
     """Message records as a stream: from Kafka (``fmt='kafka'``, subscribe options),
-    or from files shaped like Kafka records arriving in ``source``."""
+    or from files shaped like Kafka records arriving in ``source``.
+
+    A Kafka stream without a checkpoint begins with the earliest message, or ``from_end``
+    with those that arrive from now on."""
     if fmt == "kafka":
-        opts = {"subscribe": STATUS_TOPIC, "startingOffsets": "earliest", **(options or {})}
+        opts = {"subscribe": STATUS_TOPIC, "startingOffsets": "latest" if from_end else "earliest", **(options or {})}
         return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.schema(RECORD_SCHEMA).format(fmt)
     if max_files_per_trigger:

@@ -4,6 +4,10 @@ The sender is supplied by the caller and runs on the executors, partition by
 partition; a failed send skips that message. Forwarded rows are also recorded
 per micro-batch as a table partition (rewritten on replay), so delivery is at
 least once while the record of what was relayed holds each message once.
+
+A relay that starts for the first time on a topic with history should forward new
+messages only. The end of the topic is recorded before the first batch, and every batch,
+also after a restart, leaves out what lies before it.
 """
 
 from __future__ import annotations
@@ -51,13 +55,38 @@ def _send_partition(sender: Sender):
     return send
 
 
+def first_start(wh: Warehouse, table: str, topic: DataFrame) -> DataFrame:
+    """Where the relay that keeps ``table`` begins: (partition, first_offset).
+
+    ``topic`` holds the topic's records as a batch. On the first start its end is recorded;
+    later starts, also one after a failure, return what was recorded. A partition without
+    records by then begins with its first one.
+    """
+    name = f"{table}_start"
+    if not wh.exists(name):
+        ends = topic.filter(F.col("topic") == F.lit(STATUS_TOPIC)).groupBy("partition").agg((F.max("offset") + 1).alias("first_offset"))
+        wh.replace_together({name: ends})
+    return wh.read(name)
+
+
+def since(records: DataFrame, start: DataFrame) -> DataFrame:
+    """The records from ``start`` (partition, first_offset) on."""
+    begin = F.broadcast(start.select(F.col("partition").alias("_p"), "first_offset"))  # a row per partition of the topic
+    later = F.col("first_offset").isNull() | (F.col("offset") >= F.col("first_offset"))
+    return records.join(begin, F.col("partition") == F.col("_p"), "left").filter(later).select(*records.columns)
+
+
 def start_relay(
-    records: DataFrame, sender: Sender, wh: Warehouse, table: str, checkpoint: str, available_now: bool = True
+    records: DataFrame, sender: Sender, wh: Warehouse, table: str, checkpoint: str, available_now: bool = True, start: DataFrame | None = None
 ) -> StreamingQuery:
-    """Relay a record stream; each micro-batch's forwarded rows form partition ``v``."""
+    """Relay a record stream; each micro-batch's forwarded rows form partition ``v``.
+
+    ``start`` leaves out earlier records (see :func:`first_start`). A Kafka stream can begin
+    at the end of the topic by itself: ``record_stream(..., from_end=True)``.
+    """
 
     def forward(batch: DataFrame, batch_id: int) -> None:
-        wh.write_partition(table, relay_rows(batch), "v", batch_id)
+        wh.write_partition(table, relay_rows(batch if start is None else since(batch, start)), "v", batch_id)
         sent = wh.read(table).filter(F.col("v") == batch_id)
         sent.foreachPartition(_send_partition(sender))
 

@@ -3,10 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from adlake.operators import deliveries
+from adlake.operators import deliveries, star
+from adlake.plans import jobs
 from adlake.schemas import UNIFIED_SCHEMA
+from adlake.sources.warehouse import Warehouse
 
 RATES = "fx_hour_utc timestamp_ntz, quote_currency string, rate decimal(18,8), quotes bigint"
 
@@ -34,3 +37,53 @@ def test_restating_twice_changes_nothing(spark):
     once = deliveries.restate(earlier, delivered, valid)
     assert sorted(r.clicks for r in once.collect()) == [3, 9, 9]
     assert sorted(deliveries.restate(once, delivered, valid).collect()) == sorted(once.collect())
+
+
+FEED = "meta_ad_id string, account_timezone string, hour_start_local string, impressions bigint, clicks_all bigint, spend double, currency string, delivery_status string, pipeline_status string, video_view_2s bigint, device_platform string"
+QUOTES = "fx_hour_utc timestamp_ntz, quote_currency string, rate decimal(18,8)"
+
+
+def meta_feed(spark, *data):
+    """Exported rows from (ad, local time, clicks, pipeline status)."""
+    return spark.createDataFrame([(a, "UTC", t, 1, c, 1.0, "USD", "ACTIVE", p, 0, "tv") for a, t, c, p in data], FEED)
+
+
+def files_by_day(wh, table):
+    days = wh.spark.table(wh.name(table)).select("stored_day", F.input_file_name().alias("file")).distinct().collect()
+    return {day: {r.file for r in days if r.stored_day == day} for day in {r.stored_day for r in days}}
+
+
+def test_a_delivery_rewrites_its_days_only(spark):
+    wh, rates = Warehouse.create(spark, "test_days"), spark.createDataFrame([], QUOTES)
+    first = meta_feed(
+        spark, ("a", "2024-01-01 05:00:00", 1, "VAL"), ("a", "2024-01-02 05:00:00", 2, "VAL"), ("b", "2024-01-02 06:00:00", 3, "VAL"), ("c", "2024-01-03 05:00:00", 4, "QRN")
+    )
+    jobs.standardize_feeds_full(wh, {"meta": first}, rates, export_csv=False)
+    jobs.model_star(wh, "full")
+    tables = (jobs.UNIFIED, star.FACT, jobs.QUARANTINE)
+    before, members = {t: files_by_day(wh, t) for t in tables}, sorted(star.dimension_members(wh).collect())
+    delivery = {
+        "raw_meta_ads_hourly": meta_feed(spark, ("a", "2024-01-02 05:00:00", 20, "VAL"), ("c", "2024-01-03 05:00:00", 40, "VAL"), ("d", "2024-01-04 05:00:00", 5, "VAL"))
+    }
+    for _ in range(2):  # loading it again changes nothing
+        view = jobs.load_delivery(wh, delivery, rates)
+        assert sorted((r.ad_id, r.clicks) for r in view.collect()) == [("a", 1), ("a", 20), ("b", 3), ("c", 40), ("d", 5)]
+        assert wh.read(jobs.QUARANTINE).count() == 0
+        facts = wh.read(star.FACT)
+        assert facts.count() == facts.select("fact_id").distinct().count() == 5
+    after = {t: files_by_day(wh, t) for t in tables}
+    for table in (jobs.UNIFIED, star.FACT):
+        assert after[table]["2024-01-01"] == before[table]["2024-01-01"]
+        assert after[table]["2024-01-02"].isdisjoint(before[table]["2024-01-02"])
+        assert set(after[table]) == {"2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04"}
+    assert set(members) <= set(star.dimension_members(wh).collect())
+
+
+def test_a_delivery_that_fails_leaves_all_days(spark):
+    wh, rates = Warehouse.create(spark, "test_days_fail"), spark.createDataFrame([], QUOTES)
+    jobs.standardize_feeds_full(wh, {"meta": meta_feed(spark, ("a", "2024-01-01 05:00:00", 1, "VAL"))}, rates, export_csv=False)
+    jobs.model_star(wh, "full")
+    bad = meta_feed(spark, ("a", "2024-01-01 05:00:00", 9, "VAL")).withColumn("account_timezone", F.lit("Nowhere/City"))
+    with pytest.raises(Exception, match="cannot convert"):
+        jobs.load_delivery(wh, {"raw_meta_ads_hourly": bad}, rates)
+    assert [r.clicks for r in star.fact_denorm(wh).collect()] == [r.clicks for r in wh.read(jobs.UNIFIED).collect()] == [1]

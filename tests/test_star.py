@@ -116,13 +116,25 @@ def test_enforced_constraints_refuse_the_load(spark):
 
     wh = Warehouse.create(spark, "test_enforce")
     long_status = rows(spark, [u("a", "meta", 1, "mobile")]).withColumn("pipeline_status", F.lit("V" * 60))
-    with pytest.raises(star.ConstraintViolation, match="max_length:pipeline_status=1"):
+    with pytest.raises(star.ConstraintViolation, match="max_length:fact_ad_performance.pipeline_status=1"):
         star.model_star(wh, long_status, star.FULL, enforce_constraints=True)
     assert not wh.exists(star.FACT)
     star.model_star(wh, long_status, star.FULL)
     assert wh.read(star.FACT).count() == 1
 
 
+def test_pending_violations_are_those_of_the_loaded_star(spark):
+    wh = Warehouse.create(spark, "test_pending")
+    long = "L" * 60
+    data = rows(spark, [u("a" * 300, "meta", 1, long), u("b", "meta", 1, long, long), u(None, "meta", 2, None, "S" * 51), u("c", "meta", 2, "tv", None)])
+    pending = {r.constraint_name: r.violations for r in quality.pending_violations(data).collect() if r.violations}
+    star.model_star(wh, data, star.FULL)
+    tables = {t: wh.read(t) for t in ("dim_platform", "dim_time", "dim_account", "dim_ad_status", "dim_device", star.FACT)}
+    report = quality.check_constraints(tables).collect()
+    assert len(report) == 24 and pending == {r.constraint_name: r.violations for r in report if r.violations}
+    assert pending["max_length:dim_device.device_type"] == 1 and pending["max_length:dim_ad_status.lifecycle_status"] == 2
+
+
 def test_numbering_is_dense_and_ordered_within_each_group(spark):
     from adlake.operators.ids import number_in_order
 
