@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -16,13 +17,13 @@ from pyspark.sql import functions as F
 from adlake.llm.batches import by_text_size
 
 SAMPLE_PER_CLASS = 2000
-SAMPLE_WORDS = 1500
 THRESHOLD = 0.7
 _WINDOW = 64
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum())
 _PREFIXES = (4, 5)
-_SUPPORT = 12
-_STARTED_WORDS = 6
+_SUPPORTS = (4, 5, 6, 8, 10, 12, 16)
+_PARTS = 3
+_CLEAN_COST = 10  # of a clean text's share, if rejected, against a toxic text's, if found
 _CACHED_WORDS = 300_000
 
 
@@ -72,30 +73,55 @@ def _messages(odds: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple
     return forward, after
 
 
-def token_labels(texts: list[list[str]], toxic: list[int]) -> tuple[list[np.ndarray], set[str]]:
-    """Labels of words from labels of texts.
+def feature_support(texts: list[list[str]], toxic: list[int]) -> dict[str, int]:
+    """How many different words the features of toxic words follow in the toxic texts.
 
-    A word of a toxic text is toxic if one of its features is: one that follows many
-    different words in toxic texts and next to none in others. Copies of a text repeat
-    the word before as well, so they don't add support.
+    A feature that follows more than a twentieth as many in other texts has none. A
+    beginning has no more than twice as much as there are words that have it. Copies of a
+    text repeat the word before as well, so they add nothing.
     """
-    before: dict[str, set[str]] = defaultdict(set)
+    spoken = [words for words, label in zip(texts, toxic, strict=True) if label]
+    counts = Counter(f for words in spoken for word in words for f in word_features(word))
+    before: dict[str, set[str]] = {f: set() for f, n in counts.items() if n >= min(_SUPPORTS)}
     starts: dict[str, set[str]] = defaultdict(set)
-    for words in (w for w, label in zip(texts, toxic, strict=True) if label):
+    clean: dict[str, set[str]] = {f: set() for f in before}
+    for words, label in zip(texts, toxic, strict=True):
+        followed = before if label else clean
         for previous, word in zip(["", *words], words, strict=False):
             whole, *beginnings = word_features(word)
-            before[whole].add(previous)
-            for feature in beginnings:
-                before[feature].add(previous)
-                starts[feature].add(whole)
-    likely = {f: len(x) for f, x in before.items() if len(x) >= _SUPPORT and (f not in starts or len(starts[f]) >= _STARTED_WORDS)}
-    clean: dict[str, set[str]] = {f: set() for f in likely}
-    for words in (w for w, label in zip(texts, toxic, strict=True) if not label):
-        for previous, word in zip(["", *words], words, strict=False):
-            for feature in word_features(word):
-                if feature in clean:
-                    clean[feature].add(previous)
-    marked = {f for f, n in likely.items() if n > 20 * len(clean[f])}
+            for feature in (whole, *beginnings):
+                if feature in followed:
+                    followed[feature].add(previous)
+            if label:
+                for feature in beginnings:
+                    if feature in before:
+                        starts[feature].add(whole)
+    return {f: min(len(x), 2 * len(starts[f])) if f in starts else len(x) for f, x in before.items() if len(x) > 20 * len(clean[f])}
+
+
+def choose_support(texts: list[list[str]], toxic: list[int]) -> int:
+    """The support that tells the labelled texts apart best when each part of them is judged by the others.
+
+    More labelled texts allow more support, which spares clean texts; with few of them,
+    rare toxic words, such as those of a rare language, need less.
+    """
+    gain = dict.fromkeys(_SUPPORTS, 0.0)
+    toxic_share, clean_share = 1 / max(sum(toxic), 1), -_CLEAN_COST / max(len(toxic) - sum(toxic), 1)
+    for part in range(_PARTS):
+        others = [k for k in range(len(texts)) if k % _PARTS != part]
+        known = feature_support([texts[k] for k in others], [toxic[k] for k in others])
+        for k in range(part, len(texts), _PARTS):
+            most = max((known.get(f, 0) for word in set(texts[k]) for f in word_features(word)), default=0)
+            for support in _SUPPORTS:
+                if most >= support:
+                    gain[support] += toxic_share if toxic[k] else clean_share
+    return max(_SUPPORTS, key=lambda support: (round(gain[support], 9), support))
+
+
+def token_labels(texts: list[list[str]], toxic: list[int]) -> tuple[list[np.ndarray], set[str]]:
+    """Labels of words from labels of texts: a word of a toxic text is toxic if one of its features is marked."""
+    support = choose_support(texts, toxic)
+    marked = {f for f, n in feature_support(texts, toxic).items() if n >= support}
     return [np.array([label and not marked.isdisjoint(word_features(w)) for w in words], float) for words, label in zip(texts, toxic, strict=True)], marked
 
 
@@ -108,7 +134,7 @@ def train(texts: list[list[str]], toxic: list[int], rounds: int = 60) -> SpanTag
         # Clean words that look like toxic ones teach more than others.
         telling = y if y.any() else np.array([not alike.isdisjoint(word_features(w)) for w in words])
         starts = [s for s in range(0, len(words), _WINDOW) if telling[s : s + _WINDOW].any()] or [0]
-        for s in starts[:4]:
+        for s in starts:
             if words[s : s + _WINDOW]:
                 windows.append(words[s : s + _WINDOW])
                 targets.append(y[s : s + _WINDOW])
@@ -116,13 +142,13 @@ def train(texts: list[list[str]], toxic: list[int], rounds: int = 60) -> SpanTag
         return SpanTagger({}, -8.0, np.zeros((2, 2)))
     counts = Counter(f for w in windows for word in w for f in word_features(word))
     index = {f: i for i, (f, n) in enumerate(counts.most_common()) if n > 1}
-    flat, feature, lengths = [], [], np.array([len(w) for w in windows])
+    flat, feature, lengths = array("q"), array("q"), np.array([len(w) for w in windows])
     at = 0
     for window in windows:
         for word in window:
             ids = [index[f] for f in word_features(word) if f in index]
-            flat += [at] * len(ids)
-            feature += ids
+            flat.extend([at] * len(ids))
+            feature.extend(ids)
             at += 1
     flat, feature, y = np.array(flat, int), np.array(feature, int), np.concatenate(targets)
     first = np.zeros(at, bool)
@@ -222,8 +248,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_clas
 
 
 def fit_tagger(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", per_class: int = SAMPLE_PER_CLASS, id_col: str = "doc_id", text_col: str = "text") -> SpanTagger:
-    """Train on at most ``per_class`` labelled documents of each class, ``SAMPLE_WORDS`` words of each."""
-    sample = [([*map(sys.intern, text.split(None, SAMPLE_WORDS)[:SAMPLE_WORDS])], y) for text, y in labelled_sample(docs, labels, label_col, per_class, id_col, text_col)]
+    """Train on the whole texts of at most ``per_class`` labelled documents of each class."""
+    sample = [([*map(sys.intern, text.split())], y) for text, y in labelled_sample(docs, labels, label_col, per_class, id_col, text_col)]
     return train([words for words, _ in sample], [y for _, y in sample])
 
 
