@@ -79,4 +79,6 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     left = docs.join(dropped, docs[id_col].eqNullSafe(dropped._dropped) & (sha == dropped._text), "left_anti")
     sha = F.sha2(F.coalesce(left[text_col], F.lit("")), 256)
     repeats = left[id_col].eqNullSafe(again._again) & (sha == again._text)
-    return left.join(again, repeats, "left_anti").union(left.join(again, repeats, "left_semi").dropDuplicates([id_col, text_col]))
+    # By digest, since a null text and an empty one are equal.
+    once = left.join(again, repeats, "left_semi").withColumn("_once", sha).dropDuplicates([id_col, "_once"]).select(*[left[c] for c in docs.columns])
+    return left.join(again, repeats, "left_anti").union(once)

@@ -211,4 +211,4 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     """
     found = near_duplicates(docs, words, max_bits, id_col, text_col)
     kept = found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept"))
-    return docs.join(kept, docs[id_col].eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept"]), "left_semi")

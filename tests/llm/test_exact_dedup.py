@@ -40,3 +40,8 @@ def test_rows_that_stay_keep_their_columns(spark):
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).count() == 0
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
+
+
+def test_a_null_and_an_empty_text_of_one_id_leave_one_row(spark):
+    docs = documents(spark, [None, "", "a", "a"], ids=[1, 1, 2, 2])
+    assert sorted(r.doc_id for r in drop_exact_duplicates(docs).collect()) == [1, 2]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import types as T
 
 import corpus_pipeline
+from helpers import documents
 from adlake.llm.mixing import mix_sources, temperature
 
 SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("source", T.StringType()), T.StructField("n", T.IntegerType())])
@@ -71,3 +72,9 @@ def test_the_pipeline_keeps_the_order_of_the_mixture(spark):
     assert len(gaps) == 300 and gaps[150] > len(out) / 4
     quarters = Counter(4 * place // len(out) for place, row in enumerate(out) if row.source == "small")
     assert min(quarters.values()) > 100
+
+
+def test_a_column_named_mix_gives_way(spark):
+    docs = documents(spark, ["a b", "c"]).selectExpr("*", "'s' as source", "1 as mix")
+    mixed = mix_sources(docs)
+    assert mixed.columns == ["doc_id", "text", "source", "mix"] and {r.mix.epoch for r in mixed.collect()} == {0}

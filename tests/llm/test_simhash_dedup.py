@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from itertools import combinations
 
-from adlake.llm.simhash_dedup import bucket_keys, first_shared_key, near_duplicates
+from adlake.llm.simhash_dedup import bucket_keys, drop_near_duplicates, first_shared_key, near_duplicates
 from helpers import components, documents
 
 
@@ -56,3 +56,9 @@ def test_empty_table_and_missing_ids(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     rows = near_duplicates(documents(spark, ["x y", "x y", "z"], [None, 5, None])).collect()
     assert {(r.doc_id, r.component_id) for r in rows} == {(5, 5), (None, 5), (None, None)}
+
+
+def test_columns_may_have_any_name(spark):
+    docs = documents(spark, ["a b c d e", "a b c d e", "other words"]).selectExpr("*", "7 as _kept", "8 as component_id")
+    left = drop_near_duplicates(docs)
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [0, 2]
