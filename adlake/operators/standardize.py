@@ -28,7 +28,7 @@ from adlake.functions.times import (
     try_parse_wall_clock,
 )
 from adlake.functions.zones import localize, zone_request
-from adlake.schemas import UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from adlake.schemas import UNIFIED_SCHEMA
 from adlake.specs import DATE_HOUR, INSTANT, FeedSpec
 
 INTEGRAL_TYPES = ("bigint", "int", "smallint", "tinyint")
@@ -171,7 +171,11 @@ def basic_outcomes(df: DataFrame, spec: FeedSpec) -> DataFrame:
 
 def standardize_basic(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """The basic profile: keep rows with an id and an accepted status; no zone shift."""
-    return basic_outcomes(df, spec).filter("reason is null").select(*UNIFIED_COLUMNS)
+    if spec.basic is None:
+        raise ValueError(f"the basic profile does not load {spec.platform}")
+    # Stated on the feed's own columns, so that it reaches the scan.
+    kept = F.col(spec.ad_id).isNotNull() & F.col(spec.pipeline_status).isNotNull() & ~F.upper(F.col(spec.pipeline_status)).isin(*spec.basic.rejected_statuses)
+    return df.filter(kept).select(*[c.alias(name) for name, c in _kept_columns(df, spec).items()])
 
 
 def basic_rejects(df: DataFrame, spec: FeedSpec) -> DataFrame:

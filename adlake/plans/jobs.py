@@ -90,9 +90,10 @@ def transform_feeds_basic(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFr
     if rows is None:
         rows = wh.spark.createDataFrame([], UNIFIED_SCHEMA).select("*", *[F.lit(None).cast("string").alias(c) for c in ("raw_record", "reason")])
     converted = fxops.convert_basic(rows, fxops.prepare_rates_basic(fx))
-    stored = conform(converted, "raw_record", "reason")
-    outcome = F.when(F.col("reason").isNull(), UNIFIED).otherwise(QUARANTINE)
-    wh.replace_by_outcome(by_day(stored), outcome, {UNIFIED: UNIFIED_COLUMNS, QUARANTINE: REJECT_COLUMNS})
+    kept = F.col("reason").isNull()
+    # Rejected rows are few and never replaced by day, so they need no files of their own for each.
+    stored = conform(converted, "raw_record", "reason").withColumn(DAY, stored_day(F.when(kept, F.col("timestamp_utc"))))
+    wh.replace_by_outcome(stored, F.when(kept, UNIFIED).otherwise(QUARANTINE), {UNIFIED: UNIFIED_COLUMNS, QUARANTINE: REJECT_COLUMNS})
 
 
 def load_delivery(wh: Warehouse, tables: dict[str, DataFrame], fx: DataFrame) -> DataFrame | None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from adlake.session import configure_session, new_run_folder
 
 DAY, NO_DAY = "stored_day", "none"
+TASKS_PER_SHARE = 8
 
 
 def stored_day(time: Column) -> Column:
@@ -25,6 +26,17 @@ def stored_day(time: Column) -> Column:
     return F.coalesce(F.date_format(time, "yyyy-MM-dd"), F.lit(NO_DAY)).alias(DAY)
 
 
+def dealt_by_day(df: DataFrame) -> DataFrame:
+    """``df`` with the rows of a day in few tasks, so that few files are written for it.
+
+    The more tasks there are, the more of them share a day. So a day with a third of all
+    rows is not left to one task, and a task writes about as many files at any size.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.spark_partition_id() % max(1, tasks // TASKS_PER_SHARE)
+    return df.withColumn("_share", share).repartition(tasks, DAY, "_share").drop("_share")
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = configure_session(spark)
@@ -82,8 +94,7 @@ class Warehouse:
         folders = {table: f"{self.location}/{table}-{uuid.uuid4().hex[:12]}" for table in frames}
         for table, df in frames.items():
             if DAY in df.columns:
-                # Adaptive execution splits a day that is too large for one task and joins small ones.
-                df.hint("rebalance", F.col(DAY)).write.partitionBy(DAY).parquet(folders[table])
+                dealt_by_day(df).write.partitionBy(DAY).parquet(folders[table])
             else:
                 df.write.parquet(folders[table])
         for table, df in frames.items():
@@ -106,7 +117,7 @@ class Warehouse:
         """
         folder = f"{self.location}/outcomes-{uuid.uuid4().hex[:12]}"
         sorted_out = rows.withColumn("outcome", outcome)
-        sorted_out.hint("rebalance", F.col("outcome"), F.col(DAY)).write.partitionBy("outcome", DAY).parquet(folder)
+        dealt_by_day(sorted_out).write.partitionBy("outcome", DAY).parquet(folder)
         filled = {r[0] for r in self.spark.read.schema(sorted_out.schema).parquet(folder).select("outcome").distinct().collect()}
         for table, columns in tables.items():
             declared = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
