@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 MAX_EPOCHS = 2.0
 BLOCK_ROWS = 1000
 _SECTIONS = 32
+_SENT_SOURCES = 100_000  # at about 100 bytes each, the list of sources goes to every task up to this length
 
 
 def word_count(text: Column) -> Column:
@@ -65,12 +66,13 @@ def mix_sources(
     epoch takes blocks in order up to the budget, the last block document by document.
     No text is shuffled but that of those last blocks. A null source is a source of its
     own; sources without tokens are read once; repeated rows are read each; a row without
-    an id is read like any other; an empty table gives an empty result.
+    an id is read like any other; a column ``mix`` of ``docs`` gives way to the new one; an
+    empty table gives an empty result.
     """
     text, key = F.col(text_col), F.col(id_col)
     rows = docs.select(F.col(source_col).alias("s"), key.alias("k"), word_count(text).alias("n"))
     totals = rows.groupBy("s").agg(F.sum("n").alias("tokens"), F.count("*").alias("rows")).checkpoint()
-    overall = totals.agg(F.sum("tokens").alias("t"), F.max("tokens").alias("most")).first()
+    overall = totals.agg(F.sum("tokens").alias("t"), F.max("tokens").alias("most"), F.count("*").alias("sources")).first()
     all_tokens, most = overall.t or 1, overall.most or 1
     shares = totals.filter("tokens > 0").select((F.col("tokens") / all_tokens).alias("share"))
     power = temperature(shares, max_epochs, min_entropy)
@@ -88,17 +90,21 @@ def mix_sources(
         .select(F.col("s").alias("ps"), "epochs", "whole", "part", "blocks")
     )
 
+    def planned(rows: DataFrame) -> DataFrame:
+        """``rows`` with their source's plan; with so many sources that it can't be sent to all tasks, they are shuffled."""
+        return rows.join(F.broadcast(plan) if overall.sources <= _SENT_SOURCES else plan, F.col("s").eqNullSafe(F.col("ps")))
+
     def block(key: Column, epoch: Column) -> Column:
         return F.pmod(F.xxhash64(key, epoch, F.lit(seed)), F.col("blocks"))
 
     # The block of each source's last epoch in which its budget ends, and what that block may use.
-    sums = rows.join(plan, F.col("s").eqNullSafe(F.col("ps"))).filter("part > 0").groupBy("s", "part", block(F.col("k"), F.col("whole")).alias("b")).agg(F.sum("n").alias("n"))
+    sums = planned(rows).filter("part > 0").groupBy("s", "part", block(F.col("k"), F.col("whole")).alias("b")).agg(F.sum("n").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("s").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ends = sums.withColumn("before", before).filter("before < part").groupBy(F.col("s").alias("es")).agg(F.max("b").alias("cut"), F.max_by(F.col("part") - F.col("before"), "b").alias("rest"))
     plan = plan.join(ends, F.col("ps").eqNullSafe(F.col("es")), "left").drop("es").checkpoint()
 
     row = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("s"), key.alias("k"), word_count(text).alias("n"))
-    read = row.join(plan, F.col("s").eqNullSafe(F.col("ps"))).withColumn("epoch", F.explode(F.expr("sequence(0L, whole)"))).withColumn("b", block(F.col("k"), F.col("epoch")))
+    read = planned(row).withColumn("epoch", F.explode(F.expr("sequence(0L, whole)"))).withColumn("b", block(F.col("k"), F.col("epoch")))
     spread = F.pmod(F.xxhash64("k", "epoch", F.lit(seed + 1)), F.lit(1 << 30)) / (1 << 30)
     read = read.withColumn("spread", spread)
     whole = read.filter((F.col("epoch") < F.col("whole")) | (F.col("b") < F.col("cut")))
@@ -107,4 +113,4 @@ def mix_sources(
     last = last.withColumn("used", used).filter("used < rest").drop("used")
     order = (F.col("epoch") + (F.col("b") + F.col("spread")) / F.col("blocks")) / F.greatest("epochs", F.lit(1e-9))
     mixed = whole.unionByName(last).select("row", F.struct("epoch", F.col("n").alias("tokens"), F.least(order, F.lit(1.0)).alias("order")).alias("mix"))
-    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns], "mix")
+    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "mix"], "mix")
