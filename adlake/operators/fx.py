@@ -86,6 +86,25 @@ def convert_full(valid: DataFrame, rates: DataFrame, keep_source: bool = False)
     return out.select(*cols, F.col("rate"), F.col("fx_status"), *extra)
 
 
+def changed_rates(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The prepared rates that differ: ``rate_before`` and ``rate``, NULL where there is none."""
+    key = ["fx_hour_utc", "quote_currency"]
+    both = before.select(*key, F.col("rate").alias("rate_before")).join(after.select(*key, "rate"), key, "full")
+    return both.filter(~F.col("rate_before").eqNullSafe(F.col("rate")))
+
+
+def spend_changes(valid: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows whose spend in USD differs under ``changed`` rates, as they are stored: with their spend
+    at the earlier rate. ``source_currency``, ``rate`` and ``spend_after`` say what applies now."""
+    joined = valid.filter(F.col("currency") != F.lit(USD)).join(
+        changed, (hour_floor(F.col("timestamp_utc")) == F.col("fx_hour_utc")) & (F.col("currency") == F.col("quote_currency"))
+    )
+    in_usd = lambda rate: F.when(F.coalesce(F.col(rate), F.lit(0)) != 0, divide_half_up(F.col("spend"), F.col(rate))).otherwise(F.col("spend"))
+    stored = {"spend": in_usd("rate_before"), "currency": F.lit(USD)}
+    out = joined.select(*[stored.get(c, F.col(c)).alias(c) for c in UNIFIED_COLUMNS], F.col("currency").alias("source_currency"), "rate", in_usd("rate").alias("spend_after"))
+    return out.filter(~F.col("spend").eqNullSafe(F.col("spend_after")))
+
+
 def prepare_rates_basic(fx: DataFrame) -> DataFrame:
     """The basic profile's rate side: per (hour, exact quote code), the latest quote,
     then the highest rate (NULL lowest)."""

@@ -8,7 +8,7 @@ value (last ascending, first descending).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.functions.money import TOTAL_MONEY
@@ -237,3 +237,48 @@ def restated_ad_hours(standardized: DataFrame) -> DataFrame:
         F.sum("_repeats").cast("bigint").alias("exact_repeat_rows"),
         F.count_if(F.col("_versions") > 1).alias("restated_ad_hours"),
     )
+
+
+def spend_alerts(view: DataFrame, factor: int = 5, before_days: int = 28, least_days: int = 7) -> DataFrame:
+    """Ads and days on which the ad spent more than ``factor`` times its usual daily spend.
+
+    Usual is the mean over the days with rows among the ``before_days`` calendar days
+    before, which must be ``least_days`` or more. Rows are summed up by ad and day first,
+    so that an ad's window holds one row a day, however many rows the ad has.
+    """
+    daily = view.groupBy("platform", "ad_id", F.to_date("timestamp_utc").alias("day")).agg(F.sum("spend").cast(TOTAL_MONEY).alias("spend_usd"))
+    before = Window.partitionBy("platform", "ad_id").orderBy(F.unix_date("day")).rangeBetween(-before_days, -1)
+    usual = daily.select("*", F.count(F.lit(1)).over(before).alias("baseline_days"), F.sum("spend_usd").over(before).cast(TOTAL_MONEY).alias("baseline_spend_usd"))
+    # Multiplied out, so that no quotient is rounded.
+    return usual.filter((F.col("baseline_days") >= least_days) & (F.col("spend_usd") * F.col("baseline_days") > F.col("baseline_spend_usd") * factor))
+
+
+def spend_by_status_in_force(view: DataFrame, history: DataFrame, hours: DataFrame) -> DataFrame:
+    """Delivery and spend by the lifecycle status that the ad's ``history`` gives for the hour itself.
+
+    ``history`` holds the periods of each ad, which don't overlap, and ``hours`` the times
+    that rows of the view may have (``timestamp_utc``). Periods are laid out by day and
+    joined by ad and day: a row meets only the periods of its own day, and a very busy ad
+    is spread over as many keys as it has days.
+    """
+    first, last = hours.agg(F.min("timestamp_utc"), F.max("timestamp_utc")).first()
+    first, last = (F.lit(t).cast("timestamp_ntz") for t in (first, last))
+    until = F.coalesce(F.col("valid_to"), last)
+    days = F.sequence(F.to_date(F.greatest("valid_from", first)), F.to_date(F.least(until, last)), F.expr("INTERVAL 1 DAY"))
+    periods = history.filter((F.col("valid_from") <= last) & (until >= first)).select(
+        F.col("ad_id").alias("_ad"), F.explode(days).alias("_day"), "valid_from", "valid_to", F.col("lifecycle_status").alias("_status")
+    )
+    at = F.col("timestamp_utc")
+    in_force = (F.col("ad_id") == F.col("_ad")) & (F.to_date(at) == F.col("_day")) & (at >= F.col("valid_from")) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    keys = ["platform", "known", "lifecycle_status"]
+    per_ad = (
+        view.join(periods, in_force, "left")
+        .groupBy("platform", F.col("_ad").isNotNull().alias("known"), F.col("_status").alias("lifecycle_status"), "ad_id")
+        .agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in ("impressions", "clicks", "spend")])
+    )
+    return per_ad.groupBy(*keys).agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.count("ad_id").alias("ads"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks")],
+        F.sum("spend").cast(TOTAL_MONEY).alias("spend_usd"),
+    )

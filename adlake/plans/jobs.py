@@ -6,7 +6,10 @@ written tables to the next step, so a later step never re-runs an earlier plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.functions.devices import canonical_device
@@ -22,13 +25,15 @@ from adlake.operators.standardize import (
     standardize_full,
     union_feeds,
 )
-from adlake.schemas import UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from adlake.schemas import FX_TABLE, UNIFIED_COLUMNS, UNIFIED_SCHEMA
 from adlake.sources.warehouse import DAY, Warehouse, stored_day
 from adlake.specs import BASIC_PLATFORMS, DEVICE_PLATFORMS, FEEDS, FULL_PLATFORMS
 
 UNIFIED, QUARANTINE = "unified_ads", "ads_quarantine"
 UNIFIED_CSV = "unified_ads_csv"
 STANDARDIZED = "_standardized_rows"
+HELD_STATUS, VALID_STATUS = "QUARANTINED", "VALIDATED"
+CORRECTIONS, BACKFILLED = "_spend_corrections", "backfilled_spend"
 
 
 def csv_export_name(table: str) -> str:
@@ -68,6 +73,7 @@ def standardize_feeds_full(
     wh.replace(STANDARDIZED, rows)
     valid, quarantined = split_quarantine(wh.read(STANDARDIZED))
     converted = fxops.convert_full(valid, fxops.prepare_rates(fx))
+    wh.forget_staged()  # what an interrupted change of the earlier rows left
     wh.replace_together({UNIFIED: by_day(conform(converted)), QUARANTINE: by_day(conform(quarantined))})
     wh.drop(STANDARDIZED)
     if export_csv:
@@ -104,6 +110,7 @@ def load_delivery(wh: Warehouse, tables: dict[str, DataFrame], fx: DataFrame) ->
     again changes nothing. Only the days that it has rows of are read and written anew.
     If it can't be standardized, all tables stay as they were.
     """
+    finish_staged(wh)
     wh.replace(STANDARDIZED, full_rows(deliveries.timed_feeds(tables), zone_table(wh.spark)))
     delivered = wh.read(STANDARDIZED)
     days = sorted(r[0] for r in delivered.select(stored_day(F.col("timestamp_utc"))).distinct().collect())
@@ -120,6 +127,63 @@ def load_delivery(wh: Warehouse, tables: dict[str, DataFrame], fx: DataFrame) ->
     return star.model_star(wh, wh.read_days(UNIFIED, days), star.FULL, days=days)
 
 
+def finish_staged(wh: Warehouse) -> None:
+    """Complete a staged change of unified rows, also one that was interrupted: the tables, then the star."""
+    days = wh.apply_staged()
+    if days:
+        star.model_star(wh, wh.read_days(UNIFIED, days), star.FULL, days=days)
+    wh.forget_staged()
+
+
+def release_quarantined(wh: Warehouse, fx: DataFrame, status: str = HELD_STATUS) -> DataFrame:
+    """Move the quarantined rows with ``status`` to the unified rows and the star; returns the view.
+
+    They become valid and their spend is converted by ``fx``. Only their days are written
+    anew. If this is interrupted, the next call completes it, so that no row is lost or
+    doubled; without any row to release it changes nothing.
+    """
+    finish_staged(wh)
+    passed = F.col("pipeline_status").eqNullSafe(F.lit(status))
+    days = sorted(r[0] for r in wh.read(QUARANTINE).filter(passed).select(stored_day(F.col("timestamp_utc"))).distinct().collect())
+    if days:
+        held = wh.read_days(QUARANTINE, days)
+        released = fxops.convert_full(held.filter(passed).withColumn("pipeline_status", F.lit(VALID_STATUS)), fxops.prepare_rates(fx))
+        wh.stage({UNIFIED: by_day(wh.read_days(UNIFIED, days).unionByName(conform(released))), QUARANTINE: by_day(held.filter(~passed))}, days)
+        finish_staged(wh)
+    return star.fact_denorm(wh)
+
+
+def backfill_rates(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFrame) -> DataFrame:
+    """Give stored spend the rates of ``fx``, which replaces the warehouse's quotes; returns the changed rows.
+
+    ``feeds`` are the exports behind the stored rows: these hold USD only, so the stated
+    spend and currency are taken from there. Stored rows that ``feeds`` lacks, such as those
+    of a later delivery, keep their spend unless its exports are given too. Rows that are
+    equal in all columns are matched one to one, so none is added or lost. Only days with a
+    changed row are written anew. An interrupted call is completed by the next one.
+    """
+    finish_staged(wh)
+    changed = fxops.changed_rates(fxops.prepare_rates(wh.read(FX_TABLE)), fxops.prepare_rates(fx))
+    valid, _ = split_quarantine(full_rows(feeds, zone_table(wh.spark)))
+    copy = F.row_number().over(Window.partitionBy(*UNIFIED_COLUMNS).orderBy(F.lit(1))).alias("_copy")
+    wh.replace(CORRECTIONS, fxops.spend_changes(valid, changed).select("*", copy))
+    days = sorted(r[0] for r in wh.read(CORRECTIONS).select(stored_day(F.col("timestamp_utc"))).distinct().collect())
+    stored = wh.read_days(UNIFIED, days).select("*", copy)
+    new = wh.read(CORRECTIONS).select(*[F.col(c).alias(f"_new_{c}") for c in (*UNIFIED_COLUMNS, "_copy")], "source_currency", "rate", "spend_after")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in (*UNIFIED_COLUMNS, "_copy")])
+    matched = stored.join(new, same, "left")
+    found = F.col("_new__copy").isNotNull()
+    wh.replace(
+        BACKFILLED, matched.filter(found).select("platform", "ad_id", "timestamp_utc", "source_currency", "rate", F.col("spend").alias("spend_before"), "spend_after")
+    )
+    spend = F.when(found, F.col("spend_after")).otherwise(F.col("spend"))
+    corrected = matched.select(*[spend.alias(c) if c == "spend" else F.col(c) for c in UNIFIED_COLUMNS])
+    wh.stage({**({UNIFIED: by_day(corrected)} if days else {}), FX_TABLE: fx}, days)
+    finish_staged(wh)
+    wh.drop(CORRECTIONS)
+    return wh.read(BACKFILLED)
+
+
 def model_star(wh: Warehouse, profile: str, enforce_constraints: bool = False) -> DataFrame | None:
     """Load the star from the warehouse's ``unified_ads``; returns the view."""
     return star.model_star(wh, wh.read(UNIFIED), profile, enforce_constraints)

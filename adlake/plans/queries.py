@@ -29,7 +29,7 @@ from adlake.sources.csv_files import read_typed_csv
 from adlake.sources.feeds import fx_rates, parquet_table, raw_feeds
 from adlake.sources.warehouse import Warehouse
 from adlake.specs import BASIC_PLATFORMS, DEVICE_PLATFORMS, FEEDS, FULL_PLATFORMS
-from adlake.streaming import landing, lifecycle, monitor, relay
+from adlake.streaming import balance, landing, lifecycle, monitor, relay
 from adlake.streaming import decode
 from adlake.streaming.messages import encode_messages, publish, read_published
 
@@ -313,6 +313,15 @@ def ad_performance_report(spark, folder):
     return reports.ad_performance(wh, star.fact_denorm(wh))
 
 
+def ad_spend_alerts(spark, folder):
+    return reports.spend_alerts(model_star_full(spark, folder))
+
+
+def spend_by_status_in_force(spark, folder):
+    wh = full_warehouse(spark, folder)
+    return reports.spend_by_status_in_force(star.fact_denorm(wh), ad_lifecycle_history(spark, folder), wh.read("dim_time"))
+
+
 def delivery_change_report(spark, folder):
     """What the delivery in ``next_exports`` changes against the folder's exports."""
     tables = deliveries.split_delivery(parquet_table(spark, folder, DELIVERY))
@@ -399,6 +408,14 @@ def reset_star_schema(spark, folder):
     return spark.createDataFrame(rows, "object_name string, present boolean")
 
 
+def release_quarantined_rows(spark, folder):
+    """A full load of its own, whose rows with status QUARANTINED are then released; returns its view."""
+    configure_session(spark)
+    wh = Warehouse.create(spark, "adlake_release")
+    pipelines.run_etl_full(wh, folder)
+    return jobs.release_quarantined(wh, wh.read(FX_TABLE))
+
+
 def rerun_star_load(spark, folder):
     """Load the same unified rows twice into a star of its own; returns its members."""
     wh, unified = _fresh_star(spark, folder, "adlake_rerun")
@@ -455,6 +472,14 @@ def monitor_lifecycle_totals(spark, folder):
     return lifecycle.read_lifecycle_totals(wh, "lifecycle_totals")
 
 
+def monitor_lost_messages(spark, folder):
+    """Ads and times of which the two topics have different numbers of messages."""
+    configure_session(spark)
+    wh = Warehouse.create(spark, "adlake_balance")
+    balance.start_message_counts(monitor.record_stream(spark, _record_source(folder)), wh, "message_counts", f"{wh.location}/_checkpoints/balance").awaitTermination()
+    return balance.lost_messages(wh, "message_counts")
+
+
 def land_status_topic(spark, folder):
     """The current state of every ad and hour after all status messages have arrived."""
     configure_session(spark)

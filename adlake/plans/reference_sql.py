@@ -473,6 +473,14 @@ AD_PERFORMANCE_SQL = (
     " 1000 * spend_usd::DOUBLE / nullif(impressions, 0) AS cpm_usd, rank() OVER (PARTITION BY platform ORDER BY spend_usd DESC) AS spend_rank FROM ads"
 )
 
+AD_SPEND_ALERTS_SQL = (
+    f"WITH {FULL_CTES}, daily AS (SELECT platform, ad_id, CAST(timestamp_utc AS DATE) AS day, sum(spend) AS spend FROM converted GROUP BY 1, 2, 3)"
+    " SELECT d.platform, d.ad_id, d.day, CAST(d.spend AS DECIMAL(38,6)) AS spend_usd, count(*) AS baseline_days,"
+    " CAST(sum(b.spend) AS DECIMAL(38,6)) AS baseline_spend_usd FROM daily d JOIN daily b ON b.platform = d.platform"
+    " AND b.ad_id IS NOT DISTINCT FROM d.ad_id AND b.day BETWEEN d.day - 28 AND d.day - 1"
+    " GROUP BY d.platform, d.ad_id, d.day, d.spend HAVING count(*) >= 7 AND d.spend * count(*) > 5 * sum(b.spend)"
+)
+
 FX_QUOTE_QUALITY_SQL = (
     f"WITH q AS (SELECT fx_hour_utc, date_trunc('hour', fx_hour_utc) AS h, upper({_trim('quote_currency')}) AS currency,"
     " CAST(rate AS DECIMAL(18,8)) AS rate FROM raw_fx_rates_hourly),"
@@ -604,6 +612,7 @@ SQL_BY_QUERY = {
     "verify_warehouse": VERIFY_WAREHOUSE_SQL,
     "check_quarantine_separation": CHECK_QUARANTINE_SEPARATION_SQL,
     "ad_performance_report": AD_PERFORMANCE_SQL,
+    "ad_spend_alerts": AD_SPEND_ALERTS_SQL,
     "restated_ad_hours": RESTATED_AD_HOURS_SQL,
     "fx_quote_quality": FX_QUOTE_QUALITY_SQL,
     "quarantine_feeds_basic": QUARANTINE_ROWS_BASIC_SQL,

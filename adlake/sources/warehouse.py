@@ -19,6 +19,7 @@ from adlake.session import configure_session, new_run_folder
 
 DAY, NO_DAY = "stored_day", "none"
 TASKS_PER_SHARE = 8
+STAGED = "_staged_changes"
 
 
 def stored_day(time: Column) -> Column:
@@ -157,6 +158,42 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {partition}")
         self._written(table)
 
+    def stage(self, frames: dict[str, DataFrame], days: list[str]) -> None:
+        """Write new contents of several tables without changing any of them yet.
+
+        Frames by day hold ``days`` only; others hold a whole table. What was written is noted
+        in the warehouse, so that a change that is interrupted can be completed later.
+        """
+        notes = []
+        for table, df in frames.items():
+            folder = f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
+            if DAY in df.columns:
+                dealt_by_day(df).write.partitionBy(DAY).parquet(folder)
+                notes += [(table, folder, day) for day in days]
+            else:
+                df.write.parquet(folder)
+                notes.append((table, folder, None))
+        self.replace(STAGED, self.spark.createDataFrame(notes, "name string, folder string, day string").coalesce(1))
+
+    def apply_staged(self) -> list[str]:
+        """Put staged contents in place and return their days; doing it again changes nothing.
+
+        The note stays until ``forget_staged``, when all that depends on the tables is done.
+        """
+        if not self.exists(STAGED):
+            return []
+        notes = self.read(STAGED).collect()
+        for table, folder in sorted({(r.name, r.folder) for r in notes}):
+            days = sorted(r.day for r in notes if r.name == table and r.day is not None)
+            if days:
+                self._point_days(table, self.spark.table(self.name(table)), folder, days)
+            else:
+                self.register_parquet(table, folder)
+        return sorted({r.day for r in notes if r.day is not None})
+
+    def forget_staged(self) -> None:
+        self.drop(STAGED)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matching columns by name."""
         writer = df.write
