@@ -23,21 +23,24 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def merge_digest_runs(digests: DataFrame, keep: str = "smallest", runs: int = RUNS, fan_in: int = FAN_IN) -> DataFrame:
     """One row per distinct text: ``_keep`` (the id that stays) and ``_size`` (its rows).
 
-    Every input partition is a run. In each round, ``fan_in`` neighbouring runs exchange
-    their digests and merge into one, keeping per digest the retained id and the row
-    count; the rounds end when one run, spread over all tasks by digest, is left. Spark
-    merges each task's own digests before it sends them, so a text with a third of all
-    rows reaches the next round as one row per task. A digest is SHA-256 verified by the
-    text's length and a second, independent hash.
+    Every input partition is sorted into a run of digests. In each round, ``fan_in``
+    neighbouring runs exchange their digests and merge into one sorted run, keeping per
+    digest the retained id and the row count; the rounds end when one run, spread over all
+    tasks by digest, is left. Equal digests are neighbours in a sorted run, so each task
+    merges its own before it sends them: a text with a third of all rows reaches the next
+    round as one row per task, and a task holds one digest in memory at a time. A digest is
+    SHA-256 verified by the text's length and a second, independent hash.
     """
     retain = {"smallest": F.min, "largest": F.max}[keep]
+    # Spark aggregates a struct by sorting its input, a plain number by hashing. Rows without an id don't count.
+    kept = F.when(F.col("_keep").isNotNull(), F.struct("_keep"))
     level = digests.select((F.spark_partition_id() % runs).alias("_run"), *_DIGEST, F.col("_id").alias("_keep"), F.lit(1).cast("long").alias("_size"))
     while True:
         runs = -(-runs // fan_in)
         level = (
             level.withColumn("_run", F.floor(F.col("_run") / fan_in))
             .groupBy("_run", *_DIGEST)
-            .agg(retain("_keep").alias("_keep"), F.sum("_size").alias("_size"))
+            .agg(retain(kept)["_keep"].alias("_keep"), F.sum("_size").alias("_size"))
         )
         if runs == 1:
             return level.drop("_run")

@@ -30,6 +30,13 @@ def test_many_runs_and_a_hot_text(spark):
         assert sorted((r._keep, r._size) for r in merged) == sorted({v[:2] for v in expected(texts, min).values()})
 
 
+def test_every_round_merges_sorted_runs(spark):
+    merged = merge_digest_runs(_digests(documents(spark, TEXTS), "doc_id", "text"), runs=16, fan_in=4)
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    # Two rounds, each merging within the tasks before the exchange and again behind it.
+    assert plan.count("SortAggregate") == 4 and "HashAggregate" not in plan
+
+
 def test_rows_that_stay_keep_their_columns(spark):
     df = documents(spark, TEXTS + ["a", None], list(range(len(TEXTS))) + [0, None]).selectExpr("doc_id", "text", "'k' as _keep", "1 as _size")
     kept = drop_exact_duplicates(df)
