@@ -2,10 +2,12 @@
 
 Each kind has a pattern and a rule that its matches must pass. Matches that pass are
 always reported. The others get votes from three labelers: the rule itself, a gazetteer
-of values in real use, and the words before the match. Expectation-maximisation
+of values in real use, and the words before the match. E-mail addresses and phone numbers
+are also written in ways that their patterns don't cover; such spans are proposed from the
+words around them, and the rule has no vote on them. Expectation-maximisation
 estimates how reliable each labeler is from how they agree over the whole corpus, and a
 logistic classifier trained on its estimates decides which of the failing matches are
-reported as well. Only counts of vote patterns, a few dozen rows, reach the driver.
+reported as well, and which proposed ones. Only counts of vote patterns, a few dozen rows, reach the driver.
 """
 
 from __future__ import annotations
@@ -25,6 +27,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Spans that only the other labelers can judge: addresses written out ("ann (at) example (dot) org"),
+# and numbers without a leading plus behind a word for a telephone.
+PROPOSALS = {
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[(\[](?i:at)[)\]]\x20?[A-Za-z0-9-]++(?:(?:\.|\x20?[(\[](?i:dot)[)\]]\x20?)[A-Za-z0-9-]++)++",
+    "phone": r"(?=[(0-9])(?<=(?i:phone|tel|call|mobile|fax|tel[eé]fono)[^\w+(]{1,3})\(?[0-9](?:[\x20()./-]{0,2}[0-9]){6,14}(?![0-9])",
+}
 # Shorter digit runs are neither cards nor worth a vote.
 _LEAST_CARD_DIGITS = 12
 
@@ -35,6 +43,8 @@ GAZETTEER = {
     "card": r"^(4|5[1-5]|2[2-7]|3[47]|6[05])",
     "phone": r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
 }
+# The same for proposals: the domain may be written out; numbers start with a trunk zero or an area code.
+PROPOSALS_GAZETTEER = {"email": r"(?i)[^a-z](com|org|net|edu|gov|info|io|de|fr|es|uk|it|nl|eu)$", "phone": r"^\(?(0[1-9]|[2-9])"}
 CUES = {
     "email": r"(?i)(e-?mail|contact|write to|correo|courriel)\W*$",
     "ip": r"(?i)(\bip|address|host|server|client)\W*$",
@@ -96,17 +106,18 @@ def passes_rule(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _candidate(kind: str) -> Callable[[Column], Column]:
+def _candidate(kind: str, proposed: bool = False) -> Callable[[Column], Column]:
     """A match with its votes: 1 for, 0 against, -1 none."""
+    gazetteer = (PROPOSALS_GAZETTEER if proposed else GAZETTEER)[kind]
 
     def vote(m: Column) -> Column:
         value = m["value"]
-        known = value.rlike(GAZETTEER[kind]) if kind != "card" else _digits(value).rlike(GAZETTEER[kind])
+        known = (_digits(value) if kind == "card" else value).rlike(gazetteer)
         return F.struct(
             m["first"].alias("first"),
             m["last"].alias("last"),
             F.lit(KINDS.index(kind)).alias("kind"),
-            passes_rule(kind, value).cast("int").alias("rule"),
+            (F.lit(-1) if proposed else passes_rule(kind, value).cast("int")).alias("rule"),
             known.cast("int").alias("known"),
             F.when(m["before"].rlike(CUES[kind]), 1).when(m["before"].rlike(COUNTER_CUES), 0).otherwise(-1).alias("cue"),
             F.least(F.length(_digits(value)), F.lit(20)).alias("size"),
@@ -116,13 +127,15 @@ def _candidate(kind: str) -> Callable[[Column], Column]:
 
 
 def candidates(text: Column) -> Column:
-    """Every match of every kind's pattern, with the labelers' votes."""
+    """Every match of every kind's pattern and every proposal, with the labelers' votes."""
     found = []
     for kind in KINDS:
         hits = matches(text, PATTERNS[kind])
         if kind == "card":
             hits = F.filter(hits, lambda m: F.length(_digits(m["value"])) >= _LEAST_CARD_DIGITS)
         found.append(F.transform(hits, _candidate(kind)))
+        if kind in PROPOSALS:
+            found.append(F.transform(matches(text, PROPOSALS[kind]), _candidate(kind, proposed=True)))
     return F.concat(*found)
 
 

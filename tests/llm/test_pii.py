@@ -41,6 +41,14 @@ def test_base_spans_match_the_plain_patterns(spark):
         assert set(filter(None, r.base_spans.split(","))) <= set(r.spans.split(","))
 
 
+def test_context_proposes_spans_that_the_patterns_lack(spark):
+    plain = ["write to ann.lee@example.org", "phone +1 (377) 555-0271", "no data"] * 10
+    texts = ["my phone: (377) 555-0271.", "email ann.lee (at) example (dot) org now", "order 3775550271", "phone +1 (377) 555-0272", "call 12 times, 3 (at) noon"]
+    rows = personal_data(documents(spark, texts + plain)).orderBy("doc_id").collect()[: len(texts)]
+    assert [r.spans for r in rows] == ["phone:10:24", "email:6:36", "", "phone:6:23", ""]
+    assert [r.base_spans for r in rows] == ["", "", "", "phone:6:23", ""]
+
+
 def test_agreeing_labelers_are_trusted():
     # The third labeler votes at random; the first two agree.
     votes = {(y, y, v): 100 for y in (0, 1) for v in (0, 1)} | {(1, 0, 1): 5}
