@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adlake.functions.money import TOTAL_MONEY
 from adlake.operators import fx as fxops
 from adlake.operators.standardize import split_quarantine
-from adlake.schemas import FX_TABLE
+from adlake.schemas import FX_TABLE, UNIFIED_COLUMNS
 from adlake.specs import FEEDS
 
 AD_HOUR = ["platform", "ad_id", "timestamp_utc"]
@@ -65,3 +65,29 @@ def restate(stored: DataFrame, delivered: DataFrame, replacement: DataFrame) ->
     """``stored`` without the ad-hours that ``delivered`` has, and with the rows of ``replacement``."""
     hours = delivered.select(*AD_HOUR).distinct()
     return stored.join(hours, AD_HOUR, "left_anti").select(*stored.columns).unionByName(replacement.select(*stored.columns))
+
+
+def changed_hours(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ad-hours whose unified rows differ; equal rows have to occur equally often."""
+    both = before.select(*UNIFIED_COLUMNS, F.lit(-1).alias("_change")).unionByName(after.select(*UNIFIED_COLUMNS, F.lit(1).alias("_change")))
+    return both.groupBy(*UNIFIED_COLUMNS).agg(F.sum("_change").alias("_change")).filter("_change <> 0").select(*AD_HOUR).distinct()
+
+
+def replaced_rows(stored: dict[str, DataFrame], hours: DataFrame) -> DataFrame:
+    """What has to be kept so that new rows of ``hours`` can be withdrawn.
+
+    These are the stored rows of these ad-hours, with the table that they are ``held_in``,
+    and one row without a table for each ad-hour, since it may have had no rows before.
+    """
+    kept = hours.withColumn("held_in", F.lit(None).cast("string"))
+    for table, rows in stored.items():
+        earlier = rows.join(hours, AD_HOUR, "left_semi").withColumn("held_in", F.lit(table))
+        kept = earlier.select(*UNIFIED_COLUMNS, "held_in").unionByName(kept, allowMissingColumns=True)
+    return kept
+
+
+def rows_to_send(hours: DataFrame, unified: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The unified rows of ``hours``; for an ad-hour that has none left, its quarantined rows."""
+    current = unified.join(hours, AD_HOUR, "left_semi").select(*UNIFIED_COLUMNS)
+    emptied = hours.join(unified.select(*AD_HOUR), AD_HOUR, "left_anti")
+    return current.unionByName(quarantined.join(emptied, AD_HOUR, "left_semi").select(*UNIFIED_COLUMNS))

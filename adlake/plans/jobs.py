@@ -25,7 +25,7 @@ from adlake.operators.standardize import (
     standardize_full,
     union_feeds,
 )
-from adlake.schemas import FX_TABLE, UNIFIED_COLUMNS, UNIFIED_SCHEMA
+from adlake.schemas import FX_TABLE, UNIFIED_COLUMNS, UNIFIED_SCHEMA, VIEW_COLUMNS
 from adlake.sources.warehouse import DAY, Warehouse, stored_day
 from adlake.specs import BASIC_PLATFORMS, DEVICE_PLATFORMS, FEEDS, FULL_PLATFORMS
 
@@ -34,6 +34,9 @@ UNIFIED_CSV = "unified_ads_csv"
 STANDARDIZED = "_standardized_rows"
 HELD_STATUS, VALID_STATUS = "QUARANTINED", "VALIDATED"
 CORRECTIONS, BACKFILLED = "_spend_corrections", "backfilled_spend"
+# What deliveries replaced, the deliveries that can be withdrawn, and the ad-hours whose changes were not published yet.
+REPLACED, LOADS, UNPUBLISHED = "replaced_rows", "delivery_loads", "unpublished_ad_hours"
+NEWLY_REPLACED = "_newly_replaced_rows"
 
 
 def csv_export_name(table: str) -> str:
@@ -74,6 +77,8 @@ def standardize_feeds_full(
     valid, quarantined = split_quarantine(wh.read(STANDARDIZED))
     converted = fxops.convert_full(valid, fxops.prepare_rates(fx))
     wh.forget_staged()  # what an interrupted change of the earlier rows left
+    for table in (REPLACED, LOADS, UNPUBLISHED):
+        wh.drop(table)  # they belong to the earlier rows too
     wh.replace_together({UNIFIED: by_day(conform(converted)), QUARANTINE: by_day(conform(quarantined))})
     wh.drop(STANDARDIZED)
     if export_csv:
@@ -102,29 +107,121 @@ def transform_feeds_basic(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFr
     wh.replace_by_outcome(stored, F.when(kept, UNIFIED).otherwise(QUARANTINE), {UNIFIED: UNIFIED_COLUMNS, QUARANTINE: REJECT_COLUMNS})
 
 
-def load_delivery(wh: Warehouse, tables: dict[str, DataFrame], fx: DataFrame) -> DataFrame | None:
+def _days(rows: DataFrame) -> list[str]:
+    return sorted(r[0] for r in rows.select(stored_day(F.col("timestamp_utc"))).distinct().collect())
+
+
+def _loads(wh: Warehouse) -> dict[tuple[int, str, str], int]:
+    """How many rows were kept for each load, delivery name and platform: a handful of entries per delivery."""
+    return {(r.load, r.delivery, r.platform): r.kept_rows for r in wh.read(LOADS).collect()} if wh.exists(LOADS) else {}
+
+
+def _loads_table(wh: Warehouse, loads: dict[tuple[int, str, str], int]) -> DataFrame:
+    return wh.spark.createDataFrame([(*key, n) for key, n in loads.items()], "load int, delivery string, platform string, kept_rows bigint").coalesce(1)
+
+
+def _unpublished(wh: Warehouse, changed: DataFrame) -> DataFrame:
+    """All ad-hours to publish, once those in ``changed`` have changed too."""
+    changed = changed.select(*deliveries.AD_HOUR)
+    return (wh.read(UNPUBLISHED).unionByName(changed) if wh.exists(UNPUBLISHED) else changed).distinct()
+
+
+def load_delivery(wh: Warehouse, tables: dict[str, DataFrame], fx: DataFrame, delivery: str = "latest") -> DataFrame:
     """Merge a later delivery of exports into a full-profile warehouse; returns the view.
 
     ``tables`` are the delivered exports by table name and ``fx`` all quotes, old and new.
     Delivered rows replace every stored row of their ad-hours, so loading a delivery
     again changes nothing. Only the days that it has rows of are read and written anew.
-    If it can't be standardized, all tables stay as they were.
+    If it can't be standardized, all tables stay as they were. If it is interrupted later,
+    the next change of the warehouse completes it.
+
+    Replaced rows are kept, so that :func:`withdraw_export` can bring them back by the name
+    of the ``delivery``. Loading the same delivery twice in a row keeps what the first load replaced.
     """
     finish_staged(wh)
     wh.replace(STANDARDIZED, full_rows(deliveries.timed_feeds(tables), zone_table(wh.spark)))
     delivered = wh.read(STANDARDIZED)
-    days = sorted(r[0] for r in delivered.select(stored_day(F.col("timestamp_utc"))).distinct().collect())
-    valid, quarantined = split_quarantine(delivered)
-    converted = fxops.convert_full(valid, fxops.prepare_rates(fx))
-    wh.replace_together(
+    days = _days(delivered)
+    if days:
+        valid, quarantined = split_quarantine(delivered)
+        converted = conform(fxops.convert_full(valid, fxops.prepare_rates(fx)))
+        stored = {table: wh.read_days(table, days) for table in (UNIFIED, QUARANTINE)}
+        hours = delivered.select(*deliveries.AD_HOUR).distinct()
+
+        loads = _loads(wh)
+        last = max((load for load, *_ in loads), default=0)
+        load = last if any((n, name) == (last, delivery) for n, name, _ in loads) else last + 1
+        if not wh.exists(REPLACED):
+            wh.create_by_day(REPLACED, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in UNIFIED_SCHEMA) + ", held_in string, load int")
+        kept = wh.read_days(REPLACED, days)
+        known = kept.filter((F.col("load") == load) & F.col("held_in").isNull())
+        new = deliveries.replaced_rows(stored, hours.join(known, deliveries.AD_HOUR, "left_anti"))
+        wh.replace(NEWLY_REPLACED, new.withColumn("load", F.lit(load)))
+        for r in wh.read(NEWLY_REPLACED).groupBy("platform").agg(F.count("*").alias("n")).collect():
+            loads[load, delivery, r.platform] = loads.get((load, delivery, r.platform), 0) + r.n
+
+        before = stored[UNIFIED].join(hours, deliveries.AD_HOUR, "left_semi")
+        wh.stage(
+            {
+                UNIFIED: by_day(deliveries.restate(stored[UNIFIED], delivered, converted)),
+                QUARANTINE: by_day(deliveries.restate(stored[QUARANTINE], delivered, conform(quarantined))),
+                REPLACED: by_day(kept.unionByName(wh.read(NEWLY_REPLACED))),
+                LOADS: _loads_table(wh, loads),
+                UNPUBLISHED: _unpublished(wh, deliveries.changed_hours(before, converted)),
+            },
+            days,
+        )
+        finish_staged(wh)
+        wh.drop(NEWLY_REPLACED)
+    wh.drop(STANDARDIZED)
+    return star.fact_denorm(wh)
+
+
+def withdraw_export(wh: Warehouse, platform: str, delivery: str = "latest") -> DataFrame:
+    """Take one platform's export of a loaded delivery back out of the warehouse; returns the view.
+
+    All rows of the ad-hours that it delivered leave, and the rows that it had replaced come
+    back as they were then. Other exports of the delivery and all dimension members stay. An export
+    that was withdrawn before, or never loaded, changes nothing. If the replaced rows are not all there any more
+    (``LookupError``), or a later delivery has restated one of the ad-hours and has to be
+    withdrawn first (``ValueError``), the warehouse stays as it is.
+    """
+    finish_staged(wh)
+    loads = _loads(wh)
+    key = max((k for k in loads if k[1:] == (delivery, platform)), default=None)
+    if key is None:
+        return star.fact_denorm(wh)
+    if not wh.exists(REPLACED):
+        raise LookupError(f"the rows that the {platform} export of delivery {delivery} replaced are gone")
+    own = (F.col("load") == key[0]) & (F.col("platform") == platform)
+    kept = wh.read(REPLACED).filter(own)
+    if kept.count() != loads.pop(key):
+        raise LookupError(f"the rows that the {platform} export of delivery {delivery} replaced are gone")
+    hours = kept.filter("held_in is null").select(*deliveries.AD_HOUR)
+    if not wh.read(REPLACED).filter(F.col("load") > key[0]).join(hours, deliveries.AD_HOUR, "left_semi").isEmpty():
+        raise ValueError(f"a later delivery restates ad-hours of the {platform} export of delivery {delivery}: withdraw that one first")
+    days = _days(hours)
+    earlier = {table: kept.filter(F.col("held_in") == table) for table in (UNIFIED, QUARANTINE)}
+    withdrawn = wh.read_days(UNIFIED, days).join(hours, deliveries.AD_HOUR, "left_semi")
+    wh.stage(
         {
-            UNIFIED: by_day(deliveries.restate(wh.read_days(UNIFIED, days), delivered, conform(converted))),
-            QUARANTINE: by_day(deliveries.restate(wh.read_days(QUARANTINE, days), delivered, conform(quarantined))),
+            **{table: by_day(deliveries.restate(wh.read_days(table, days), hours, rows)) for table, rows in earlier.items()},
+            REPLACED: by_day(wh.read_days(REPLACED, days).filter(~own)),
+            LOADS: _loads_table(wh, loads),
+            UNPUBLISHED: _unpublished(wh, deliveries.changed_hours(withdrawn, earlier[UNIFIED])),
         },
         days,
     )
-    wh.drop(STANDARDIZED)
-    return star.model_star(wh, wh.read_days(UNIFIED, days), star.FULL, days=days)
+    finish_staged(wh)
+    return star.fact_denorm(wh)
+
+
+def unpublished_rows(wh: Warehouse) -> DataFrame:
+    """The rows to send for all ad-hours that changed since the last publication."""
+    finish_staged(wh)
+    hours = wh.read(UNPUBLISHED) if wh.exists(UNPUBLISHED) else wh.read(UNIFIED).select(*deliveries.AD_HOUR).limit(0)
+    days = _days(hours)
+    return deliveries.rows_to_send(hours, wh.read_days(UNIFIED, days), wh.read_days(QUARANTINE, days)).select(*VIEW_COLUMNS)
 
 
 def finish_staged(wh: Warehouse) -> None:
@@ -144,11 +241,12 @@ def release_quarantined(wh: Warehouse, fx: DataFrame, status: str = HELD_STATUS)
     """
     finish_staged(wh)
     passed = F.col("pipeline_status").eqNullSafe(F.lit(status))
-    days = sorted(r[0] for r in wh.read(QUARANTINE).filter(passed).select(stored_day(F.col("timestamp_utc"))).distinct().collect())
+    days = _days(wh.read(QUARANTINE).filter(passed))
     if days:
         held = wh.read_days(QUARANTINE, days)
         released = fxops.convert_full(held.filter(passed).withColumn("pipeline_status", F.lit(VALID_STATUS)), fxops.prepare_rates(fx))
-        wh.stage({UNIFIED: by_day(wh.read_days(UNIFIED, days).unionByName(conform(released))), QUARANTINE: by_day(held.filter(~passed))}, days)
+        unified = by_day(wh.read_days(UNIFIED, days).unionByName(conform(released)))
+        wh.stage({UNIFIED: unified, QUARANTINE: by_day(held.filter(~passed)), UNPUBLISHED: _unpublished(wh, held.filter(passed))}, days)
         finish_staged(wh)
     return star.fact_denorm(wh)
 
@@ -167,7 +265,7 @@ def backfill_rates(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFrame) ->
     valid, _ = split_quarantine(full_rows(feeds, zone_table(wh.spark)))
     copy = F.row_number().over(Window.partitionBy(*UNIFIED_COLUMNS).orderBy(F.lit(1))).alias("_copy")
     wh.replace(CORRECTIONS, fxops.spend_changes(valid, changed).select("*", copy))
-    days = sorted(r[0] for r in wh.read(CORRECTIONS).select(stored_day(F.col("timestamp_utc"))).distinct().collect())
+    days = _days(wh.read(CORRECTIONS))
     stored = wh.read_days(UNIFIED, days).select("*", copy)
     new = wh.read(CORRECTIONS).select(*[F.col(c).alias(f"_new_{c}") for c in (*UNIFIED_COLUMNS, "_copy")], "source_currency", "rate", "spend_after")
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_new_{c}")) for c in (*UNIFIED_COLUMNS, "_copy")])
@@ -178,7 +276,7 @@ def backfill_rates(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFrame) ->
     )
     spend = F.when(found, F.col("spend_after")).otherwise(F.col("spend"))
     corrected = matched.select(*[spend.alias(c) if c == "spend" else F.col(c) for c in UNIFIED_COLUMNS])
-    wh.stage({**({UNIFIED: by_day(corrected)} if days else {}), FX_TABLE: fx}, days)
+    wh.stage({**({UNIFIED: by_day(corrected), UNPUBLISHED: _unpublished(wh, wh.read(BACKFILLED))} if days else {}), FX_TABLE: fx}, days)
     finish_staged(wh)
     wh.drop(CORRECTIONS)
     return wh.read(BACKFILLED)

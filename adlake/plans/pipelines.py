@@ -56,3 +56,20 @@ def refresh_and_publish(wh: Warehouse, exports_folder: str, bus: str, fmt: str =
     messages = encode_messages(view)
     publish(messages, fmt=fmt, path=bus, options=options)
     return messages
+
+
+SENT = "sent_changes"
+
+
+def publish_changes(wh: Warehouse, bus: str | None = None, fmt: str = "parquet", options=None) -> DataFrame:
+    """Publish to both topics only what changed since the last call, given that the first full load was published.
+
+    Deliveries, withdrawn exports, released rows and late exchange rates note the ad-hours
+    that they change. All current rows of these are sent; an ad-hour whose rows are all
+    quarantined by now is sent as it is in quarantine. Returns the rows sent. The notes go only when
+    all was sent, so what a failed call was to send goes out with the next one.
+    """
+    wh.replace(SENT, jobs.unpublished_rows(wh))
+    publish(encode_messages(wh.read(SENT)), fmt=fmt, path=bus, options=options)
+    wh.drop(jobs.UNPUBLISHED)
+    return wh.read(SENT)

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlake.operators import deliveries, star
-from adlake.plans import jobs
+from adlake.plans import jobs, pipelines
 from adlake.schemas import UNIFIED_SCHEMA
+from adlake.session import new_run_folder
 from adlake.sources.warehouse import Warehouse
+from adlake.streaming.messages import read_published
 
 RATES = "fx_hour_utc timestamp_ntz, quote_currency string, rate decimal(18,8), quotes bigint"
 
@@ -87,3 +89,71 @@ def test_a_delivery_that_fails_leaves_all_days(spark):
     with pytest.raises(Exception, match="cannot convert"):
         jobs.load_delivery(wh, {"raw_meta_ads_hourly": bad}, rates)
     assert [r.clicks for r in star.fact_denorm(wh).collect()] == [r.clicks for r in wh.read(jobs.UNIFIED).collect()] == [1]
+
+
+DAY1, DAY2, DAY3 = (f"2024-01-0{d} 05:00:00" for d in (1, 2, 3))
+
+
+def loaded(spark, label, *first):
+    """A warehouse with one meta feed, and a function that loads later meta exports into it."""
+    wh, rates = Warehouse.create(spark, label), spark.createDataFrame([], QUOTES)
+    jobs.standardize_feeds_full(wh, {"meta": meta_feed(spark, *first)}, rates, export_csv=False)
+    jobs.model_star(wh, "full")
+    return wh, lambda name, *rows: jobs.load_delivery(wh, {"raw_meta_ads_hourly": meta_feed(spark, *rows)}, rates, name)
+
+
+def stored(wh):
+    """Ads and clicks in the view and in quarantine."""
+    return tuple(sorted((r.ad_id, r.clicks) for r in t.collect()) for t in (star.fact_denorm(wh), wh.read(jobs.QUARANTINE)))
+
+
+def test_a_withdrawn_export_gives_back_what_it_replaced(spark):
+    first = [("a", DAY1, 1, "VAL"), ("a", DAY1, 1, "VAL"), ("b", DAY2, 2, "QRN"), ("c", DAY2, 3, "VAL"), (None, DAY2, 4, "VAL")]
+    wh, load = loaded(spark, "test_withdraw", *first)
+    before, members = stored(wh), set(star.dimension_members(wh).collect())
+    faulty = [("a", DAY1, 10, "QRN"), ("b", DAY2, 20, "VAL"), (None, DAY2, 40, "VAL"), ("new", DAY3, 50, "VAL")]
+    for _ in range(2):  # loaded twice, it still gives back the first rows
+        load("faulty", *faulty)
+    assert stored(wh) == ([("None", 40), ("b", 20), ("c", 3), ("new", 50)], [("a", 10)])
+    assert members < set(star.dimension_members(wh).collect())
+    for _ in range(2):  # withdrawing again changes nothing
+        jobs.withdraw_export(wh, "meta", "faulty")
+        assert stored(wh) == before
+    load("faulty", ("a", DAY1, 7, "VAL"))
+    assert stored(wh) == ([("None", 4), ("a", 7), ("c", 3)], [("b", 2)])
+    jobs.withdraw_export(wh, "meta", "faulty")
+    assert stored(wh) == before
+
+
+def test_an_export_is_not_withdrawn_under_a_later_one_or_without_its_replaced_rows(spark):
+    wh, load = loaded(spark, "test_refuse", ("a", DAY1, 1, "VAL"), ("b", DAY2, 2, "VAL"))
+    load("one", ("a", DAY1, 10, "VAL"), ("b", DAY2, 20, "VAL"))
+    load("two", ("b", DAY2, 200, "VAL"))
+    with pytest.raises(ValueError, match="later delivery"):
+        jobs.withdraw_export(wh, "meta", "one")
+    assert stored(wh)[0] == [("a", 10), ("b", 200)]
+    jobs.withdraw_export(wh, "meta", "two")
+    assert stored(wh)[0] == [("a", 10), ("b", 20)]
+    wh.sql(f"ALTER TABLE {wh.name(jobs.REPLACED)} DROP PARTITION (stored_day = '2024-01-01')")
+    with pytest.raises(LookupError, match="gone"):
+        jobs.withdraw_export(wh, "meta", "one")
+    assert stored(wh)[0] == [("a", 10), ("b", 20)]
+
+
+def test_only_changed_ad_hours_are_published(spark):
+    first = [("same", DAY1, 1, "VAL"), ("fewer", DAY1, 2, "VAL"), ("fewer", DAY1, 2, "VAL"), ("held", DAY2, 3, "VAL"), ("other", DAY2, 4, "VAL"), ("bad", DAY2, 5, "QRN")]
+    wh, load = loaded(spark, "test_changes", *first)
+    delivery = [("same", DAY1, 1, "VAL"), ("fewer", DAY1, 2, "VAL"), ("held", DAY2, 3, "QRN"), ("new", DAY3, 6, "VAL"), ("new", DAY3, 6, "VAL"), ("bad", DAY2, 7, "QRN")]
+    load("next", *delivery)
+    with pytest.raises(ValueError, match="needs a path"):
+        pipelines.publish_changes(wh)  # fails to send, so the next call does
+    bus = new_run_folder(spark, "bus")
+    sent = pipelines.publish_changes(wh, bus)
+    assert sorted((r.ad_id, r.clicks) for r in sent.collect()) == [("fewer", 2), ("held", 3), ("new", 6), ("new", 6)]
+    assert sorted((r.topic, bytes(r.key).decode()) for r in read_published(spark, bus).collect()) == [
+        (topic, ad) for topic in ("ad_lifecycle_events", "ad_pipeline_status") for ad in ("fewer", "held", "new", "new")
+    ]
+    load("next", *delivery)
+    assert pipelines.publish_changes(wh, bus).isEmpty()
+    jobs.withdraw_export(wh, "meta", "next")
+    assert sorted((r.ad_id, r.clicks) for r in pipelines.publish_changes(wh, bus).collect()) == [("fewer", 2), ("fewer", 2), ("held", 3)]
