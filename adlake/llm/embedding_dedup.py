@@ -5,11 +5,14 @@ For unit vectors, a cosine of at least ``c`` is a distance of at most
 their cells in a grid of side ``eps`` over the leading ones. The sorted sequence is cut
 into blocks; intervals of blocks are joined recursively, and a pair of intervals whose
 bounding boxes are further apart than ``eps`` is dropped with all that is below it.
-Only the vectors of the pairs of blocks that are left are compared.
+Only the vectors of the pairs of blocks that are left are compared. Blocks meet by
+reading the stored ones again, not by a shuffle, so disk use grows with the vectors
+and not with the pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +26,8 @@ MIN_COSINE = 0.9
 BLOCK_ROWS = 2048
 GRID_DIMENSIONS = 8
 FAN_OUT = 8
+STRIP_BYTES = 64_000_000  # vectors that a task holds while others pass by
+MERGE_ROWS = 1_000_000
 _SLACK = 1e-4  # single-precision products only preselect; double precision decides
 
 
@@ -146,28 +151,61 @@ def _block_pairs(boxes: DataFrame, eps: float, fan_out: int) -> DataFrame:
     return pairs
 
 
+def _block_links(row: dict, min_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors of two blocks that have links, the number of these, and the smallest id each reaches."""
+    a, b = (np.frombuffer(row[c]).reshape(-1, row["dims"]) for c in ("lu", "ru"))
+    ia, ib = (np.frombuffer(row[c], np.int64) for c in ("li", "ri"))
+    i, j = np.nonzero(a.astype(np.float32) @ b.astype(np.float32).T >= np.float32(min_cosine - _SLACK))
+    keep = ia[i] != ib[j]
+    if row["lb"] == row["rb"]:
+        keep &= i < j
+    i, j = i[keep], j[keep]
+    exact = np.concatenate([np.einsum("ij,ij->i", a[i[k : k + 50_000]], b[j[k : k + 50_000]]) for k in range(0, len(i), 50_000)] or [np.zeros(0)])
+    i, j = ia[i[exact >= min_cosine]], ib[j[exact >= min_cosine]]
+    node, root = local_roots(i, j)
+    return node, np.unique(np.concatenate([i, j]), return_counts=True)[1], root
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links of several pairs of blocks as one row per vector."""
+    node, links, root = (np.concatenate(c) for c in zip(*parts, strict=True))
+    total = np.bincount(np.unique(node, return_inverse=True)[1], links).astype(np.int64)
+    node, root = local_roots(node, root)
+    return node, total, root
+
+
 def _compare(min_cosine: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        waiting = 0
         for batch in batches:
-            for row in range(len(batch)):
-                get = lambda c, row=row: batch[c][row].as_buffer()
-                dims = batch["dims"][row].as_py()
-                a, b = (np.frombuffer(get(c)).reshape(-1, dims) for c in ("lu", "ru"))
-                ia, ib = (np.frombuffer(get(c), np.int64) for c in ("li", "ri"))
-                i, j = np.nonzero(a.astype(np.float32) @ b.astype(np.float32).T >= np.float32(min_cosine - _SLACK))
-                keep = ia[i] != ib[j]
-                if batch["left"][row] == batch["right"][row]:
-                    keep &= i < j
-                i, j = i[keep], j[keep]
-                exact = np.concatenate([np.einsum("ij,ij->i", a[i[k : k + 50_000]], b[j[k : k + 50_000]]) for k in range(0, len(i), 50_000)] or [np.zeros(0)])
-                i, j = ia[i[exact >= min_cosine]], ib[j[exact >= min_cosine]]
-                node, root = local_roots(i, j)
-                ends, links = np.unique(np.concatenate([i, j]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(ends), pa.array(links), pa.array(root)], ["node", "links", "root"])
+            for k in range(len(batch)):
+                row = {c: batch[c][k].as_buffer() if c in ("li", "lu", "ri", "ru") else batch[c][k].as_py() for c in batch.schema.names}
+                parts.append(_block_links(row, min_cosine))
+                waiting += len(parts[-1][0])
+                if waiting > MERGE_ROWS:
+                    parts, waiting = [_merged(parts)], 0
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _merged(parts)], ["node", "links", "root"])
 
     return run
 
 
+def _met(blocks: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The given pairs of blocks with the vectors of both.
+
+    Blocks are stored once, in strips, each with the numbers of its partners. Every task
+    reads two strips, so no block is written again for each pair that it is in.
+    """
+    size = blocks.agg(F.sum(F.length("units"))).first()[0] or 0
+    strips = max(3 * math.ceil(math.sqrt(blocks.sparkSession.sparkContext.defaultParallelism)), math.ceil(size / STRIP_BYTES))
+    partners = pairs.groupBy(F.col("left").alias("of")).agg(F.collect_list("right").alias("partners"))
+    stored = blocks.join(partners, F.col("block") == F.col("of"), "left").select("block", "dims", "ids", "units", "partners").repartition(strips).checkpoint()
+    left = stored.select(F.col("block").alias("lb"), "dims", F.col("ids").alias("li"), F.col("units").alias("lu"), "partners")
+    right = stored.select(F.col("block").alias("rb"), F.col("ids").alias("ri"), F.col("units").alias("ru"))
+    return left.join(right.hint("shuffle_replicate_nl"), F.array_contains("partners", F.col("rb"))).drop("partners")
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -184,10 +222,9 @@ def near_duplicate_vectors(
     null, empty or zero, or hold null or non-finite values, have no links, and vectors
     of different length have none with each other. Rows without an id are left out, and
     ids must not repeat with different vectors. An empty table gives an empty result.
-    Links leave a pair of blocks as counts and a spanning forest, so a large group of
-    copies yields rows in proportion to its size.
+    Links leave a task as counts and a spanning forest, so a large group of copies yields
+    rows in proportion to its size.
     """
-    spark = vectors.sparkSession
     eps = float(np.sqrt(2 - 2 * min_cosine))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).filter("id is not null").dropDuplicates(["id"])
     units = rows.mapInArrow(_unit, "id long, dims int, unit binary").checkpoint()
@@ -204,15 +241,7 @@ def near_duplicate_vectors(
     base = blocks.groupBy(F.col("part").alias("p")).count().select("p", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
     numbered = blocks.join(base, F.col("part") == F.col("p")).withColumn("block", F.col("base") + F.col("number"))
     pairs = _block_pairs(numbered.select("block", "dims", "low", "high"), eps, fan_out)
-    left = numbered.select(F.col("block").alias("lb"), "dims", F.col("ids").alias("li"), F.col("units").alias("lu"))
-    right = numbered.select(F.col("block").alias("rb"), F.col("ids").alias("ri"), F.col("units").alias("ru"))
-    compared = (
-        pairs.join(left, F.col("left") == F.col("lb"))
-        .join(right, F.col("right") == F.col("rb"))
-        .repartition(spark.sparkContext.defaultParallelism * 4, "left", "right")
-        .mapInArrow(_compare(min_cosine), "node long, links long, root long")
-        .checkpoint()
-    )
+    compared = _met(numbered, pairs).mapInArrow(_compare(min_cosine), "node long, links long, root long").checkpoint()
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(compared, "node", "root").select(F.col("node").alias("member"), "component")
     return (

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import types as T
 
-from adlake.llm.embedding_dedup import near_duplicate_vectors
+from adlake.llm.embedding_dedup import _met, near_duplicate_vectors
 from helpers import components
 
 SCHEMA = T.StructType([T.StructField("vec_id", T.LongType()), T.StructField("embedding", T.ArrayType(T.FloatType()))])
@@ -34,3 +34,11 @@ def test_links_match_all_pairs(spark, dims, spread):
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([(4, None)], SCHEMA)).collect() == [(4, 0, 4, True)]
+
+
+def test_blocks_are_not_shuffled_for_each_pair(spark):
+    blocks = spark.createDataFrame([(b, 1, bytes([b]), bytes(8)) for b in range(5)], "block long, dims int, ids binary, units binary")
+    pairs = [(0, 0), (0, 3), (1, 2), (3, 3)]
+    met = _met(blocks, spark.createDataFrame(pairs, "left long, right long"))
+    assert "Exchange" not in met._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.lb, r.rb, r.li[0], r.ri[0]) for r in met.collect()) == [(a, b, a, b) for a, b in pairs]
