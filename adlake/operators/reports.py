@@ -257,22 +257,24 @@ def spend_by_status_in_force(view: DataFrame, history: DataFrame, hours: DataFra
     """Delivery and spend by the lifecycle status that the ad's ``history`` gives for the hour itself.
 
     ``history`` holds the periods of each ad, which don't overlap, and ``hours`` the times
-    that rows of the view may have (``timestamp_utc``). Periods are laid out by day and
-    joined by ad and day: a row meets only the periods of its own day, and a very busy ad
-    is spread over as many keys as it has days.
+    that rows of the view may have (``timestamp_utc``). Periods are laid out by week and
+    joined by ad and week: a row meets only the periods of its own week, and a very busy ad
+    is spread over as many keys as it has weeks. Laid out, the periods are far more than
+    their estimated size says, so they are always merged and never broadcast.
     """
     first, last = hours.agg(F.min("timestamp_utc"), F.max("timestamp_utc")).first()
     first, last = (F.lit(t).cast("timestamp_ntz") for t in (first, last))
     until = F.coalesce(F.col("valid_to"), last)
-    days = F.sequence(F.to_date(F.greatest("valid_from", first)), F.to_date(F.least(until, last)), F.expr("INTERVAL 1 DAY"))
+    week = lambda time: F.floor(F.unix_date(F.to_date(time)) / 7)
+    weeks = F.sequence(week(F.greatest("valid_from", first)), week(F.least(until, last)))
     periods = history.filter((F.col("valid_from") <= last) & (until >= first)).select(
-        F.col("ad_id").alias("_ad"), F.explode(days).alias("_day"), "valid_from", "valid_to", F.col("lifecycle_status").alias("_status")
+        F.col("ad_id").alias("_ad"), F.explode(weeks).alias("_week"), "valid_from", "valid_to", F.col("lifecycle_status").alias("_status")
     )
     at = F.col("timestamp_utc")
-    in_force = (F.col("ad_id") == F.col("_ad")) & (F.to_date(at) == F.col("_day")) & (at >= F.col("valid_from")) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    in_force = (F.col("ad_id") == F.col("_ad")) & (week(at) == F.col("_week")) & (at >= F.col("valid_from")) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
     keys = ["platform", "known", "lifecycle_status"]
     per_ad = (
-        view.join(periods, in_force, "left")
+        view.join(periods.hint("merge"), in_force, "left")
         .groupBy("platform", F.col("_ad").isNotNull().alias("known"), F.col("_status").alias("lifecycle_status"), "ad_id")
         .agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in ("impressions", "clicks", "spend")])
     )

@@ -94,3 +94,13 @@ def test_spend_goes_to_the_status_of_its_own_hour(spark):
     )
     got = {tuple(r)[1:5] + (int(r.spend_usd),) for r in reports.spend_by_status_in_force(view, history, view).collect()}
     assert got == {(False, None, 2, 2, 17), (True, "ACTIVE", 1, 1, 2), (True, None, 1, 1, 4), (True, "ENDED", 2, 1, 16)}
+
+
+def test_long_periods_are_not_broadcast(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    view = spark.createDataFrame([("meta", "a", at, 1, 2, Decimal(1))], "platform string, ad_id string, timestamp_utc timestamp_ntz, impressions bigint, clicks bigint, spend decimal(18,6)")
+    history = [("a", "ACTIVE", at, None)]
+    spark.createDataFrame(history, "ad_id string, lifecycle_status string, valid_from timestamp_ntz, valid_to timestamp_ntz").write.parquet(f"{tmp_path}/history")
+    history = spark.read.parquet(f"{tmp_path}/history")
+    joined = reports.spend_by_status_in_force(view, history, view)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
