@@ -217,7 +217,7 @@ class Warehouse:
         return self.spark.sql(text)
 
     def replace_csv(self, table: str, df: DataFrame) -> None:
-        """Replace a table stored as CSV files with a header (an export others can read).
+        """Replace a table stored as gzipped CSV files with a header (an export others can read).
 
         Text is kept verbatim, timestamps are written as ``yyyy-MM-dd HH:mm:ss``,
         NULL is an empty field and an empty string a quoted empty field.
@@ -226,6 +226,7 @@ class Warehouse:
             df.write.mode("overwrite")
             .format("csv")
             .option("header", True)
+            .option("compression", "gzip")
             .option("escape", '"')
             .option("multiLine", True)
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")

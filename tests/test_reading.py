@@ -45,6 +45,14 @@ def test_line_breaks_quotes_and_commas_survive_csv(spark, tmp_path):
     assert {r.t for r in wh.read("ads").collect()} == {"two\nlines", 'a "quoted", word'}
 
 
+def test_csv_exports_are_compressed(spark):
+    wh = Warehouse.create(spark, "compressed")
+    wh.replace_csv("export", spark.range(9))
+    files = spark.read.table(wh.name("export")).inputFiles()
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    assert sorted(r.id for r in wh.read("export").collect()) == list(range(9))
+
+
 def test_outputs_before_the_first_message(spark):
     wh = Warehouse.create(spark, "silent")
     assert read_latest_events(wh, "latest").collect() == [] == read_relayed(wh, "relayed").collect()
