@@ -235,13 +235,13 @@ def last_fact_id(wh: Warehouse) -> int:
     return int(row.value) if row else wh.read(FACT).agg(F.coalesce(F.max("fact_id"), F.lit(-1))).first()[0]
 
 
-def reload_fact(wh: Warehouse, unified: DataFrame, days: list[str] | None = None) -> None:
+def reload_fact(wh: Warehouse, unified: DataFrame, days: list[str] | None = None, gathered: bool = False) -> None:
     """Replace the fact rows of ``days``, or all of them, with the rows built from ``unified``."""
     if days is None:
-        wh.replace_together({FACT: build_fact(wh, unified)}, columns={FACT: STAR_DDL[FACT]})
+        wh.replace_together({FACT: build_fact(wh, unified)}, columns={FACT: STAR_DDL[FACT]}, gathered=gathered)
         return
     last_id = last_fact_id(wh)
-    wh.replace_together({FACT: build_fact(wh, unified, last_id)}, days)
+    wh.replace_together({FACT: build_fact(wh, unified, last_id)}, days, gathered=gathered)
     newest = wh.read_days(FACT, days).agg(F.max("fact_id")).first()[0]
     wh.sql(f"ALTER TABLE {wh.name(FACT)} SET TBLPROPERTIES ('{LAST_ID}' = '{max(last_id, newest or 0)}')")
 
@@ -267,10 +267,12 @@ class ConstraintViolation(ValueError):
     """Rows about to be loaded break the star's declared limits."""
 
 
-def model_star(wh: Warehouse, unified: DataFrame, profile: str, enforce_constraints: bool = False, days: list[str] | None = None) -> DataFrame:
+def model_star(wh: Warehouse, unified: DataFrame, profile: str, enforce_constraints: bool = False, days: list[str] | None = None, gathered: bool = False) -> DataFrame:
     """Load dimensions, reload the fact and replace the view; returns the view.
 
     With ``days``, ``unified`` holds the rows of these days, and the fact keeps all others.
+    ``gathered`` says that ``unified`` is read from a table stored by day: the fact is then
+    written as its rows are read, without a shuffle.
 
     With no unified rows the full profile keeps the earlier fact and view, while
     the basic profile empties the fact. With ``enforce_constraints`` the rows are
@@ -290,7 +292,7 @@ def model_star(wh: Warehouse, unified: DataFrame, profile: str, enforce_constrai
             replace_view(wh)
         return fact_denorm(wh) if wh.exists(VIEW) else None
     load_dimensions(wh, unified, profile)
-    reload_fact(wh, unified, days)
+    reload_fact(wh, unified, days, gathered)
     replace_view(wh)
     return fact_denorm(wh)
 

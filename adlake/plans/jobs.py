@@ -228,7 +228,7 @@ def finish_staged(wh: Warehouse) -> None:
     """Complete a staged change of unified rows, also one that was interrupted: the tables, then the star."""
     days = wh.apply_staged()
     if days:
-        star.model_star(wh, wh.read_days(UNIFIED, days), star.FULL, days=days)
+        star.model_star(wh, wh.read_days(UNIFIED, days), star.FULL, days=days, gathered=True)
     wh.forget_staged()
 
 
@@ -284,7 +284,7 @@ def backfill_rates(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFrame) ->
 
 def model_star(wh: Warehouse, profile: str, enforce_constraints: bool = False) -> DataFrame | None:
     """Load the star from the warehouse's ``unified_ads``; returns the view."""
-    return star.model_star(wh, wh.read(UNIFIED), profile, enforce_constraints)
+    return star.model_star(wh, wh.read(UNIFIED), profile, enforce_constraints, gathered=True)
 
 
 def clean_device_feeds(wh: Warehouse, feeds: dict[str, DataFrame], export_csv: bool = True) -> DataFrame:

@@ -395,7 +395,7 @@ def verify_warehouse(spark, folder):
 def _fresh_star(spark, folder, label):
     unified = full_warehouse(spark, folder).read(jobs.UNIFIED)
     wh = Warehouse.create(spark, label)
-    star.model_star(wh, unified, star.FULL)
+    star.model_star(wh, unified, star.FULL, gathered=True)
     return wh, unified
 
 
@@ -419,7 +419,7 @@ def release_quarantined_rows(spark, folder):
 def rerun_star_load(spark, folder):
     """Load the same unified rows twice into a star of its own; returns its members."""
     wh, unified = _fresh_star(spark, folder, "adlake_rerun")
-    star.model_star(wh, unified, star.FULL)
+    star.model_star(wh, unified, star.FULL, gathered=True)
     return star.dimension_members(wh)
 
 

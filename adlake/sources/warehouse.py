@@ -80,7 +80,7 @@ class Warehouse:
         df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
         self._written(table)
 
-    def replace_together(self, frames: dict[str, DataFrame], days: list[str] | None = None, columns: dict[str, str] | None = None) -> None:
+    def replace_together(self, frames: dict[str, DataFrame], days: list[str] | None = None, columns: dict[str, str] | None = None, gathered: bool = False) -> None:
         """Replace several tables, or some ``days`` of them, only if every frame could be written.
 
         Each frame is written to a new folder of the warehouse, and the tables are
@@ -90,12 +90,13 @@ class Warehouse:
 
         With ``days``, the frames hold these days only, and the other days of their tables
         keep their files. ``columns`` may declare a table's columns where the frame's own
-        names and types don't say it all.
+        names and types don't say it all. ``gathered`` says that the rows of a day are in few
+        tasks already, as when they are read from a table stored by day, so none is shuffled.
         """
         folders = {table: f"{self.location}/{table}-{uuid.uuid4().hex[:12]}" for table in frames}
         for table, df in frames.items():
             if DAY in df.columns:
-                dealt_by_day(df).write.partitionBy(DAY).parquet(folders[table])
+                (df if gathered else dealt_by_day(df)).write.partitionBy(DAY).parquet(folders[table])
             else:
                 df.write.parquet(folders[table])
         for table, df in frames.items():

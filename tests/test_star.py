@@ -6,7 +6,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from adlake.operators import quality, star
+from adlake.plans import jobs
 from adlake.schemas import UNIFIED_SCHEMA
+from adlake.sources import warehouse
 from adlake.sources.warehouse import Warehouse
 
 
@@ -145,3 +147,11 @@ def test_numbering_is_dense_and_ordered_within_each_group(spark):
         got = [(r.n, r.k) for r in numbered.filter(F.col("g") == group).orderBy("n").collect()]
         assert [n for n, _ in got] == list(range(1, size + 1))
         assert [k for _, k in got] == sorted((k for _, k in got), reverse=True)
+
+
+def test_fact_is_written_as_its_rows_are_read(spark, monkeypatch):
+    wh = Warehouse.create(spark, "test_gathered")
+    wh.replace_together({jobs.UNIFIED: jobs.by_day(rows(spark, [u("a", "meta", 1, "tv"), u("a", "meta", 1, "tv"), u("b", "x", 2, None)]))})
+    monkeypatch.setattr(warehouse, "dealt_by_day", None)  # no rows are dealt anew
+    view = jobs.model_star(wh, star.FULL)
+    assert sorted((r.ad_id, r.platform) for r in view.collect()) == [("a", "meta"), ("a", "meta"), ("b", "x")]
