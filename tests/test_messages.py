@@ -11,7 +11,7 @@ from adlake.session import new_run_folder
 from adlake.sources.warehouse import Warehouse
 from adlake.streaming import monitor, relay
 from adlake.streaming.decode import decode_status_events
-from adlake.streaming.messages import LIFECYCLE_TOPIC, STATUS_TOPIC, encode_messages
+from adlake.streaming.messages import LIFECYCLE_TOPIC, STATUS_TOPIC, encode_messages, publish, read_published
 
 VIEW_DDL = (
     "ad_id string, timestamp_utc timestamp_ntz, platform string, ad_lifecycle_status string, device_type string, "
@@ -168,3 +168,11 @@ def test_relay_survives_a_failing_sender(spark):
     expected = relay.relay_rows(records)
     assert relayed.count() == expected.count() == 20
     assert relayed.select("partition", "offset").distinct().count() == 20
+
+
+def test_published_files_are_compressed_well(spark, tmp_path):
+    messages = spark.createDataFrame([("t", b"k", b"v")], "topic string, key binary, value binary")
+    publish(messages, path=f"{tmp_path}/bus")
+    assert all(".zstd." in f for f in spark.read.parquet(f"{tmp_path}/bus").inputFiles())
+    publish(messages, path=f"{tmp_path}/plain", options={"compression": "none"})
+    assert [tuple(r) for r in read_published(spark, f"{tmp_path}/plain").collect()] == [("t", b"k", b"v")]
