@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import functools
 import re
 from array import array
@@ -11,12 +12,14 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 200_000  # twice, with those of the earlier cache: about 70 MB
 _CUT = re.compile(r" (?=\S)")
+_CLOSING = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # a run of these is one piece; apostrophes may begin another
 
 # Byte-level tokenizers write each byte as a printable character: printable Latin-1
 # stands for itself, the others follow from 256 on in order.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_VISIBLE = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-_BLANK = chr(_VISIBLE[32])
+_OTHERS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_VISIBLE = "".join(chr(_OTHERS.get(b, b)) for b in range(256))
+_BLANK = _VISIBLE[32]
 
 
 class _NoCut(Exception):
@@ -41,7 +44,7 @@ class Encoder(dict):
         self.whole = tokenizer.encode
         self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.split, self.tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-        self.closing = {c: self._ids(c) for c in ",.!?;:"}
+        self.closing = functools.lru_cache(1000)(self._ids)
         self.line = self._encode("\n")
         self.earlier: dict[str, bytes] = {}
 
@@ -62,14 +65,19 @@ class Encoder(dict):
         return ids
 
     def _word(self, word: str) -> bytes:
-        blank = _BLANK
-        stem, end = (word[:-1], self.closing[word[-1]]) if word[-1:] in self.closing else (word, b"")
+        stem = word.rstrip(_CLOSING)
+        end = self.closing(word[len(stem) :]) if len(stem) < len(word) else b""
         if word[:1] == "\n":
             blank, stem = "", stem[1:]
+        else:
+            blank = _BLANK
+            if end and (known := self.get(stem) or self.earlier.get(stem)) and stem.isalpha():
+                return known + end
         if not (stem or end) or stem[:1].isspace():
             raise _NoCut
-        if stem.isalpha() and max(stem) < "ɐ":  # one run of Latin letters is one piece
-            ids = self._ids(blank + stem.encode().decode("latin-1").translate(_VISIBLE)) + end
+        if stem.isalpha() and (stem.isascii() or max(stem) < "ɐ"):  # one run of Latin letters is one piece
+            letters = stem if stem.isascii() else codecs.charmap_decode(stem.encode(), "strict", _VISIBLE)[0]
+            ids = self._ids(blank + letters) + end
             return ids if blank else self.line + ids
         return self._encode(" " + word if blank else word)
 

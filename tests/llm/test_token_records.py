@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adlake.llm.token_records import CorruptRecord, frame, read_token_records, unframe, write_token_records
-from adlake.llm.tokens import encoder
+from adlake.llm.tokens import Encoder, encoder
 from adlake.session import new_run_folder
 from helpers import TOKENIZER, documents, token_ids
 
@@ -50,3 +50,11 @@ def test_strings_of_added_tokens_get_their_ids():
     for text in ("a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>\n<|endoftext|> y", "<|endoftext"):
         assert np.frombuffer(encoder(TOKENIZER).encode(text), "<u4").tolist() == token_ids(text)
     assert np.frombuffer(encoder(TOKENIZER).encode("a <|endoftext|> b"), "<u4").tolist() == [64, 220, 50256, 275]
+
+
+def test_words_with_marks_after_them_are_not_split_anew():
+    text = "the word*** año... naïve, word***\nword###"
+    fresh, splits = Encoder(TOKENIZER), []
+    split, fresh.split = fresh.split, lambda piece: splits.append(piece) or split(piece)
+    assert np.frombuffer(fresh.encode(text), "<u4").tolist() == token_ids(text)
+    assert splits == ["the"]  # only what no blank precedes
