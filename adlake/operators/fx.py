@@ -6,7 +6,7 @@ from its size statistics whether to broadcast it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.money import RATE, divide_half_up
@@ -54,18 +54,21 @@ def prepare_rates(fx: DataFrame) -> DataFrame:
     )
 
 
-def convert_full(valid: DataFrame, rates: DataFrame, keep_source: bool = False) -> DataFrame:
+def convert_full(valid: DataFrame, rates: DataFrame, keep_source: bool = False, held: Column | None = None) -> DataFrame:
     """Convert to USD at the same-hour rate; every row is labelled USD.
 
     A USD row keeps its spend; a non-zero rate divides it (half up, 6 places);
     a zero or missing rate leaves it. ``rate`` and ``fx_status`` record the
     outcome, and ``source_currency`` the code before relabelling when asked.
+    Rows that ``held`` marks keep their spend and currency.
     """
+    converts = F.lit(True) if held is None else ~held
     side = rates.select(F.col("fx_hour_utc").alias("_fx_hour"), F.col("quote_currency").alias("_fx_currency"), "rate")
     joined = valid.join(
         side,
         (hour_floor(F.col("timestamp_utc")) == F.col("_fx_hour"))
-        & (F.col("currency") == F.col("_fx_currency")),
+        & (F.col("currency") == F.col("_fx_currency"))
+        & converts,
         "left",
     )
     status = (
@@ -79,8 +82,9 @@ def convert_full(valid: DataFrame, rates: DataFrame, keep_source: bool = False)
         F.col("fx_status") == F.lit(FX_CONVERTED), divide_half_up(F.col("spend"), F.col("rate"))
     ).otherwise(F.col("spend"))
     extra = [F.col("currency").alias("source_currency")] if keep_source else []
+    currency = F.when(converts, F.lit(USD)).otherwise(F.col("currency"))
     cols = [
-        spend.alias("spend") if c == "spend" else F.lit(USD).alias("currency") if c == "currency" else F.col(c)
+        spend.alias("spend") if c == "spend" else currency.alias("currency") if c == "currency" else F.col(c)
         for c in UNIFIED_COLUMNS
     ]
     return out.select(*cols, F.col("rate"), F.col("fx_status"), *extra)

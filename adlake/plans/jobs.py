@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlake.functions.devices import canonical_device
+from adlake.functions.status import is_quarantined
 from adlake.functions.zones import zone_table
 from adlake.operators import fx as fxops
 from adlake.operators import deliveries, star
@@ -71,16 +72,15 @@ def standardize_feeds_full(
     rows = full_rows(feeds, zones, clean_devices)
     if rows is None:
         return False
-    # Standardized once for both tables. A meta wall clock that cannot be converted fails
-    # here, so neither table is replaced.
-    wh.replace(STANDARDIZED, rows)
-    valid, quarantined = split_quarantine(wh.read(STANDARDIZED))
-    converted = fxops.convert_full(valid, fxops.prepare_rates(fx))
+    # Standardized and written once for both tables. A meta wall clock that cannot be converted
+    # fails here, so neither table is replaced.
+    held = is_quarantined(F.col("pipeline_status"))
+    converted = fxops.convert_full(rows, fxops.prepare_rates(fx), held=held)
+    written = wh.write_outcomes(by_day(conform(converted)), F.when(held, QUARANTINE).otherwise(UNIFIED))
     wh.forget_staged()  # what an interrupted change of the earlier rows left
     for table in (REPLACED, LOADS, UNPUBLISHED):
         wh.drop(table)  # they belong to the earlier rows too
-    wh.replace_together({UNIFIED: by_day(conform(converted)), QUARANTINE: by_day(conform(quarantined))})
-    wh.drop(STANDARDIZED)
+    wh.replace_by_outcome(written, {UNIFIED: UNIFIED_COLUMNS, QUARANTINE: UNIFIED_COLUMNS})
     if export_csv:
         wh.replace_csv(UNIFIED_CSV, wh.read(UNIFIED))
     return True
@@ -104,7 +104,7 @@ def transform_feeds_basic(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFr
     kept = F.col("reason").isNull()
     # Rejected rows are few and never replaced by day, so they need no files of their own for each.
     stored = conform(converted, "raw_record", "reason").withColumn(DAY, stored_day(F.when(kept, F.col("timestamp_utc"))))
-    wh.replace_by_outcome(stored, F.when(kept, UNIFIED).otherwise(QUARANTINE), {UNIFIED: UNIFIED_COLUMNS, QUARANTINE: REJECT_COLUMNS})
+    wh.replace_by_outcome(wh.write_outcomes(stored, F.when(kept, UNIFIED).otherwise(QUARANTINE)), {UNIFIED: UNIFIED_COLUMNS, QUARANTINE: REJECT_COLUMNS})
 
 
 def _days(rows: DataFrame) -> list[str]:

@@ -11,9 +11,11 @@ The column is a matter of storage, so reading a table leaves it out.
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adlake.session import configure_session, new_run_folder
 
@@ -38,6 +40,18 @@ def dealt_by_day(df: DataFrame) -> DataFrame:
     return df.withColumn("_share", share).repartition(tasks, DAY, "_share").drop("_share")
 
 
+def stored(df: DataFrame) -> DataFrameWriter:
+    """A writer for the warehouse's Parquet files: its rows repeat much, so zstd makes them clearly smaller."""
+    return df.write.option("compression", "zstd")
+
+
+class Outcomes(NamedTuple):
+    """Rows written for several tables, which don't hold them yet."""
+
+    folder: str
+    schema: StructType
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = configure_session(spark)
@@ -77,7 +91,7 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace a table's schema and rows."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table))
+        stored(df).mode("overwrite").format("parquet").saveAsTable(self.name(table))
         self._written(table)
 
     def replace_together(self, frames: dict[str, DataFrame], days: list[str] | None = None, columns: dict[str, str] | None = None, gathered: bool = False) -> None:
@@ -96,9 +110,9 @@ class Warehouse:
         folders = {table: f"{self.location}/{table}-{uuid.uuid4().hex[:12]}" for table in frames}
         for table, df in frames.items():
             if DAY in df.columns:
-                (df if gathered else dealt_by_day(df)).write.partitionBy(DAY).parquet(folders[table])
+                stored(df if gathered else dealt_by_day(df)).partitionBy(DAY).parquet(folders[table])
             else:
-                df.write.parquet(folders[table])
+                stored(df).parquet(folders[table])
         for table, df in frames.items():
             if DAY in df.columns and days is not None and self.exists(table):
                 self._point_days(table, df, folders[table], days)
@@ -111,20 +125,26 @@ class Warehouse:
             else:
                 self.register_parquet(table, folders[table])
 
-    def replace_by_outcome(self, rows: DataFrame, outcome: Column, tables: dict[str, list[str]]) -> None:
-        """Replace several tables stored by day with one write: each gets the rows that ``outcome`` names it for.
+    def write_outcomes(self, rows: DataFrame, outcome: Column) -> Outcomes:
+        """Write rows by day for several tables at once: ``outcome`` names the table of each. Returns what was written.
 
-        ``tables`` maps their names to their columns among those of ``rows``. The rows are
-        computed once, and all tables keep their rows if that fails.
+        No table changes before :meth:`replace_by_outcome` is given the result.
         """
         folder = f"{self.location}/outcomes-{uuid.uuid4().hex[:12]}"
         sorted_out = rows.withColumn("outcome", outcome)
-        dealt_by_day(sorted_out).write.partitionBy("outcome", DAY).parquet(folder)
-        filled = {r[0] for r in self.spark.read.schema(sorted_out.schema).parquet(folder).select("outcome").distinct().collect()}
+        stored(dealt_by_day(sorted_out)).partitionBy("outcome", DAY).parquet(folder)
+        return Outcomes(folder, sorted_out.schema)
+
+    def replace_by_outcome(self, written: Outcomes, tables: dict[str, list[str]]) -> None:
+        """Replace several tables stored by day by the rows that were written for them.
+
+        ``tables`` maps their names to their columns among those of the written rows.
+        """
+        filled = {r[0] for r in self.spark.read.schema(written.schema).parquet(written.folder).select("outcome").distinct().collect()}
         for table, columns in tables.items():
-            declared = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns)
+            declared = ", ".join(f"`{c}` {written.schema[c].dataType.simpleString()}" for c in columns)
             if table in filled:
-                self.register_days(table, declared, f"{folder}/outcome={table}")
+                self.register_days(table, declared, f"{written.folder}/outcome={table}")
             else:
                 self.drop(table)
                 self.create_by_day(table, declared)
@@ -169,10 +189,10 @@ class Warehouse:
         for table, df in frames.items():
             folder = f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
             if DAY in df.columns:
-                dealt_by_day(df).write.partitionBy(DAY).parquet(folder)
+                stored(dealt_by_day(df)).partitionBy(DAY).parquet(folder)
                 notes += [(table, folder, day) for day in days]
             else:
-                df.write.parquet(folder)
+                stored(df).parquet(folder)
                 notes.append((table, folder, None))
         self.replace(STAGED, self.spark.createDataFrame(notes, "name string, folder string, day string").coalesce(1))
 
@@ -197,9 +217,9 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows, matching columns by name."""
-        writer = df.write
+        writer = stored(df)
         if self.exists(table) and self.by_day(table):
-            writer = (df if DAY in df.columns else df.withColumn(DAY, F.lit(NO_DAY))).write.partitionBy(DAY)
+            writer = stored(df if DAY in df.columns else df.withColumn(DAY, F.lit(NO_DAY))).partitionBy(DAY)
         writer.mode("append").format("parquet").saveAsTable(self.name(table))
         self._written(table)
 
