@@ -9,12 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job needs: times are UTC wall clocks, casts are strict, and a
 # JSON object with a repeated key keeps its last value (as Python's json does).
+# Tasks that write tables by day keep the files of several days open, so that they
+# need not sort their rows by day first, which would spill large tasks to disk.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "100",
 }
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from adlake.session import configure_session, new_run_folder
 
 DAY, NO_DAY = "stored_day", "none"
-TASKS_PER_SHARE = 8
+DAY_GROUPS = 200  # few days in each, and no more than Spark shuffles without a sort
 STAGED = "_staged_changes"
 
 
@@ -32,12 +32,10 @@ def stored_day(time: Column) -> Column:
 def dealt_by_day(df: DataFrame) -> DataFrame:
     """``df`` with the rows of a day in few tasks, so that few files are written for it.
 
-    The more tasks there are, the more of them share a day. So a day with a third of all
-    rows is not left to one task, and a task writes about as many files at any size.
+    Tasks get about equally much: days with few rows share one, and a day with many is
+    split. So more rows make more tasks, not larger ones that run out of memory.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.spark_partition_id() % max(1, tasks // TASKS_PER_SHARE)
-    return df.withColumn("_share", share).repartition(tasks, DAY, "_share").drop("_share")
+    return df.hint("rebalance", DAY_GROUPS, F.col(DAY))
 
 
 def stored(df: DataFrame) -> DataFrameWriter:
