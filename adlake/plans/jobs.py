@@ -246,7 +246,8 @@ def release_quarantined(wh: Warehouse, fx: DataFrame, status: str = HELD_STATUS)
         held = wh.read_days(QUARANTINE, days)
         released = fxops.convert_full(held.filter(passed).withColumn("pipeline_status", F.lit(VALID_STATUS)), fxops.prepare_rates(fx))
         unified = by_day(wh.read_days(UNIFIED, days).unionByName(conform(released)))
-        wh.stage({UNIFIED: unified, QUARANTINE: by_day(held.filter(~passed)), UNPUBLISHED: _unpublished(wh, held.filter(passed))}, days)
+        # Both tables are stored by day, so their rows are written as they are read.
+        wh.stage({UNIFIED: unified, QUARANTINE: by_day(held.filter(~passed)), UNPUBLISHED: _unpublished(wh, held.filter(passed))}, days, gathered=True)
         finish_staged(wh)
     return star.fact_denorm(wh)
 

@@ -177,17 +177,18 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} DROP {partition}")
         self._written(table)
 
-    def stage(self, frames: dict[str, DataFrame], days: list[str]) -> None:
+    def stage(self, frames: dict[str, DataFrame], days: list[str], gathered: bool = False) -> None:
         """Write new contents of several tables without changing any of them yet.
 
         Frames by day hold ``days`` only; others hold a whole table. What was written is noted
         in the warehouse, so that a change that is interrupted can be completed later.
+        ``gathered`` is that of :meth:`replace_together`.
         """
         notes = []
         for table, df in frames.items():
             folder = f"{self.location}/{table}-{uuid.uuid4().hex[:12]}"
             if DAY in df.columns:
-                stored(dealt_by_day(df)).partitionBy(DAY).parquet(folder)
+                stored(df if gathered else dealt_by_day(df)).partitionBy(DAY).parquet(folder)
                 notes += [(table, folder, day) for day in days]
             else:
                 stored(df).parquet(folder)

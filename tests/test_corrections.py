@@ -8,6 +8,7 @@ import pytest
 from adlake.operators import reports, star
 from adlake.plans import jobs
 from adlake.schemas import FX_TABLE
+from adlake.sources import warehouse
 from adlake.sources.warehouse import Warehouse
 
 FEED = "meta_ad_id string, account_timezone string, hour_start_local string, impressions bigint, clicks_all bigint, spend double, currency string, delivery_status string, pipeline_status string, video_view_2s bigint, device_platform string"
@@ -104,3 +105,12 @@ def test_long_periods_are_not_broadcast(spark, tmp_path):
     history = spark.read.parquet(f"{tmp_path}/history")
     joined = reports.spend_by_status_in_force(view, history, view)
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_release_writes_rows_as_they_are_read(spark, monkeypatch):
+    rates = quotes(spark, (1, "EUR", "0.5"))
+    feed = meta_feed(spark, ("a", "2024-01-01 05:00:00", 1.0, "USD", "VAL"), ("b", "2024-01-01 05:00:00", 3.0, "EUR", "QRN"))
+    wh = loaded(spark, "test_release_as_read", feed, rates)
+    monkeypatch.setattr(warehouse, "dealt_by_day", None)  # no rows are dealt anew
+    view = jobs.release_quarantined(wh, rates)
+    assert spends(view) == [("a", 1, 1.0, "USD", "VALIDATED"), ("b", 1, 6.0, "USD", "VALIDATED")]
