@@ -77,6 +77,16 @@ def with_utc_time(df: DataFrame, spec: FeedSpec, zones: DataFrame) -> DataFrame:
     return localize(df, _wall_clock(df, spec), means_utc, zone_text, zones, spec.zone_policy)
 
 
+def stated_near(df: DataFrame, spec: FeedSpec, first: Column, last: Column) -> DataFrame:
+    """The feed rows that may fall between two UTC times.
+
+    A time zone moves an hour by less than a day, so the time as stated decides, and no other row
+    needs its zone worked out.
+    """
+    stated = parse_instant(F.col(spec.time).cast("string")) if spec.time_kind == INSTANT else _wall_clock(df, spec)
+    return df.filter(stated.between(F.timestamp_add("DAY", F.lit(-1), first), F.timestamp_add("DAY", F.lit(1), last)))
+
+
 def full_device(df: DataFrame, spec: FeedSpec, clean_devices: bool) -> Column:
     """The full profile's device: cleaned from the raw column, else an existing
     ``device_type`` column passed through, else unknown."""

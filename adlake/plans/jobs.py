@@ -24,6 +24,7 @@ from adlake.operators.standardize import (
     split_quarantine,
     standardize_basic,
     standardize_full,
+    stated_near,
     union_feeds,
 )
 from adlake.schemas import FX_TABLE, UNIFIED_COLUMNS, UNIFIED_SCHEMA, VIEW_COLUMNS
@@ -263,7 +264,11 @@ def backfill_rates(wh: Warehouse, feeds: dict[str, DataFrame], fx: DataFrame) ->
     """
     finish_staged(wh)
     changed = fxops.changed_rates(fxops.prepare_rates(wh.read(FX_TABLE)), fxops.prepare_rates(fx))
-    valid, _ = split_quarantine(full_rows(feeds, zone_table(wh.spark)))
+    # Only rows near the changed quotes can change, so the others are not standardized again.
+    span = changed.agg(*[f("fx_hour_utc").cast("string") for f in (F.min, F.max)]).first()
+    first, last = (F.lit(hour).cast("timestamp_ntz") for hour in span)
+    near = {p: stated_near(feed, FEEDS[p], first, F.timestamp_add("HOUR", F.lit(1), last)) for p, feed in feeds.items()}
+    valid, _ = split_quarantine(full_rows(near, zone_table(wh.spark)))
     copy = F.row_number().over(Window.partitionBy(*UNIFIED_COLUMNS).orderBy(F.lit(1))).alias("_copy")
     wh.replace(CORRECTIONS, fxops.spend_changes(valid, changed).select("*", copy))
     days = _days(wh.read(CORRECTIONS))

@@ -114,3 +114,17 @@ def test_a_release_writes_rows_as_they_are_read(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "dealt_by_day", None)  # no rows are dealt anew
     view = jobs.release_quarantined(wh, rates)
     assert spends(view) == [("a", 1, 1.0, "USD", "VALIDATED"), ("b", 1, 6.0, "USD", "VALIDATED")]
+
+
+def test_a_backfill_standardizes_only_rows_near_the_changed_quotes(spark, monkeypatch):
+    early = quotes(spark, (1, "EUR", "0.5"))
+    far = [(f"far{d}", f"2024-01-{d:02} 05:00:00", 1.0, "EUR", "VAL") for d in (1, 20, 28)]
+    # 2024-01-10 05:00 in UTC, from both ends of the range of time zones
+    zoned = [("east", "Pacific/Kiritimati", "2024-01-10 19:00:00"), ("west", "Pacific/Pago_Pago", "2024-01-09 18:59:59")]
+    feed = meta_feed(spark, *far).union(spark.createDataFrame([(a, z, t, 1, 1, 1.0, "EUR", "ACTIVE", "VAL", 0, "tv") for a, z, t in zoned], FEED))
+    wh = loaded(spark, "test_backfill_near", feed, early)
+    standardized, full_rows = [], jobs.full_rows
+    monkeypatch.setattr(jobs, "full_rows", lambda feeds, *args: standardized.extend(feeds.values()) or full_rows(feeds, *args))
+    changed = jobs.backfill_rates(wh, {"meta": feed}, quotes(spark, (1, "EUR", "0.5"), (10, "EUR", "0.25")))
+    assert sorted((r.ad_id, float(r.spend_after)) for r in changed.collect()) == [("east", 4.0), ("west", 4.0)]
+    assert sorted(r.meta_ad_id for r in standardized[0].collect()) == ["east", "west"]
